@@ -14,11 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal or exponent literal after trimming.
-NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_LITERAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # White space trimmed from both ends of a field: space, tab, newline, return,
 # form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"
+# The same characters as a Spark SQL string literal body.
+_WHITE_SPACE_SQL = " \\t\\n\\r\\u000C\\u000B"
 
 
 def trimmed(c: Column) -> Column:
@@ -39,14 +41,47 @@ def is_missing(c: Column) -> Column:
 
 def is_bad(c: Column) -> Column:
     """True for text that is present but is not a number literal."""
-    return ~is_missing(c) & ~trimmed(c).rlike(NUMBER_LITERAL)
+    return F.coalesce(~is_missing(c) & ~trimmed(c).rlike(NUMBER_LITERAL), F.lit(False))
 
 
 def is_padded(c: Column) -> Column:
     """True for a parseable literal that carries leading or trailing white space."""
-    return trimmed(c).rlike(NUMBER_LITERAL) & (trimmed(c) != c)
+    return F.coalesce(trimmed(c).rlike(NUMBER_LITERAL) & (trimmed(c) != c), F.lit(False))
 
 
 def is_finite(c: Column) -> Column:
     """True for a double that is neither null nor NaN (Spark has no infinite literal here)."""
     return c.isNotNull() & ~F.isnan(c)
+
+
+# SQL-text forms of the same rules. A whole expression is sent to Spark in one
+# call, which keeps building wide projections (one parse per field) cheap.
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _trimmed_sql(name: str) -> str:
+    return f"trim(BOTH '{_WHITE_SPACE_SQL}' FROM {_ident(name)})"
+
+
+def parse_number_sql(name: str) -> str:
+    t = _trimmed_sql(name)
+    return f"CASE WHEN {t} RLIKE '{NUMBER_LITERAL}' THEN try_cast({t} AS DOUBLE) END"
+
+
+def is_bad_sql(name: str) -> str:
+    t = _trimmed_sql(name)
+    return f"({_ident(name)} IS NOT NULL AND {t} <> '' AND NOT {t} RLIKE '{NUMBER_LITERAL}')"
+
+
+def parse_number_by_name(name: str) -> Column:
+    """``parse_number`` of the column ``name``, built in one call."""
+    return F.expr(parse_number_sql(name))
+
+
+def bad_count_by_names(names: list[str]) -> Column:
+    """Number of present-but-unparseable fields among the named columns, as an int."""
+    if not names:
+        return F.lit(0)
+    terms = " + ".join(f"CAST({is_bad_sql(n)} AS INT)" for n in names)
+    return F.expr(f"CAST({terms} AS INT)")

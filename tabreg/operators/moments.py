@@ -3,11 +3,11 @@
 Least squares, gradient descent, standardization and feature summaries over
 one-hot categories and numeric columns all depend on the data only through
 per-category counts, means and centred co-moments of the numeric columns.
-``group_moments`` computes those with a single ``groupBy(...).agg(...)``:
-Spark aggregates partially inside every task before the shuffle, so a category
-that holds a third of all rows costs no more than any other and only one row
-per category leaves each task. ``covar_pop`` and ``avg`` use Spark's
-numerically stable running updates. The result -- one row per category value,
+``group_moments`` computes those with a single ``groupBy(...).agg(...)`` of
+plain sums: Spark aggregates partially inside every task before the shuffle,
+so a category that holds a third of all rows costs no more than any other and
+only one row per category leaves each task. Values are shifted by a pilot row
+so the sums stay well conditioned. The result -- one row per category value,
 checked against a limit before it is collected -- is combined on the driver
 with the parallel-variance (Chan) formula into exact totals.
 """
@@ -73,7 +73,20 @@ class GroupMoments:
 
 
 def _name(i: int, j: int | None = None) -> str:
-    return f"m{i}" if j is None else f"c{i}_{j}"
+    return f"s{i}" if j is None else f"s{i}_{j}"
+
+
+def pilot_values(df: DataFrame, value_cols: list[str]) -> list[float]:
+    """One real row's values, used as shifts: sums of shifted products stay well conditioned.
+
+    Shifting by a value inside the data's range keeps ``sum(x'y') - sum(x')sum(y')/n``
+    free of the cancellation that raw sums suffer when a column's mean is large
+    next to its spread (row numbers, epoch times). Fetching it reads one row.
+    """
+    row = df.select(*[F.col(f"`{c}`") for c in value_cols]).limit(1).collect()
+    if not row:
+        return [0.0] * len(value_cols)
+    return [float(v) if v is not None else 0.0 for v in row[0]]
 
 
 def group_moments(
@@ -81,22 +94,27 @@ def group_moments(
     group_cols: list[str],
     value_cols: list[str],
     max_groups: int = 4097,
+    shift: list[float] | None = None,
 ) -> GroupMoments:
     """One aggregation pass: moments of ``value_cols`` per distinct ``group_cols``.
 
-    Rows must already be filtered to non-null, non-NaN values. Fails when there
-    are more than ``max_groups`` groups, before anything unbounded is collected.
+    Rows must already be filtered to non-null, non-NaN values. The pass sums
+    shifted values and their pairwise products (plain ``sum`` aggregates, which
+    Spark combines inside each task before the shuffle); the driver turns the
+    sums into means and centred co-moments. Fails when there are more than
+    ``max_groups`` groups, before anything unbounded is collected.
     """
     q = len(value_cols)
-    cols = [F.col(f"`{c}`") for c in value_cols]
+    shift = pilot_values(df, value_cols) if shift is None else list(shift)
+    cols = [F.col(f"`{c}`") - F.lit(k) for c, k in zip(value_cols, shift)]
+    raw = [F.col(f"`{c}`") for c in value_cols]
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(_name(i)) for i, c in enumerate(cols)]
+    aggs += [F.sum(c).alias(_name(i)) for i, c in enumerate(cols)]
     for i in range(q):
         for j in range(i, q):
-            expr = F.var_pop(cols[i]) if i == j else F.covar_pop(cols[i], cols[j])
-            aggs.append(expr.alias(_name(i, j)))
-    aggs += [F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)]
-    aggs += [F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]
+            aggs.append(F.sum(cols[i] * cols[j]).alias(_name(i, j)))
+    aggs += [F.min(c).alias(f"lo{i}") for i, c in enumerate(raw)]
+    aggs += [F.max(c).alias(f"hi{i}") for i, c in enumerate(raw)]
     grouped = df.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(*aggs)
     rows = grouped.limit(max_groups + 1).collect()
     if len(rows) > max_groups:
@@ -111,14 +129,25 @@ def group_moments(
     com = np.zeros((g, q, q))
     lo = np.zeros((g, q))
     hi = np.zeros((g, q))
-    for k, r in enumerate(rows):
+    k = np.array(shift, dtype=float)
+    for r_i, r in enumerate(rows):
+        s1 = np.array([r[_name(i)] for i in range(q)], dtype=float)
+        s2 = np.zeros((q, q))
         for i in range(q):
-            mean[k, i] = r[_name(i)]
-            lo[k, i] = r[f"lo{i}"]
-            hi[k, i] = r[f"hi{i}"]
             for j in range(i, q):
-                v = (r[_name(i, j)] or 0.0) * r["n"]
-                com[k, i, j] = com[k, j, i] = v
+                s2[i, j] = s2[j, i] = r[_name(i, j)]
+        cnt = float(r["n"])
+        mean[r_i] = k + s1 / cnt
+        c = s2 - np.outer(s1, s1) / cnt
+        c[np.diag_indices(q)] = np.clip(np.diag(c), 0.0, None)
+        com[r_i] = c
+        lo[r_i] = [r[f"lo{i}"] for i in range(q)]
+        hi[r_i] = [r[f"hi{i}"] for i in range(q)]
+        # A column that is constant inside the group has no spread at all.
+        flat = lo[r_i] == hi[r_i]
+        com[r_i][flat, :] = 0.0
+        com[r_i][:, flat] = 0.0
+        mean[r_i][flat] = lo[r_i][flat]
     keys = [tuple(r[gc] for gc in group_cols) for r in rows]
     return GroupMoments(list(group_cols), list(value_cols), keys, n, mean, com, lo, hi)
 

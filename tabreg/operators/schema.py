@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabreg.functions.parsing import is_bad, parse_number
+from tabreg.functions.parsing import bad_count_by_names, is_bad, parse_number, parse_number_by_name
 
 
 class SchemaError(ValueError):
@@ -60,15 +60,14 @@ def type_record(raw: DataFrame, schema: T.StructType) -> DataFrame:
     bad = []
     for c in raw.columns:
         name = spelling.get(c, c)
-        src = F.col(f"`{c}`")
         if name in numeric:
-            out.append(parse_number(src).alias(name))
-            bad.append(src)
+            out.append(parse_number_by_name(c).cast(schema[name].dataType).alias(name))
+            bad.append(c)
         elif c in spelling:
-            out.append(src.cast(schema[name].dataType).alias(name))
+            out.append(F.col(f"`{c}`").cast(schema[name].dataType).alias(name))
         else:
-            out.append(src)
-    return raw.select(*out, bad_field_count(bad).alias("bad_fields"))
+            out.append(F.col(f"`{c}`"))
+    return raw.select(*out, bad_count_by_names(bad).alias("bad_fields"))
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

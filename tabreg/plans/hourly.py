@@ -309,3 +309,73 @@ def label_transforms(spark: SparkSession, root: str) -> DataFrame:
         targets.inverse(log_label, "log").alias("log_back"),
         targets.inverse(sqrt_label, "sqrt").alias("sqrt_back"),
     ))
+
+
+# Reference SQL (DuckDB dialect; tables as views under their own names) stating
+# what the simpler reports return; the tests compare the Spark jobs with it.
+_WS_SQL = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
+
+def _num_sql(col: str) -> str:
+    t = f"trim({col}, {_WS_SQL})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN CAST({t} AS DOUBLE) END")
+
+
+_TYPED_HOURS_SQL = (
+    "SELECT " + ", ".join(
+        [_num_sql("instant") + " AS instant", "color"]
+        + [_num_sql(c.lower()) + f" AS {c}" for c in MODEL_NUMERICS[1:] + [LABEL]]
+    )
+    + ", CASE WHEN ('0x' || substr(md5('42:' || trim(instant, " + _WS_SQL + ")), 1, 8))::BIGINT % 10000 >= 9000"
+    + " THEN 'test' ELSE 'train' END AS split FROM rental_hours"
+)
+_USABLE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in MODEL_NUMERICS + [LABEL])
+
+KEYED_SPLIT_SQL = f"""
+SELECT instant, bucket, CASE WHEN bucket >= 9000 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT instant, CAST(('0x' || substr(md5('42:' || instant), 1, 8))::BIGINT % 10000 AS INTEGER) AS bucket
+      FROM (SELECT DISTINCT trim(instant, {_WS_SQL}) AS instant FROM rental_hours))
+"""
+
+SPLIT_COUNTS_SQL = f"""
+SELECT split, count(*) AS rows, count(*) FILTER (WHERE {_USABLE_SQL}) AS usable_rows
+FROM ({_TYPED_HOURS_SQL}) GROUP BY split
+"""
+
+MEAN_BASELINE_SQL = f"""
+WITH u AS (SELECT * FROM ({_TYPED_HOURS_SQL}) WHERE {_USABLE_SQL}),
+m AS (SELECT avg(cnt) AS train_mean FROM u WHERE split = 'train')
+SELECT train_mean, count(*) AS n_test, sqrt(avg(pow(cnt - train_mean, 2))) AS rmse
+FROM u, m WHERE split = 'test' GROUP BY train_mean
+"""
+
+UNSEEN_COLOR_REPORT_SQL = f"""
+WITH u AS (SELECT * FROM ({_TYPED_HOURS_SQL}) WHERE {_USABLE_SQL})
+SELECT color, count(*) AS test_rows FROM u
+WHERE split = 'test'
+  AND NOT EXISTS (SELECT 1 FROM u t WHERE t.split = 'train' AND t.color IS NOT DISTINCT FROM u.color)
+GROUP BY color
+"""
+
+STRING_INDEX_SQL = f"""
+WITH u AS (SELECT * FROM ({_TYPED_HOURS_SQL}) WHERE {_USABLE_SQL} AND split = 'train'),
+c AS (SELECT color, count(*) AS train_rows FROM u WHERE color IS NOT NULL GROUP BY color)
+SELECT color, CAST(row_number() OVER (ORDER BY train_rows DESC, color) - 1 AS DOUBLE) AS color_ind, train_rows FROM c
+UNION ALL
+SELECT NULL, CAST((SELECT count(*) FROM c) AS DOUBLE), (SELECT count(*) FROM u WHERE color IS NULL)
+"""
+
+FEATURE_WIDTH_SQL = f"""
+SELECT count(DISTINCT color) AS categories, 15 AS numeric, count(DISTINCT color) + 16 AS width
+FROM ({_TYPED_HOURS_SQL}) WHERE {_USABLE_SQL} AND split = 'train'
+"""
+
+LABEL_TRANSFORMS_SQL = f"""
+SELECT DISTINCT CAST(instant AS BIGINT) AS instant, cnt,
+       CASE WHEN cnt > 0 THEN ln(cnt) END AS log_label,
+       CASE WHEN cnt >= 0 THEN sqrt(cnt) END AS sqrt_label,
+       CASE WHEN cnt > 0 THEN exp(ln(cnt)) END AS log_back,
+       CASE WHEN cnt >= 0 THEN pow(sqrt(cnt), 2) END AS sqrt_back
+FROM ({_TYPED_HOURS_SQL}) WHERE cnt IS NOT NULL
+"""

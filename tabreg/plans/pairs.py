@@ -98,3 +98,73 @@ def invalid_pairs_report(spark: SparkSession, root: str) -> DataFrame:
         count(finite_p & (p == 0)).alias("zero_predicted"),
         count(a.isNotNull() & ~F.isnan(a) & (a == 0)).alias("zero_actual"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what each report returns; the tests compare the Spark jobs with it.
+_VALID = "(actual IS NOT NULL AND NOT isnan(actual) AND predicted IS NOT NULL AND NOT isnan(predicted))"
+_P1 = "(CASE WHEN predicted < 0 THEN 1.0 ELSE predicted END)"
+
+METRICS_BY_RUN_SQL = f"""
+SELECT run_id,
+       count(*) FILTER (WHERE {_VALID}) AS n,
+       count(*) FILTER (WHERE NOT {_VALID}) AS n_invalid,
+       avg(pow(actual - predicted, 2)) FILTER (WHERE {_VALID}) AS mse,
+       sqrt(avg(pow(actual - predicted, 2)) FILTER (WHERE {_VALID})) AS rmse,
+       avg(pow(ln(1 + {_P1}) - ln(1 + actual), 2)) FILTER (WHERE {_VALID} AND actual > -1) AS msle,
+       sqrt(avg(pow(ln(1 + {_P1}) - ln(1 + actual), 2)) FILTER (WHERE {_VALID} AND actual > -1)) AS rmsle,
+       count(*) FILTER (WHERE {_VALID} AND actual <= -1) AS n_log_invalid
+FROM scored_pairs GROUP BY run_id
+"""
+
+MSE_BY_RUN_SQL = f"SELECT run_id, n, n_invalid, mse FROM ({METRICS_BY_RUN_SQL})"
+
+RMSE_BY_RUN_SQL = f"SELECT run_id, n, rmse FROM ({METRICS_BY_RUN_SQL})"
+
+RMSLE_BY_RUN_SQL = f"""
+WITH p AS (
+  SELECT run_id, 'replace_1' AS policy, TRUE AS kept, {_VALID} AS valid, actual, {_P1} AS p FROM scored_pairs
+  UNION ALL
+  SELECT run_id, 'positive_only', predicted > 0 AND NOT isnan(predicted), {_VALID}, actual, predicted FROM scored_pairs
+  UNION ALL
+  SELECT run_id, 'none', TRUE, {_VALID}, actual, predicted FROM scored_pairs),
+e AS (
+  SELECT run_id, policy, coalesce(kept, FALSE) AS kept,
+         CASE WHEN valid AND coalesce(kept, FALSE) AND p > -1 AND actual > -1
+              THEN pow(ln(1 + p) - ln(1 + actual), 2) END AS e
+  FROM p)
+SELECT run_id, policy, count(e) AS n, count(*) FILTER (WHERE kept AND e IS NULL) AS n_invalid,
+       avg(e) AS msle, sqrt(avg(e)) AS rmsle
+FROM e GROUP BY run_id, policy
+"""
+
+SQUARED_LOG_ERROR_SQL = """
+SELECT pair_id, run_id,
+       CASE WHEN actual IS NOT NULL AND NOT isnan(actual) AND predicted IS NOT NULL
+                 AND NOT isnan(predicted) AND predicted > -1 AND actual > -1
+            THEN pow(ln(1 + predicted) - ln(1 + actual), 2) END AS sle
+FROM scored_pairs
+"""
+
+FILTER_POSITIVE_PREDICTIONS_SQL = """
+SELECT pair_id, run_id, actual, predicted FROM scored_pairs
+WHERE predicted > 0 AND NOT isnan(predicted)
+"""
+
+REPLACE_NEGATIVE_PREDICTIONS_SQL = """
+SELECT pair_id, run_id, actual,
+       CASE WHEN predicted < 0 THEN 1.0 ELSE predicted END AS predicted,
+       coalesce(predicted < 0, FALSE) AS replaced
+FROM scored_pairs
+"""
+
+INVALID_PAIRS_REPORT_SQL = """
+SELECT run_id, count(*) AS rows,
+       count(*) FILTER (WHERE actual IS NULL) AS null_actual,
+       count(*) FILTER (WHERE predicted IS NULL) AS null_predicted,
+       count(*) FILTER (WHERE isnan(predicted)) AS nan_predicted,
+       count(*) FILTER (WHERE NOT isnan(predicted) AND predicted < 0) AS negative_predicted,
+       count(*) FILTER (WHERE NOT isnan(predicted) AND predicted = 0) AS zero_predicted,
+       count(*) FILTER (WHERE NOT isnan(actual) AND actual = 0) AS zero_actual
+FROM scored_pairs GROUP BY run_id
+"""

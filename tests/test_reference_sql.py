@@ -1,0 +1,44 @@
+"""Each report against its reference SQL, run by DuckDB over the same parquet tables."""
+
+import os
+
+import duckdb
+import pytest
+
+from tabreg.plans import hourly, pairs
+from tests.conftest import as_multiset
+
+CASES = [
+    (pairs.metrics_by_run, pairs.METRICS_BY_RUN_SQL),
+    (pairs.mse_by_run, pairs.MSE_BY_RUN_SQL),
+    (pairs.rmse_by_run, pairs.RMSE_BY_RUN_SQL),
+    (pairs.rmsle_by_run, pairs.RMSLE_BY_RUN_SQL),
+    (pairs.squared_log_error, pairs.SQUARED_LOG_ERROR_SQL),
+    (pairs.filter_positive_predictions, pairs.FILTER_POSITIVE_PREDICTIONS_SQL),
+    (pairs.replace_negative_predictions, pairs.REPLACE_NEGATIVE_PREDICTIONS_SQL),
+    (pairs.invalid_pairs_report, pairs.INVALID_PAIRS_REPORT_SQL),
+    (hourly.keyed_split, hourly.KEYED_SPLIT_SQL),
+    (hourly.split_counts, hourly.SPLIT_COUNTS_SQL),
+    (hourly.mean_baseline, hourly.MEAN_BASELINE_SQL),
+    (hourly.unseen_color_report, hourly.UNSEEN_COLOR_REPORT_SQL),
+    (hourly.string_index, hourly.STRING_INDEX_SQL),
+    (hourly.feature_width, hourly.FEATURE_WIDTH_SQL),
+    (hourly.label_transforms, hourly.LABEL_TRANSFORMS_SQL),
+]
+
+
+def duck(root: str, sql: str) -> list:
+    con = duckdb.connect()
+    for f in os.listdir(root):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{root}/{f}')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+    root = os.path.join(data_dir, folder)
+    got = as_multiset([tuple(r) for r in query(spark, root).collect()], digits=8)
+    want = as_multiset(duck(root, sql), digits=8)
+    assert got == want
