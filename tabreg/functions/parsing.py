@@ -6,6 +6,12 @@ optional ``e``/``E`` exponent. Anything else -- ``NaN``, ``Infinity``, ``1,5``,
 ``abc`` -- is *bad* and becomes null. Empty or blank text is *missing*.
 Everything here is a JVM column expression, so it stays inside whole-stage code
 generation.
+
+The test is "only the characters ``0-9 . e E + -`` and Spark's cast succeeds":
+the cast follows Java's double grammar, which restricted to those characters
+is exactly the literal above (``NaN``, ``Infinity``, hex and type suffixes all
+need other letters), and a character translation is much cheaper per row than
+a regular expression. ``NUMBER_LITERAL`` states the same rule as a pattern.
 """
 
 from __future__ import annotations
@@ -28,10 +34,18 @@ def trimmed(c: Column) -> Column:
     return F.trim(c, F.lit(WHITE_SPACE))
 
 
+# Characters a decimal or exponent literal may contain.
+LITERAL_CHARS = "0123456789.eE+-"
+
+
+def _literal_chars_only(t: Column) -> Column:
+    return F.translate(t, LITERAL_CHARS, "") == ""
+
+
 def parse_number(c: Column) -> Column:
     """The value of a decimal or exponent literal, else null."""
     t = trimmed(c)
-    return F.when(t.rlike(NUMBER_LITERAL), t.try_cast("double"))
+    return F.when(_literal_chars_only(t), t.try_cast("double"))
 
 
 def is_missing(c: Column) -> Column:
@@ -41,12 +55,12 @@ def is_missing(c: Column) -> Column:
 
 def is_bad(c: Column) -> Column:
     """True for text that is present but is not a number literal."""
-    return F.coalesce(~is_missing(c) & ~trimmed(c).rlike(NUMBER_LITERAL), F.lit(False))
+    return F.coalesce(~is_missing(c) & parse_number(c).isNull(), F.lit(False))
 
 
 def is_padded(c: Column) -> Column:
     """True for a parseable literal that carries leading or trailing white space."""
-    return F.coalesce(trimmed(c).rlike(NUMBER_LITERAL) & (trimmed(c) != c), F.lit(False))
+    return F.coalesce(parse_number(c).isNotNull() & (trimmed(c) != c), F.lit(False))
 
 
 def is_finite(c: Column) -> Column:
@@ -66,12 +80,12 @@ def _trimmed_sql(name: str) -> str:
 
 def parse_number_sql(name: str) -> str:
     t = _trimmed_sql(name)
-    return f"CASE WHEN {t} RLIKE '{NUMBER_LITERAL}' THEN try_cast({t} AS DOUBLE) END"
+    return f"CASE WHEN translate({t}, '{LITERAL_CHARS}', '') = '' THEN try_cast({t} AS DOUBLE) END"
 
 
 def is_bad_sql(name: str) -> str:
     t = _trimmed_sql(name)
-    return f"({_ident(name)} IS NOT NULL AND {t} <> '' AND NOT {t} RLIKE '{NUMBER_LITERAL}')"
+    return f"({_ident(name)} IS NOT NULL AND {t} <> '' AND ({parse_number_sql(name)}) IS NULL)"
 
 
 def parse_number_by_name(name: str) -> Column:

@@ -6,8 +6,8 @@ per-category counts, means and centred co-moments of the numeric columns.
 ``group_moments`` computes those with a single ``groupBy(...).agg(...)`` of
 plain sums: Spark aggregates partially inside every task before the shuffle,
 so a category that holds a third of all rows costs no more than any other and
-only one row per category leaves each task. Values are shifted by a pilot row
-so the sums stay well conditioned. The result -- one row per category value,
+only one row per category leaves each task. A column whose mean dwarfs its
+spread is re-summed shifted by its mean, so the sums stay well conditioned. The result -- one row per category value,
 checked against a limit before it is collected -- is combined on the driver
 with the parallel-variance (Chan) formula into exact totals.
 """
@@ -76,37 +76,14 @@ def _name(i: int, j: int | None = None) -> str:
     return f"s{i}" if j is None else f"s{i}_{j}"
 
 
-def pilot_values(df: DataFrame, value_cols: list[str]) -> list[float]:
-    """One real row's values, used as shifts: sums of shifted products stay well conditioned.
-
-    Shifting by a value inside the data's range keeps ``sum(x'y') - sum(x')sum(y')/n``
-    free of the cancellation that raw sums suffer when a column's mean is large
-    next to its spread (row numbers, epoch times). Fetching it reads one row.
-    """
-    row = df.select(*[F.col(f"`{c}`") for c in value_cols]).limit(1).collect()
-    if not row:
-        return [0.0] * len(value_cols)
-    return [float(v) if v is not None else 0.0 for v in row[0]]
+# Above this ratio of squared mean to variance, sums of unshifted products lose
+# too many digits to cancellation and the pass is repeated shifted by the means.
+ILL_CONDITIONED = 1e6
 
 
-def group_moments(
-    df: DataFrame,
-    group_cols: list[str],
-    value_cols: list[str],
-    max_groups: int = 4097,
-    shift: list[float] | None = None,
-) -> GroupMoments:
-    """One aggregation pass: moments of ``value_cols`` per distinct ``group_cols``.
-
-    Rows must already be filtered to non-null, non-NaN values. The pass sums
-    shifted values and their pairwise products (plain ``sum`` aggregates, which
-    Spark combines inside each task before the shuffle); the driver turns the
-    sums into means and centred co-moments. Fails when there are more than
-    ``max_groups`` groups, before anything unbounded is collected.
-    """
+def _aggregate(df, group_cols, value_cols, shift, max_groups):
     q = len(value_cols)
-    shift = pilot_values(df, value_cols) if shift is None else list(shift)
-    cols = [F.col(f"`{c}`") - F.lit(k) for c, k in zip(value_cols, shift)]
+    cols = [F.col(f"`{c}`") - F.lit(k) if k else F.col(f"`{c}`") for c, k in zip(value_cols, shift)]
     raw = [F.col(f"`{c}`") for c in value_cols]
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(c).alias(_name(i)) for i, c in enumerate(cols)]
@@ -122,7 +99,11 @@ def group_moments(
             f"more than {max_groups} distinct values of {group_cols}; raise the limit "
             "or choose a coarser categorical column"
         )
-    rows = [r for r in rows if r["n"] > 0]
+    return [r for r in rows if r["n"] > 0]
+
+
+def _from_sums(rows, group_cols, value_cols, shift) -> GroupMoments:
+    q = len(value_cols)
     g = len(rows)
     n = np.array([r["n"] for r in rows], dtype=np.int64)
     mean = np.zeros((g, q))
@@ -152,6 +133,38 @@ def group_moments(
     return GroupMoments(list(group_cols), list(value_cols), keys, n, mean, com, lo, hi)
 
 
+def group_moments(
+    df: DataFrame,
+    group_cols: list[str],
+    value_cols: list[str],
+    max_groups: int = 4097,
+    shift: list[float] | None = None,
+) -> GroupMoments:
+    """One aggregation pass: moments of ``value_cols`` per distinct ``group_cols``.
+
+    Rows must already be filtered to non-null, non-NaN values. The pass sums
+    values (minus ``shift``) and their pairwise products with plain ``sum``
+    aggregates, which Spark combines inside each task before the shuffle; the
+    driver turns the sums into means and centred co-moments. When no shift is
+    given and some column's mean is so large next to its spread that the
+    subtraction would cancel too many digits, the pass is repeated once,
+    shifted by the means just measured. Fails when there are more than
+    ``max_groups`` groups, before anything unbounded is collected.
+    """
+    q = len(value_cols)
+    first = [0.0] * q if shift is None else list(shift)
+    gm = _from_sums(_aggregate(df, group_cols, value_cols, first, max_groups), group_cols, value_cols, first)
+    if shift is not None or not gm.keys:
+        return gm
+    grand, scatter = gm.pooled(np.zeros((len(gm.keys), 0)))
+    var = np.diag(scatter) / max(gm.total, 1)
+    risky = (var > 0) & (grand ** 2 > ILL_CONDITIONED * var)
+    if not risky.any():
+        return gm
+    means = [float(m) for m in grand]
+    return _from_sums(_aggregate(df, group_cols, value_cols, means, max_groups), group_cols, value_cols, means)
+
+
 def subset(gm: GroupMoments, key_index: int, value) -> GroupMoments:
     """Groups whose key part ``key_index`` equals ``value``, with that key part removed."""
     rows = [i for i, k in enumerate(gm.keys) if k[key_index] == value]
@@ -171,3 +184,33 @@ def select_values(gm: GroupMoments, cols: list[str]) -> GroupMoments:
     idx = np.array([gm.value_cols.index(c) for c in cols], dtype=int)
     return GroupMoments(gm.group_cols, list(cols), gm.keys, gm.n, gm.mean[:, idx],
                         gm.comoment[:, idx][:, :, idx], gm.lo[:, idx], gm.hi[:, idx])
+
+
+def merge_keys(parts: list[GroupMoments]) -> GroupMoments:
+    """Groups of several moment sets as one set; equal keys are pooled exactly."""
+    parts = [p for p in parts if p.keys]
+    if not parts:
+        raise ValueError("no groups to merge")
+    first = parts[0]
+    keys: dict = {}
+    for p in parts:
+        for i, k in enumerate(p.keys):
+            keys.setdefault(k, []).append((p, i))
+    q = len(first.value_cols)
+    out_keys, n, mean, com, lo, hi = [], [], [], [], [], []
+    for k, members in keys.items():
+        ns = np.array([p.n[i] for p, i in members], dtype=float)
+        means = np.array([p.mean[i] for p, i in members])
+        total = ns.sum()
+        grand = (ns[:, None] * means).sum(axis=0) / total
+        dev = means - grand
+        c = sum(p.comoment[i] for p, i in members) + (dev * ns[:, None]).T @ dev
+        out_keys.append(k)
+        n.append(int(total))
+        mean.append(grand)
+        com.append(c)
+        lo.append(np.min([p.lo[i] for p, i in members], axis=0))
+        hi.append(np.max([p.hi[i] for p, i in members], axis=0))
+    return GroupMoments(first.group_cols, first.value_cols, out_keys, np.array(n, dtype=np.int64),
+                        np.array(mean).reshape(-1, q), np.array(com).reshape(-1, q, q),
+                        np.array(lo).reshape(-1, q), np.array(hi).reshape(-1, q))

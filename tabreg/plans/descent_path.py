@@ -27,7 +27,7 @@ from tabreg.operators.encoding import (
 from tabreg.operators.linear import LinearModel, fit_gradient_descent
 from tabreg.operators.metrics import error_metrics
 from tabreg.operators.moments import group_moments
-from tabreg.plans.hourly import TABLE, hours
+from tabreg.plans.hourly import TABLE, hours, staged_hours
 from tabreg.record import CATEGORICAL, DENSE_NUMERICS, KEY, LABEL
 from tabreg.sources.runs import new_run_dir
 from tabreg.sources.sinks import write_labeled_points, write_predictions
@@ -69,7 +69,7 @@ def fit_descent(
     step_size: float = STEP_SIZE,
     iterations: int = ITERATIONS,
 ) -> DescentFit:
-    typed = hours(spark, root)
+    typed = staged_hours(spark, root)
     train = valid_rows(typed, target).where(F.col("split") == "train")
     model, design, result = fit_gradient_descent(
         train, [CATEGORICAL], DENSE_NUMERICS, LABEL, step_size, iterations,
@@ -168,7 +168,7 @@ def category_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def _dense_layout(spark: SparkSession, root: str) -> tuple[LinearModel, DataFrame]:
     raw = read_table(spark, root, TABLE)
     blocks = dictionary_blocks(dictionary_values(raw, [CATEGORICAL]))
-    rows = linear.usable_rows(hours(spark, root), DENSE_NUMERICS, None, nan_possible=False)
+    rows = linear.usable_rows(staged_hours(spark, root), DENSE_NUMERICS, None, nan_possible=False)
     return LinearModel.encoder(blocks, DENSE_NUMERICS), rows
 
 

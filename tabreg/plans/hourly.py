@@ -24,7 +24,7 @@ from tabreg.functions.parsing import trimmed
 from tabreg.operators import linear
 from tabreg.operators.linear import LinearModel, fit_least_squares, usable_rows
 from tabreg.operators.metrics import error_metrics
-from tabreg.operators.moments import group_moments, select_values, subset
+from tabreg.operators.moments import group_moments, merge_keys, select_values, subset
 from tabreg.operators.schema import resolve_names, type_record
 from tabreg.record import CATEGORICAL, KEY, LABEL, LEAKY, MODEL_NUMERICS, record_schema
 from tabreg.sources.runs import new_run_dir
@@ -45,6 +45,19 @@ def hours(spark: SparkSession, root: str) -> DataFrame:
     return typed_hours(read_table(spark, root, TABLE))
 
 
+def staged_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Typed hourly rows written once to a fresh run folder and read back.
+
+    Jobs that pass over the rows more than once (fit, then score) parse the
+    text only here; every later pass reads typed parquet columns, with column
+    pruning and predicate pushdown. The copy also cuts the lineage, so a lost
+    executor never sends a pass back to the raw text.
+    """
+    path = new_run_dir(spark, "typed-hours")
+    hours(spark, root).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def model_rows(typed: DataFrame, numeric: list[str] = MODEL_NUMERICS, target: str = "identity") -> DataFrame:
     """Rows the model can learn from: label and numerics present, label in the target's domain."""
     rows = usable_rows(typed, numeric, LABEL, nan_possible=False)
@@ -68,9 +81,15 @@ def fit_hourly(
     numeric: list[str] = MODEL_NUMERICS,
     target: str = "identity",
     all_rows: bool = False,
+    stage: bool = True,
 ) -> HourlyFit:
-    """Fit on usable training rows (or on every usable row when ``all_rows``)."""
-    rows = model_rows(hours(spark, root), numeric, target)
+    """Fit on usable training rows (or on every usable row when ``all_rows``).
+
+    With ``stage`` the typed rows are staged first (see ``staged_hours``), for
+    jobs that score rows after fitting; jobs that only report the fit skip it.
+    """
+    typed = staged_hours(spark, root) if stage else hours(spark, root)
+    rows = model_rows(typed, numeric, target)
     train = rows if all_rows else rows.where(F.col("split") == "train")
     model, design = fit_least_squares(
         train, [CATEGORICAL], numeric, LABEL, target=target, nan_possible=False
@@ -186,7 +205,7 @@ def leakage_check_job(spark: SparkSession, root: str) -> DataFrame:
     The moments are grouped by split and color, so both fits and both test
     errors come from a single aggregation over the rows.
     """
-    rows = model_rows(hours(spark, root))
+    rows = model_rows(staged_hours(spark, root))
     gm = group_moments(rows, ["split", CATEGORICAL], MODEL_NUMERICS + [LABEL],
                        max_groups=2 * (linear.DEFAULT_MAX_CATEGORIES + 1))
     train, test = subset(gm, 0, "train"), subset(gm, 0, "test")
@@ -212,13 +231,19 @@ def _mean_rmse(mean: float, gm) -> float | None:
 
 
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
-    """Test RMSE of predicting the mean training label."""
+    """Test RMSE of predicting the mean training label, from one aggregation by side."""
     rows = model_rows(hours(spark, root))
-    gm = group_moments(rows, ["split"], [LABEL], max_groups=2)
-    train, test = subset(gm, 0, "train"), subset(gm, 0, "test")
-    mean = float(train.mean[0, 0]) if train.n.sum() else None
-    rmse = _mean_rmse(mean, test) if mean is not None else None
-    return spark.createDataFrame([(mean, int(test.n.sum()), rmse)], "train_mean double, n_test bigint, rmse double")
+    sides = {
+        r["split"]: r
+        for r in rows.groupBy("split").agg(
+            F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean"), F.var_pop(LABEL).alias("var")
+        ).collect()
+    }
+    train, test = sides.get("train"), sides.get("test")
+    mean = train["mean"] if train else None
+    n_test = test["n"] if test else 0
+    rmse = float(np.sqrt((test["mean"] - mean) ** 2 + test["var"])) if test and mean is not None else None
+    return spark.createDataFrame([(mean, n_test, rmse)], "train_mean double, n_test bigint, rmse double")
 
 
 def _transformed_test_predictions(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -240,13 +265,38 @@ def sqrt_target_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_transform_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """RMSE and RMSLE of the raw, log and sqrt models on the same test rows (cnt > 0)."""
-    typed = hours(spark, root)
-    models = {t: fit_hourly(spark, root, target=t).model for t in ("identity", "log", "sqrt")}
-    test = model_rows(typed).where((F.col("split") == "test") & (F.col(LABEL) > 0))
-    parts = []
-    for name, t in (("raw", "identity"), ("log", "log"), ("sqrt", "sqrt")):
-        parts.append(F.struct(F.lit(name).alias("target"), models[t].prediction().alias("p")))
+    """RMSE and RMSLE of the raw, log and sqrt models on the same test rows (cnt > 0).
+
+    The three fits use different rows (a log needs cnt > 0, a square root
+    cnt >= 0), so the moments are grouped by split, color and the sign of the
+    count; each model's design pools the groups it may use. One pass fits all
+    three, one more scores them side by side.
+    """
+    rows = model_rows(staged_hours(spark, root))
+    sign = F.when(F.col(LABEL) > 0, "pos").when(F.col(LABEL) == 0, "zero").otherwise("neg")
+    labels = {
+        "identity": F.col(LABEL),
+        "log": F.coalesce(targets.forward(F.col(LABEL), "log"), F.lit(0.0)),
+        "sqrt": F.coalesce(targets.forward(F.col(LABEL), "sqrt"), F.lit(0.0)),
+    }
+    prepared = rows.select("split", sign.alias("sign"), CATEGORICAL, *MODEL_NUMERICS,
+                           *[c.alias(f"y_{t}") for t, c in labels.items()])
+    gm = group_moments(prepared, ["split", "sign", CATEGORICAL],
+                       MODEL_NUMERICS + [f"y_{t}" for t in labels],
+                       max_groups=6 * (linear.DEFAULT_MAX_CATEGORIES + 1))
+    train = subset(gm, 0, "train")
+    signs = {"identity": ("pos", "zero", "neg"), "log": ("pos",), "sqrt": ("pos", "zero")}
+    models = {}
+    for t, allowed in signs.items():
+        part = merge_keys([subset(train, 0, s) for s in allowed])
+        design = linear.build_design(select_values(part, MODEL_NUMERICS + [f"y_{t}"]), [CATEGORICAL], MODEL_NUMERICS)
+        w, b = linear.least_squares(design)
+        models[t] = LinearModel.from_design(design, w, b, t)
+    test = rows.where((F.col("split") == "test") & (F.col(LABEL) > 0))
+    parts = [
+        F.struct(F.lit(name).alias("target"), models[t].prediction().alias("p"))
+        for name, t in (("raw", "identity"), ("log", "log"), ("sqrt", "sqrt"))
+    ]
     long = test.select(LABEL, F.explode(F.array(*parts)).alias("s")).select(LABEL, "s.target", "s.p")
     out = error_metrics(long, LABEL, "p", ["target"], replace_negatives_with=1.0)
     return out.select("target", "n", "rmse", "rmsle")

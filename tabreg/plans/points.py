@@ -53,12 +53,17 @@ def slot_names(width: int) -> list[str]:
 
 
 def used_points(points: DataFrame, width: int, need_label: bool = True) -> DataFrame:
-    """Used points with slots as columns ``f0..``."""
+    """Used points with slots as columns ``f0..``.
+
+    Slots are read with the null-safe ``get``: the optimizer may evaluate the
+    projection before the width filter, and a short vector must not fail it.
+    """
     cond = well_formed(F.col("features"), width)
     if need_label:
         cond = cond & F.col("label").isNotNull() & ~F.isnan("label")
     return points.where(cond).select(
-        "point_id", "label", *[F.col("features")[j].alias(n) for j, n in enumerate(slot_names(width))]
+        "point_id", "label",
+        *[F.get(F.col("features"), j).alias(n) for j, n in enumerate(slot_names(width))],
     )
 
 
@@ -156,7 +161,7 @@ def points_feature_summary(spark: SparkSession, root: str) -> DataFrame:
     used = well_formed(F.col("features"), w)
     aggs = [F.count(F.lit(1)).alias("rows"), F.sum(used.cast("long")).alias("n")]
     for j in range(w):
-        x = F.when(used, F.col("features")[j])
+        x = F.when(used, F.get(F.col("features"), j))
         aggs += [F.avg(x).alias(f"m{j}"), F.var_samp(x).alias(f"v{j}")]
     r = pts.agg(*aggs).first()
     n = int(r["n"] or 0)
