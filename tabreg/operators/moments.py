@@ -158,7 +158,8 @@ def group_moments(
         return gm
     grand, scatter = gm.pooled(np.zeros((len(gm.keys), 0)))
     var = np.diag(scatter) / max(gm.total, 1)
-    risky = (var > 0) & (grand ** 2 > ILL_CONDITIONED * var)
+    lo, hi = gm.global_range()
+    risky = (lo != hi) & (grand ** 2 > ILL_CONDITIONED * var)
     if not risky.any():
         return gm
     means = [float(m) for m in grand]
