@@ -105,3 +105,16 @@ def test_one_hot_and_assembled_widths(spark, sf0001):
     assert len(row["raw_features"]) == k + 16
     onehot = hourly.one_hot(spark, sf0001).where(F.col("instant") == row["instant"]).first()
     assert sum(onehot["color_ind_vec"]) == 1.0 and len(onehot["color_ind_vec"]) == k + 1
+
+
+def test_spark_ml_pipeline_agrees_with_one_pass_fit(spark, sf0001):
+    from tabreg.plans import ml_pipeline
+
+    ml = ml_pipeline.hosted_learner_regression(spark, sf0001).toPandas().set_index("instant")
+    ours = hourly.hourly_model_job(spark, sf0001).toPandas().set_index("instant")
+    k = hourly.feature_width(spark, sf0001).first()["width"]
+    assert (ml.feature_width == k).all()
+    joined = ml.join(ours, rsuffix="_ours")
+    assert np.allclose(joined.prediction, joined.prediction_ours, atol=1e-5)
+    with pytest.raises(ml_pipeline.FeatureWidthMismatch):
+        ml_pipeline.hosted_learner_regression(spark, sf0001, declared_width=37)
