@@ -202,3 +202,21 @@ def indicator_report(spark: SparkSession, root: str) -> DataFrame:
     typed = hours(spark, root).select(F.col(KEY).cast("long").alias(KEY), CATEGORICAL)
     out = indicator_columns(typed, CATEGORICAL, ["teal", "amber", "Teal"])
     return out.dropDuplicates([KEY])
+
+
+# Reference SQL (DuckDB dialect; tables as views under their own names).
+CATEGORY_DICTIONARY_SQL = """
+WITH v AS (SELECT DISTINCT color AS value FROM rental_hours)
+SELECT 'color' AS "column", value,
+       row_number() OVER (ORDER BY value NULLS FIRST) - 1 AS index,
+       (SELECT count(*) FROM v) AS width
+FROM v
+"""
+
+INDICATOR_COLUMNS_SQL = """
+SELECT DISTINCT CAST(CAST(trim(instant) AS DOUBLE) AS BIGINT) AS instant, color,
+       CASE WHEN color = 'teal' THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS color_teal,
+       CASE WHEN color = 'amber' THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS color_amber,
+       CASE WHEN color = 'Teal' THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS color_Teal_2
+FROM rental_hours
+"""

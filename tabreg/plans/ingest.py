@@ -202,3 +202,49 @@ def score_lines_with_hourly_model(spark: SparkSession, root: str) -> DataFrame:
         F.when(ok, F.lit("ok")).otherwise(F.lit("invalid")).alias("status"),
         model.prediction().alias("prediction"),
     )
+
+
+# Reference SQL (DuckDB dialect; tables as views under their own names).
+_WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+_LITERAL = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+_RAW_NUMERIC = [c for c in RAW_HEADER if c not in (CATEGORICAL, EXTRA_DATE)]
+
+
+def _num(c: str) -> str:
+    t = f"trim({c}, {_WS})"
+    return f"CASE WHEN regexp_full_match({t}, {_LITERAL}) THEN CAST({t} AS DOUBLE) END"
+
+
+def _bad(c: str) -> str:
+    t = f"trim({c}, {_WS})"
+    return f"CAST({c} IS NOT NULL AND {t} <> '' AND NOT regexp_full_match({t}, {_LITERAL}) AS INTEGER)"
+
+
+INGEST_HOURS_JOB_SQL = (
+    "SELECT " + ", ".join(
+        (f"{_num(c)} AS {LINE_RENAME.get(c, c)}" if c in _RAW_NUMERIC else c) for c in RAW_HEADER
+    )
+    + ", CAST(" + " + ".join(_bad(c) for c in _RAW_NUMERIC) + " AS INTEGER) AS bad_fields FROM rental_hours"
+)
+
+FIELD_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) AS rows,
+       count(*) FILTER (WHERE {c} IS NULL OR trim({c}, {_WS}) = '') AS missing,
+       count(*) FILTER (WHERE {_bad(c)} = 1) AS bad,
+       count(*) FILTER (WHERE ({_num(c)}) IS NOT NULL AND trim({c}, {_WS}) <> {c}) AS padded,
+       count(*) FILTER (WHERE ({_num(c)}) IS NOT NULL) AS good
+FROM rental_hours"""
+    for c in _RAW_NUMERIC
+)
+
+LABEL_CONSISTENCY_CHECK_SQL = f"""
+WITH t AS (SELECT {_num('cnt')} AS cnt, {_num('casual')} AS casual, {_num('registered')} AS registered
+           FROM rental_hours)
+SELECT count(*) FILTER (WHERE cnt IS NOT NULL AND casual IS NOT NULL AND registered IS NOT NULL) AS checked,
+       count(*) FILTER (WHERE cnt IS NOT NULL AND casual IS NOT NULL AND registered IS NOT NULL
+                        AND cnt <> casual + registered) AS mismatched,
+       count(*) FILTER (WHERE cnt <= 0) AS non_positive,
+       count(*) FILTER (WHERE cnt IS NOT NULL AND casual IS NOT NULL AND registered IS NOT NULL
+                        AND (casual < 0 OR registered < 0)) AS negative_parts
+FROM t
+"""

@@ -230,3 +230,27 @@ def model_width_check(spark: SparkSession, root: str) -> DataFrame:
         (F.size("weights") == w).alias("matches"),
         F.size(F.filter("weights", lambda x: x.isNull())).alias("null_weights"),
     )
+
+
+# Reference SQL (DuckDB dialect; tables as views under their own names).
+_MODE_WIDTH = """(SELECT len(features) FROM labeled_points WHERE features IS NOT NULL
+                  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
+
+MODEL_WIDTH_CHECK_SQL = f"""
+SELECT model_id, CAST(len(weights) AS INTEGER) AS weights_width,
+       CAST({_MODE_WIDTH} AS INTEGER) AS expected_width,
+       len(weights) = {_MODE_WIDTH} AS matches,
+       CAST(len(list_filter(weights, lambda x: x IS NULL)) AS INTEGER) AS null_weights
+FROM linear_models
+"""
+
+SCORE_WITH_EXPORTED_WEIGHTS_SQL = """
+SELECT p.point_id, m.model_id, p.label,
+       CASE WHEN p.features IS NULL OR list_count(p.features) < len(p.features) THEN NULL
+            WHEN len(p.features) <> len(m.weights) THEN NULL
+            ELSE m.intercept + list_sum(list_transform(list_zip(p.features, m.weights), lambda z: z[1] * z[2])) END
+         AS prediction,
+       CASE WHEN p.features IS NULL OR list_count(p.features) < len(p.features) THEN 'missing'
+            WHEN len(p.features) <> len(m.weights) THEN 'width' ELSE 'ok' END AS status
+FROM labeled_points p, linear_models m
+"""

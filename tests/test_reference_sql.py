@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tabreg.plans import hourly, pairs
+from tabreg.plans import descent_path, hourly, ingest, pairs, points
 from tests.conftest import as_multiset
 
 CASES = [
@@ -24,6 +24,13 @@ CASES = [
     (hourly.string_index, hourly.STRING_INDEX_SQL),
     (hourly.feature_width, hourly.FEATURE_WIDTH_SQL),
     (hourly.label_transforms, hourly.LABEL_TRANSFORMS_SQL),
+    (descent_path.category_dictionary, descent_path.CATEGORY_DICTIONARY_SQL),
+    (descent_path.indicator_report, descent_path.INDICATOR_COLUMNS_SQL),
+    (ingest.ingest_hours_job, ingest.INGEST_HOURS_JOB_SQL),
+    (ingest.field_quality_report, ingest.FIELD_QUALITY_REPORT_SQL),
+    (ingest.label_consistency_check, ingest.LABEL_CONSISTENCY_CHECK_SQL),
+    (points.model_width_check, points.MODEL_WIDTH_CHECK_SQL),
+    (points.score_with_exported_weights, points.SCORE_WITH_EXPORTED_WEIGHTS_SQL),
 ]
 
 
