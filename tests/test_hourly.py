@@ -23,7 +23,7 @@ def parse(v):
     return float(t) if LITERAL.match(t) else np.nan
 
 
-def brute_force(root):
+def brute_force(root, dedup=True):
     raw = pd.read_parquet(os.path.join(root, "rental_hours.parquet"))
     cols = [c.lower() for c in MODEL_NUMERICS]
     df = pd.DataFrame({c: raw[c].map(parse) for c in cols + ["cnt"]})
@@ -51,7 +51,7 @@ def brute_force(root):
     w = np.linalg.pinv(Z - Z.mean(0)) @ (y - y.mean())
     df["pred"] = ((design(df) - m) / s) @ w + y.mean()
     df["instant"] = df.instant.astype("int64")
-    return df.drop_duplicates("instant").set_index("instant")
+    return df.drop_duplicates("instant").set_index("instant") if dedup else df
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
