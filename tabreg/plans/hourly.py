@@ -28,7 +28,7 @@ from tabreg.operators.moments import group_moments, merge_keys, select_values, s
 from tabreg.operators.schema import resolve_names, type_record
 from tabreg.record import CATEGORICAL, KEY, LABEL, LEAKY, MODEL_NUMERICS, record_schema
 from tabreg.sources.runs import new_run_dir
-from tabreg.sources.tables import read_table
+from tabreg.sources.tables import read_table, spread
 
 TABLE = "rental_hours"
 
@@ -41,8 +41,8 @@ def typed_hours(raw: DataFrame) -> DataFrame:
 
 
 def hours(spark: SparkSession, root: str) -> DataFrame:
-    """Typed hourly rows of ``root``'s rental table."""
-    return typed_hours(read_table(spark, root, TABLE))
+    """Typed hourly rows of ``root``'s rental table (parsing is spread over every core)."""
+    return typed_hours(spread(read_table(spark, root, TABLE)))
 
 
 def staged_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,8 @@ def staged_hours(spark: SparkSession, root: str) -> DataFrame:
     executor never sends a pass back to the raw text.
     """
     path = new_run_dir(spark, "typed-hours")
-    hours(spark, root).write.mode("errorifexists").parquet(path)
+    # bad_fields re-checks every field and no model reads it; pruning it halves the parsing.
+    hours(spark, root).drop("bad_fields").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -98,7 +99,19 @@ def fit_hourly(
 
 
 def _per_instant(df: DataFrame) -> DataFrame:
-    return df.withColumn(KEY, F.col(KEY).cast("long")).dropDuplicates([KEY])
+    """One row per instant. Copies are equal rows, so any one stands for all.
+
+    The side travels through the deduplication as a boolean: fixed-width
+    values keep Spark on hash aggregation instead of a sort.
+    """
+    df = df.withColumn(KEY, F.col(KEY).cast("long"))
+    if "split" not in df.columns:
+        return df.dropDuplicates([KEY])
+    cols = df.columns
+    flagged = df.withColumn("split", F.col("split") == "test").dropDuplicates([KEY])
+    return flagged.withColumn(
+        "split", F.when(F.col("split"), F.lit("test")).otherwise(F.lit("train"))
+    ).select(*cols)
 
 
 def hourly_model_job(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from tabreg.record import (
 )
 from tabreg.sources.lines import classify_lines, typed_fields
 from tabreg.sources.runs import new_run_dir
-from tabreg.sources.tables import read_table
+from tabreg.sources.tables import read_table, spread
 
 LINES = "rental_lines"
 TYPED_COLUMNS = [
@@ -61,7 +61,7 @@ def ingest_hours(spark: SparkSession, raw: DataFrame, out: str) -> IngestResult:
 
 def ingest_hours_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed hourly rows (all rows, copies kept) with their count of bad fields."""
-    res = ingest_hours(spark, read_table(spark, root, TABLE), new_run_dir(spark, "ingest-hours"))
+    res = ingest_hours(spark, spread(read_table(spark, root, TABLE)), new_run_dir(spark, "ingest-hours"))
     cols = [c for c in res.typed.columns if c in set(TYPED_COLUMNS)]
     return res.typed.select(*cols, "bad_fields")
 
@@ -98,13 +98,13 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> IngestResul
 
 def ingest_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed records of the parsed lines; skipped and malformed lines give no row."""
-    res = ingest_lines(spark, read_table(spark, root, LINES), new_run_dir(spark, "ingest-lines"))
+    res = ingest_lines(spark, spread(read_table(spark, root, LINES)), new_run_dir(spark, "ingest-lines"))
     return res.typed
 
 
 def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed records of the parsed lines, without writing anything."""
-    return parse_lines(read_table(spark, root, LINES)).where(F.col("kind") == "parsed").select(
+    return parse_lines(spread(read_table(spark, root, LINES))).where(F.col("kind") == "parsed").select(
         *parsed_columns()
     )
 

@@ -14,14 +14,15 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The parquet table ``name`` under ``root`` (a file or a folder of part files)."""
-    return spread(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Use every core on an input with fewer splits than the session has task slots.
 
-    A table stored as a few large row groups scans in a few tasks, and the
-    text parsing downstream would run on those few cores only. Such an input
+    A table stored as a few large row groups scans in a few tasks, and
+    expensive per-row work downstream (parsing text) would run on those few
+    cores only. Such an input
     is redistributed round-robin (deterministically, so a retried task sees the
     same rows); an input that already has enough splits -- any large table --
     is left alone and costs no shuffle.
