@@ -4,7 +4,7 @@ Least squares, gradient descent, standardization and feature summaries over
 one-hot categories and numeric columns all depend on the data only through
 per-category counts, means and centred co-moments of the numeric columns.
 ``group_moments`` computes those with a single ``groupBy(...).agg(...)`` of
-plain sums: Spark aggregates partially inside every task before the shuffle,
+sums (one ``Summarizer`` vector aggregate): Spark aggregates partially inside every task before the shuffle,
 so a category that holds a third of all rows costs no more than any other and
 only one row per category leaves each task. A column whose mean dwarfs its
 spread is re-summed shifted by its mean, so the sums stay well conditioned. The result -- one row per category value,
@@ -17,6 +17,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,34 +74,49 @@ class GroupMoments:
         return grand, scatter
 
 
-def _name(i: int, j: int | None = None) -> str:
-    return f"s{i}" if j is None else f"s{i}_{j}"
-
-
 # Above this ratio of squared mean to variance, sums of unshifted products lose
 # too many digits to cancellation and the pass is repeated shifted by the means.
 ILL_CONDITIONED = 1e6
 
 
-def _aggregate(df, group_cols, value_cols, shift, max_groups):
+def _aggregate(df, group_cols, value_cols, shift, max_groups) -> list[dict]:
+    """Per group: count, sums of shifted values and of their pairwise products, min, max.
+
+    Values and products travel as one vector per row into ``Summarizer``, a
+    single built-in aggregate (combined inside each task before the shuffle)
+    instead of hundreds of separate ``sum`` columns, which keeps the generated
+    code small.
+    """
     q = len(value_cols)
-    cols = [F.col(f"`{c}`") - F.lit(k) if k else F.col(f"`{c}`") for c, k in zip(value_cols, shift)]
-    raw = [F.col(f"`{c}`") for c in value_cols]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(c).alias(_name(i)) for i, c in enumerate(cols)]
-    for i in range(q):
-        for j in range(i, q):
-            aggs.append(F.sum(cols[i] * cols[j]).alias(_name(i, j)))
-    aggs += [F.min(c).alias(f"lo{i}") for i, c in enumerate(raw)]
-    aggs += [F.max(c).alias(f"hi{i}") for i, c in enumerate(raw)]
-    grouped = df.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(*aggs)
+    vals = [F.col(f"`{c}`") - F.lit(k) if k else F.col(f"`{c}`") for c, k in zip(value_cols, shift)]
+    prods = vals + [vals[i] * vals[j] for i in range(q) for j in range(i, q)]
+    raw = [F.col(f"`{c}`").cast("double") for c in value_cols]
+    sums = Summarizer.metrics("sum", "count").summary(array_to_vector(F.array(*prods)))
+    span = Summarizer.metrics("min", "max").summary(array_to_vector(F.array(*raw)))
+    grouped = df.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(
+        sums.alias("sums"), span.alias("span")
+    )
     rows = grouped.limit(max_groups + 1).collect()
     if len(rows) > max_groups:
         raise CategoryLimitError(
             f"more than {max_groups} distinct values of {group_cols}; raise the limit "
             "or choose a coarser categorical column"
         )
-    return [r for r in rows if r["n"] > 0]
+    out = []
+    iu = np.triu_indices(q)
+    for r in rows:
+        n = int(r["sums"]["count"])
+        if n == 0:
+            continue
+        total = r["sums"]["sum"].toArray()
+        s2 = np.zeros((q, q))
+        s2[iu] = total[q:]
+        s2 = s2 + np.triu(s2, 1).T
+        out.append({
+            "key": tuple(r[g] for g in group_cols), "n": n, "s1": total[:q], "s2": s2,
+            "lo": r["span"]["min"].toArray(), "hi": r["span"]["max"].toArray(),
+        })
+    return out
 
 
 def _from_sums(rows, group_cols, value_cols, shift) -> GroupMoments:
@@ -112,24 +129,19 @@ def _from_sums(rows, group_cols, value_cols, shift) -> GroupMoments:
     hi = np.zeros((g, q))
     k = np.array(shift, dtype=float)
     for r_i, r in enumerate(rows):
-        s1 = np.array([r[_name(i)] for i in range(q)], dtype=float)
-        s2 = np.zeros((q, q))
-        for i in range(q):
-            for j in range(i, q):
-                s2[i, j] = s2[j, i] = r[_name(i, j)]
         cnt = float(r["n"])
-        mean[r_i] = k + s1 / cnt
-        c = s2 - np.outer(s1, s1) / cnt
+        mean[r_i] = k + r["s1"] / cnt
+        c = r["s2"] - np.outer(r["s1"], r["s1"]) / cnt
         c[np.diag_indices(q)] = np.clip(np.diag(c), 0.0, None)
         com[r_i] = c
-        lo[r_i] = [r[f"lo{i}"] for i in range(q)]
-        hi[r_i] = [r[f"hi{i}"] for i in range(q)]
+        lo[r_i] = r["lo"]
+        hi[r_i] = r["hi"]
         # A column that is constant inside the group has no spread at all.
         flat = lo[r_i] == hi[r_i]
         com[r_i][flat, :] = 0.0
         com[r_i][:, flat] = 0.0
         mean[r_i][flat] = lo[r_i][flat]
-    keys = [tuple(r[gc] for gc in group_cols) for r in rows]
+    keys = [r["key"] for r in rows]
     return GroupMoments(list(group_cols), list(value_cols), keys, n, mean, com, lo, hi)
 
 
@@ -143,8 +155,8 @@ def group_moments(
     """One aggregation pass: moments of ``value_cols`` per distinct ``group_cols``.
 
     Rows must already be filtered to non-null, non-NaN values. The pass sums
-    values (minus ``shift``) and their pairwise products with plain ``sum``
-    aggregates, which Spark combines inside each task before the shuffle; the
+    values (minus ``shift``) and their pairwise products, combined inside each
+    task before the shuffle; the
     driver turns the sums into means and centred co-moments. When no shift is
     given and some column's mean is so large next to its spread that the
     subtraction would cancel too many digits, the pass is repeated once,
