@@ -46,3 +46,28 @@ def test_split_bucket_matches_md5(spark):
         expected = int(hashlib.md5(f"42:{r['k']}".encode()).hexdigest()[:8], 16) % 10000
         assert r["b"] == expected
         assert r["s"] == ("test" if expected >= 9000 else "train")
+
+
+def test_character_check_equals_literal_pattern(spark):
+    """The translate-and-cast rule accepts exactly the decimal or exponent literals."""
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tabreg.functions.parsing import NUMBER_LITERAL
+
+    alphabet = st.sampled_from(list("0123456789.eE+-dDfFxXnaIiy ,"))
+    texts = []
+
+    @settings(max_examples=400, derandomize=True)
+    @given(st.text(alphabet=alphabet, min_size=1, max_size=8))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = {r["x"]: r["v"] is not None for r in df.select("x", parse_number(F.col("x")).alias("v")).collect()}
+    pattern = re.compile(NUMBER_LITERAL)
+    for t in texts:
+        assert got[t] == bool(pattern.match(t.strip(" \t\n\r\f\v"))), t

@@ -76,3 +76,38 @@ def test_metrics_stream_restart_equals_batch(spark, sf0001):
     got = jobs.latest_metrics(spark, out)
     want = pairs.metrics_by_run(spark, sf0001)
     assert as_multiset(got.collect(), 8) == as_multiset(want.collect(), 8)
+
+
+def test_lines_stream_restart_equals_batch(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="tabreg-stream-")
+    lines = spark.read.parquet(os.path.join(sf0001, "rental_lines.parquet"))
+    files = _split_into_files(spark, lines, work, 3)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    out = os.path.join(work, "out")
+    for upto in (1, 3):
+        _grow(files, source, upto)
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(source)
+        jobs.stream_ingest_lines(stream, out)
+    got = jobs.read_batches(spark, f"{out}/typed")
+    want = ingest.parsed_lines(spark, sf0001)
+    assert as_multiset(got.select(*want.columns).collect()) == as_multiset(want.collect())
+
+
+def test_point_scores_stream_equals_batch(spark, sf0001):
+    from tabreg.plans import points
+
+    work = tempfile.mkdtemp(prefix="tabreg-stream-")
+    pts = spark.read.parquet(os.path.join(sf0001, "labeled_points.parquet"))
+    files = _split_into_files(spark, pts, work, 2)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    out = os.path.join(work, "out")
+    models = points.exported_models(spark, sf0001)
+    for upto in (1, 2):
+        _grow(files, source, upto)
+        stream = spark.readStream.schema(pts.schema).option("maxFilesPerTrigger", 1).parquet(source)
+        jobs.stream_point_scores(stream, models, out)
+    got = spark.read.parquet(f"{out}/scores").select("point_id", "model_id", "label", "prediction", "status")
+    want = points.score_with_exported_weights(spark, sf0001)
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
