@@ -17,10 +17,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class CategoryLimitError(ValueError):
@@ -79,23 +81,7 @@ class GroupMoments:
 ILL_CONDITIONED = 1e6
 
 
-def _aggregate(df, group_cols, value_cols, shift, max_groups) -> list[dict]:
-    """Per group: count, sums of shifted values and of their pairwise products, min, max.
-
-    Values and products travel as one vector per row into ``Summarizer``, a
-    single built-in aggregate (combined inside each task before the shuffle)
-    instead of hundreds of separate ``sum`` columns, which keeps the generated
-    code small.
-    """
-    q = len(value_cols)
-    vals = [F.col(f"`{c}`") - F.lit(k) if k else F.col(f"`{c}`") for c, k in zip(value_cols, shift)]
-    prods = vals + [vals[i] * vals[j] for i in range(q) for j in range(i, q)]
-    raw = [F.col(f"`{c}`").cast("double") for c in value_cols]
-    sums = Summarizer.metrics("sum", "count").summary(array_to_vector(F.array(*prods)))
-    span = Summarizer.metrics("min", "max").summary(array_to_vector(F.array(*raw)))
-    grouped = df.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(
-        sums.alias("sums"), span.alias("span")
-    )
+def _collect_groups(grouped: DataFrame, group_cols, q: int, max_groups: int) -> list[dict]:
     rows = grouped.limit(max_groups + 1).collect()
     if len(rows) > max_groups:
         raise CategoryLimitError(
@@ -105,20 +91,119 @@ def _aggregate(df, group_cols, value_cols, shift, max_groups) -> list[dict]:
     out = []
     iu = np.triu_indices(q)
     for r in rows:
-        n = int(r["sums"]["count"])
+        n = int(round(r["n"]))
         if n == 0:
             continue
-        total = r["sums"]["sum"].toArray()
+        total = r["sums"].toArray()
         s2 = np.zeros((q, q))
         s2[iu] = total[q:]
         s2 = s2 + np.triu(s2, 1).T
         out.append({
             "key": tuple(r[g] for g in group_cols), "n": n, "s1": total[:q], "s2": s2,
-            "lo": r["span"]["min"].toArray(), "hi": r["span"]["max"].toArray(),
+            "lo": r["lo"].toArray(), "hi": r["hi"].toArray(),
         })
     return out
 
 
+def _aggregate_rows(df, group_cols, value_cols, shift, max_groups) -> list[dict]:
+    """Sums per group from row vectors, entirely in the JVM (``Summarizer`` over each row)."""
+    q = len(value_cols)
+    vals = [F.col(f"`{c}`") - F.lit(k) if k else F.col(f"`{c}`") for c, k in zip(value_cols, shift)]
+    prods = vals + [vals[i] * vals[j] for i in range(q) for j in range(i, q)]
+    raw = [F.col(f"`{c}`").cast("double") for c in value_cols]
+    sums = Summarizer.metrics("sum", "count").summary(array_to_vector(F.array(*prods)))
+    span = Summarizer.metrics("min", "max").summary(array_to_vector(F.array(*raw)))
+    grouped = df.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(
+        sums.alias("s"), span.alias("m")
+    ).select(
+        *[F.col(f"`{g}`") for g in group_cols],
+        F.col("s.count").cast("double").alias("n"), F.col("s.sum").alias("sums"),
+        F.col("m.min").alias("lo"), F.col("m.max").alias("hi"),
+    )
+    return _collect_groups(grouped, group_cols, q, max_groups)
+
+
+def _partition_sums(group_cols: list[str], value_cols: list[str], shift: np.ndarray):
+    """A ``mapInPandas`` function: per partition and group, n, sums, products, min, max."""
+    q = len(value_cols)
+    iu = np.triu_indices(q)
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[value_cols].to_numpy(dtype=float) - shift
+            raw = x + shift
+            if group_cols:
+                index = pdf.groupby(group_cols, dropna=False, sort=False).indices
+            else:
+                index = {(): np.arange(len(pdf))}
+            for key, rows in index.items():
+                key = key if isinstance(key, tuple) else (key,)
+                key = tuple(None if isinstance(k, float) and np.isnan(k) else k for k in key)
+                xs, rs = x[rows], raw[rows]
+                part = acc.get(key)
+                if part is None:
+                    acc[key] = [len(rows), xs.sum(axis=0), xs.T @ xs, rs.min(axis=0), rs.max(axis=0)]
+                else:
+                    part[0] += len(rows)
+                    part[1] += xs.sum(axis=0)
+                    part[2] += xs.T @ xs
+                    part[3] = np.minimum(part[3], rs.min(axis=0))
+                    part[4] = np.maximum(part[4], rs.max(axis=0))
+        if not acc:
+            return
+        records = {g: [] for g in group_cols}
+        records.update({"n": [], "sums": [], "lo": [], "hi": []})
+        for key, (n, s1, s2, lo, hi) in acc.items():
+            for g, k in zip(group_cols, key):
+                records[g].append(k)
+            records["n"].append(float(n))
+            records["sums"].append(np.concatenate([s1, s2[iu]]).tolist())
+            records["lo"].append(lo.tolist())
+            records["hi"].append(hi.tolist())
+        yield pd.DataFrame(records)
+
+    return run
+
+
+def _aggregate_batches(df, group_cols, value_cols, shift, max_groups) -> list[dict]:
+    """Sums per group from Arrow batches: one matrix product per batch and group in each task.
+
+    Every task reduces its rows to one row per group (count, sums of values and
+    of their products, min and max); only those partial rows are shuffled and
+    added up, with ``Summarizer``, per group.
+    """
+    q = len(value_cols)
+    key_fields = [df.schema[g] for g in group_cols]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in key_fields]
+        + [T.StructField("n", T.DoubleType()), T.StructField("sums", T.ArrayType(T.DoubleType())),
+           T.StructField("lo", T.ArrayType(T.DoubleType())), T.StructField("hi", T.ArrayType(T.DoubleType()))]
+    )
+    values = df.select(*[F.col(f"`{g}`") for g in group_cols],
+                       *[F.col(f"`{c}`").cast("double").alias(c) for c in value_cols])
+    partial = values.mapInPandas(_partition_sums(group_cols, value_cols, np.array(shift, float)), schema)
+    added = Summarizer.metrics("sum").summary(
+        array_to_vector(F.concat(F.array(F.col("n")), F.col("sums")))
+    )
+    low = Summarizer.metrics("min").summary(array_to_vector(F.col("lo")))
+    high = Summarizer.metrics("max").summary(array_to_vector(F.col("hi")))
+    grouped = partial.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(
+        added.alias("a"), low.alias("l"), high.alias("h")
+    ).select(
+        *[F.col(f"`{g}`") for g in group_cols],
+        F.get(vector_to_array(F.col("a.sum")), 0).alias("n"),
+        array_to_vector(F.slice(vector_to_array(F.col("a.sum")), 2, q + q * (q + 1) // 2)).alias("sums"),
+        F.col("l.min").alias("lo"), F.col("h.max").alias("hi"),
+    )
+    return _collect_groups(grouped, group_cols, q, max_groups)
+
+
+ENGINES = {"batches": _aggregate_batches, "rows": _aggregate_rows}
+
+
 def _from_sums(rows, group_cols, value_cols, shift) -> GroupMoments:
     q = len(value_cols)
     g = len(rows)
@@ -151,9 +236,15 @@ def group_moments(
     value_cols: list[str],
     max_groups: int = 4097,
     shift: list[float] | None = None,
+    engine: str = "batches",
 ) -> GroupMoments:
     """One aggregation pass: moments of ``value_cols`` per distinct ``group_cols``.
 
+    ``engine`` picks how each task reduces its rows: ``batches`` (default) takes
+    Arrow batches into numpy and forms each group's products with one matrix
+    multiplication; ``rows`` builds a vector per row for ``Summarizer``, all in
+    the JVM. Both give the same sums.
+
     Rows must already be filtered to non-null, non-NaN values. The pass sums
     values (minus ``shift``) and their pairwise products, combined inside each
     task before the shuffle; the
@@ -165,7 +256,8 @@ def group_moments(
     """
     q = len(value_cols)
     first = [0.0] * q if shift is None else list(shift)
-    gm = _from_sums(_aggregate(df, group_cols, value_cols, first, max_groups), group_cols, value_cols, first)
+    aggregate = ENGINES[engine]
+    gm = _from_sums(aggregate(df, group_cols, value_cols, first, max_groups), group_cols, value_cols, first)
     if shift is not None or not gm.keys:
         return gm
     grand, scatter = gm.pooled(np.zeros((len(gm.keys), 0)))
@@ -175,7 +267,7 @@ def group_moments(
     if not risky.any():
         return gm
     means = [float(m) for m in grand]
-    return _from_sums(_aggregate(df, group_cols, value_cols, means, max_groups), group_cols, value_cols, means)
+    return _from_sums(aggregate(df, group_cols, value_cols, means, max_groups), group_cols, value_cols, means)
 
 
 def subset(gm: GroupMoments, key_index: int, value) -> GroupMoments:

@@ -112,3 +112,20 @@ def test_model_save_reload(spark, small, tmp_path):
     a = [r[0] for r in small.select(model.prediction()).collect()]
     b = [r[0] for r in small.drop("label").select(again.prediction()).collect()]
     assert a == b
+
+
+def test_moment_engines_agree(spark):
+    rng = np.random.default_rng(11)
+    # Made-up rows with a null category and a hot category holding most rows.
+    cats = rng.choice(["hot", "b", None], size=3000, p=[0.8, 0.15, 0.05])
+    xs = rng.normal(size=(3000, 3)) * [1, 10, 100] + [0, 5, 1e4]
+    rows = [(None if c is None else str(c), *map(float, x)) for c, x in zip(cats, xs)]
+    df = spark.createDataFrame(rows, "c string, a double, b double, y double").repartition(5)
+    a = group_moments(df, ["c"], ["a", "b", "y"], engine="rows")
+    b = group_moments(df, ["c"], ["a", "b", "y"], engine="batches")
+    order = [a.keys.index(k) for k in b.keys]
+    assert sorted(a.keys, key=str) == sorted(b.keys, key=str)
+    assert (a.n[order] == b.n).all()
+    assert np.allclose(a.mean[order], b.mean, rtol=1e-12)
+    assert np.allclose(a.comoment[order], b.comoment, rtol=1e-9)
+    assert np.allclose(a.lo[order], b.lo) and np.allclose(a.hi[order], b.hi)
