@@ -12,6 +12,7 @@ once in per-row outputs.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,7 @@ from tabreg.sources.runs import new_run_dir
 from tabreg.sources.tables import read_table, spread
 
 TABLE = "rental_hours"
+log = logging.getLogger(__name__)
 
 
 def typed_hours(raw: DataFrame) -> DataFrame:
@@ -114,18 +116,29 @@ def _per_instant(df: DataFrame) -> DataFrame:
     ).select(*cols)
 
 
-def hourly_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions for every usable row, train and test: instant, split, label, prediction."""
+@dataclass
+class HourlyRun:
+    fit: HourlyFit
+    predictions: DataFrame  # one row per instant: instant, split, label, prediction
+    counts: DataFrame  # usable rows per side, copies counted (computed when read)
+
+
+def run_hourly_model(spark: SparkSession, root: str) -> HourlyRun:
+    """Fit on training rows, score both sides, and report the rows of each side.
+
+    The training count comes with the fit for free and is logged at once; the
+    per-side counts are a small aggregation run only when they are read.
+    """
     fit = fit_hourly(spark, root)
+    log.info("hourly model fitted on %d training rows, %d slots", fit.design.n, fit.design.width)
     scored = fit.model.transform(fit.rows)
-    return _per_instant(
-        scored.select(KEY, "split", F.col(LABEL).alias("label"), "prediction")
-    )
+    predictions = _per_instant(scored.select(KEY, "split", F.col(LABEL).alias("label"), "prediction"))
+    return HourlyRun(fit, predictions, fit.rows.groupBy("split").count())
 
 
-def split_row_counts(fit: HourlyFit) -> DataFrame:
-    """Rows on each side that the model learned from or scored."""
-    return fit.rows.groupBy("split").count()
+def hourly_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions for every usable row, train and test: instant, split, label, prediction."""
+    return run_hourly_model(spark, root).predictions
 
 
 def string_index(spark: SparkSession, root: str) -> DataFrame:

@@ -118,3 +118,11 @@ def test_spark_ml_pipeline_agrees_with_one_pass_fit(spark, sf0001):
     assert np.allclose(joined.prediction, joined.prediction_ours, atol=1e-5)
     with pytest.raises(ml_pipeline.FeatureWidthMismatch):
         ml_pipeline.hosted_learner_regression(spark, sf0001, declared_width=37)
+
+
+def test_run_reports_side_counts(spark, sf0001):
+    run = hourly.run_hourly_model(spark, sf0001)
+    counts = {r["split"]: r["count"] for r in run.counts.collect()}
+    assert counts["train"] == run.fit.design.n
+    split = {r["split"]: r["usable_rows"] for r in hourly.split_counts(spark, sf0001).collect()}
+    assert counts == split
