@@ -340,6 +340,27 @@ def unseen_color_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def residuals_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Where the linear model misses: test residuals per hour of day and working-day flag.
+
+    Rental counts peak at commute hours on working days, a shape a model that
+    is linear in ``hr`` cannot follow. One row per (hr, workingDay) over usable
+    test rows, copies counted: n, mean residual (actual - prediction) and RMSE.
+    """
+    fit = fit_hourly(spark, root)
+    test = fit.rows.where(F.col("split") == "test")
+    resid = F.col(LABEL) - fit.model.prediction()
+    return (
+        test.select("hr", "workingDay", resid.alias("r"))
+        .groupBy("hr", "workingDay")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("r").alias("mean_residual"),
+            F.sqrt(F.avg(F.pow("r", 2))).alias("rmse"),
+        )
+    )
+
+
 def split_counts(spark: SparkSession, root: str) -> DataFrame:
     """All rows and usable rows on each side of the keyed split."""
     typed = hours(spark, root)

@@ -126,3 +126,12 @@ def test_run_reports_side_counts(spark, sf0001):
     assert counts["train"] == run.fit.design.n
     split = {r["split"]: r["usable_rows"] for r in hourly.split_counts(spark, sf0001).collect()}
     assert counts == split
+
+
+def test_residuals_by_hour_add_up_to_test_error(spark, sf0001):
+    cells = hourly.residuals_by_hour(spark, sf0001).toPandas()
+    metrics = {r["split"]: r for r in hourly.holdout_metrics_job(spark, sf0001).collect()}
+    test = metrics["test"]
+    assert cells.n.sum() == test["n"]
+    pooled = np.sqrt((cells.n * cells.rmse ** 2).sum() / cells.n.sum())
+    assert pooled == pytest.approx(test["rmse"], rel=1e-9)
