@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabreg.operators.linear import LinearModel
 from tabreg.plans import hourly
 from tabreg.record import MODEL_NUMERICS
 

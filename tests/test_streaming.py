@@ -111,3 +111,19 @@ def test_point_scores_stream_equals_batch(spark, sf0001):
     got = spark.read.parquet(f"{out}/scores").select("point_id", "model_id", "label", "prediction", "status")
     want = points.score_with_exported_weights(spark, sf0001)
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_windowed_dedup_matches_exact_for_wide_window(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="tabreg-stream-")
+    req = spark.read.parquet(os.path.join(sf0001, "score_requests.parquet"))
+    files = _split_into_files(spark, req, work, 2)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    _grow(files, source, 2)
+    out = os.path.join(work, "out")
+    model = requests.request_model(spark, sf0001)
+    stream = spark.readStream.schema(req.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    jobs.stream_scores(model, stream, out, redelivery_window="3650 days")
+    got = spark.read.parquet(f"{out}/results").select(*requests.RESULT_COLUMNS)
+    want = requests.score_requests_batch(spark, sf0001)
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
