@@ -324,7 +324,7 @@ class LinearModel:
         known = [(v, i) for i, v in enumerate(blk.values) if v is not None]
         lookup = F.lit(None).cast("int")
         if known:
-            lookup = F.element_at(
+            lookup = F.try_element_at(
                 F.create_map(*[x for v, i in known for x in (F.lit(v), F.lit(i))]), c
             )
         null_slot = blk.values.index(None) if None in blk.values else None
@@ -354,7 +354,7 @@ class LinearModel:
             known = [(v, float(terms[i])) for i, v in enumerate(blk.values) if v is not None]
             lookup = F.lit(None).cast("double")
             if known:
-                lookup = F.element_at(
+                lookup = F.try_element_at(
                     F.create_map(*[x for v, t in known for x in (F.lit(v), F.lit(t))]), c
                 )
             if blk.unknown_slot:
