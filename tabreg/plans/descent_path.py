@@ -204,7 +204,7 @@ def indicator_report(spark: SparkSession, root: str) -> DataFrame:
     return out.dropDuplicates([KEY])
 
 
-# Reference SQL (DuckDB dialect; tables as views under their own names).
+# Result SQL (DuckDB dialect; tables as views under their own names).
 CATEGORY_DICTIONARY_SQL = """
 WITH v AS (SELECT DISTINCT color AS value FROM rental_hours)
 SELECT 'color' AS "column", value,

@@ -408,7 +408,7 @@ def label_transforms(spark: SparkSession, root: str) -> DataFrame:
     ))
 
 
-# Reference SQL (DuckDB dialect; tables as views under their own names) stating
+# Result SQL (DuckDB dialect; tables as views under their own names) stating
 # what the simpler reports return; the tests compare the Spark jobs with it.
 _WS_SQL = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 

@@ -204,7 +204,7 @@ def score_lines_with_hourly_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect; tables as views under their own names).
+# Result SQL (DuckDB dialect; tables as views under their own names).
 _WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 _LITERAL = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
 _RAW_NUMERIC = [c for c in RAW_HEADER if c not in (CATEGORICAL, EXTRA_DATE)]

@@ -100,7 +100,7 @@ def invalid_pairs_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Result SQL (DuckDB dialect, tables as views under their own names) stating
 # what each report returns; the tests compare the Spark jobs with it.
 _VALID = "(actual IS NOT NULL AND NOT isnan(actual) AND predicted IS NOT NULL AND NOT isnan(predicted))"
 _P1 = "(CASE WHEN predicted < 0 THEN 1.0 ELSE predicted END)"

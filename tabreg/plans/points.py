@@ -232,7 +232,7 @@ def model_width_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect; tables as views under their own names).
+# Result SQL (DuckDB dialect; tables as views under their own names).
 _MODE_WIDTH = """(SELECT len(features) FROM labeled_points WHERE features IS NOT NULL
                   GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
 

@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same parquet tables."""
+"""Each report against its result SQL, run by DuckDB over the same parquet tables."""
 
 import os
 
@@ -44,7 +44,7 @@ def duck(root: str, sql: str) -> list:
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+def test_matches_result_sql(spark, data_dir, folder, query, sql):
     root = os.path.join(data_dir, folder)
     got = as_multiset([tuple(r) for r in query(spark, root).collect()], digits=8)
     want = as_multiset(duck(root, sql), digits=8)
