@@ -134,3 +134,16 @@ def test_residuals_by_hour_add_up_to_test_error(spark, sf0001):
     assert cells.n.sum() == test["n"]
     pooled = np.sqrt((cells.n * cells.rmse ** 2).sum() / cells.n.sum())
     assert pooled == pytest.approx(test["rmse"], rel=1e-9)
+
+
+def test_feature_summary_matches_assembled_vectors(spark, sf0001):
+    summary = hourly.feature_summary(spark, sf0001).toPandas().sort_values("slot")
+    fit = hourly.fit_hourly(spark, sf0001)
+    vectors = np.array([
+        r[0] for r in fit.rows.where(F.col("split") == "train").select(fit.model.raw_features()).collect()
+    ])
+    assert len(summary) == vectors.shape[1]
+    assert np.allclose(summary["mean"], vectors.mean(axis=0), rtol=1e-9, atol=1e-12)
+    assert np.allclose(summary["variance"], vectors.var(axis=0, ddof=1), rtol=1e-9, atol=1e-12)
+    assert summary.name.iloc[-15:].tolist() == [c for c in MODEL_NUMERICS]
+    assert summary.name.iloc[-16] == "unknown"
