@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,14 +23,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few large row groups scans in a few tasks, and
     expensive per-row work downstream (parsing text) would run on those few
-    cores only. Such an input
-    is redistributed round-robin (deterministically, so a retried task sees the
-    same rows); an input that already has enough splits -- any large table --
-    is left alone and costs no shuffle.
+    cores only. Such an input is hash-partitioned on a row id: the id depends
+    only on the scan split and the row's position in it, so a retried task
+    sends every row to the same place, and unlike a round-robin repartition no
+    sort is needed to make it so. An input that already has enough splits --
+    any large table -- is left alone and costs no shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, F.monotonically_increasing_id())
     return df
 
 
