@@ -147,3 +147,14 @@ def test_feature_summary_matches_assembled_vectors(spark, sf0001):
     assert np.allclose(summary["variance"], vectors.var(axis=0, ddof=1), rtol=1e-9, atol=1e-12)
     assert summary.name.iloc[-15:].tolist() == [c for c in MODEL_NUMERICS]
     assert summary.name.iloc[-16] == "unknown"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_color_cardinality_estimate_within_five_percent(spark, data_dir, folder):
+    from tabreg.plans import ingest
+
+    root = os.path.join(data_dir, folder)
+    exact = pd.read_parquet(os.path.join(root, "rental_hours.parquet")).color.dropna().nunique()
+    row = ingest.color_cardinality_approx(spark, root).first()
+    assert abs(row["approx_distinct"] - exact) <= 0.05 * exact
+    assert row["over_limit"] is False
