@@ -158,3 +158,14 @@ def test_color_cardinality_estimate_within_five_percent(spark, data_dir, folder)
     row = ingest.color_cardinality_approx(spark, root).first()
     assert abs(row["approx_distinct"] - exact) <= 0.05 * exact
     assert row["over_limit"] is False
+
+
+def test_random_split_sizes_within_four_deviations_and_repeatable(spark, sf001):
+    from tabreg.plans import ingest
+
+    first = ingest.random_split_sizes(spark, sf001).first()
+    again = ingest.random_split_sizes(spark, sf001).first()
+    raw_rows = pd.read_parquet(os.path.join(sf001, "rental_hours.parquet")).shape[0]
+    assert first["total"] == raw_rows
+    assert abs(first["test_rows"] - 0.1 * raw_rows) <= 4 * np.sqrt(0.09 * raw_rows)
+    assert first == again
