@@ -248,3 +248,9 @@ SELECT count(*) FILTER (WHERE cnt IS NOT NULL AND casual IS NOT NULL AND registe
                         AND (casual < 0 OR registered < 0)) AS negative_parts
 FROM t
 """
+
+PROJECT_MODEL_COLUMNS_SQL = (
+    "SELECT color, "
+    + ", ".join(f"{_num(c)} AS {LINE_RENAME.get(c, c)}" for c in _RAW_NUMERIC if c != KEY)
+    + " FROM rental_hours"
+)

@@ -29,6 +29,7 @@ CASES = [
     (ingest.ingest_hours_job, ingest.INGEST_HOURS_JOB_SQL),
     (ingest.field_quality_report, ingest.FIELD_QUALITY_REPORT_SQL),
     (ingest.label_consistency_check, ingest.LABEL_CONSISTENCY_CHECK_SQL),
+    (ingest.project_model_columns, ingest.PROJECT_MODEL_COLUMNS_SQL),
     (points.model_width_check, points.MODEL_WIDTH_CHECK_SQL),
     (points.score_with_exported_weights, points.SCORE_WITH_EXPORTED_WEIGHTS_SQL),
 ]
