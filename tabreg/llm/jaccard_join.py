@@ -22,7 +22,10 @@ Candidates are verified on their texts. Equal sets are joined first and then
 stand as one document. In each index entry, all documents are compared with the
 most typical one; what is connected by that needs no further comparison, so a
 large group of near copies costs one comparison each and not one per pair. Only
-documents still apart are compared with each other.
+documents still apart are compared with each other. No pair is compared whose
+parity sketches rule it out: a sketch holds, for each of ``SKETCH`` bits, whether
+an odd number of shingles falls on it, so two sketches differ in at most as many
+bits as the sets differ in shingles.
 
 A-Z are lower-cased; texts of one or two words have the whole text as their
 only shingle. Null texts and texts without words have an empty set and link with
@@ -35,7 +38,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.components import components
@@ -49,6 +52,9 @@ BAND_RATIO = 1.5
 # Up to this many differences, sets have large segments with one shingle left out.
 FEW_DIFFERENCES = 3
 
+# Bits of the sketch that rules out pairs before their texts are compared.
+SKETCH = 512
+
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,7 +133,7 @@ def index_keys(found: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple[np
 
 
 def set_hashes(docs: DataFrame) -> DataFrame:
-    """doc_id, the size of its set, and a 128-bit hash of the set."""
+    """doc_id, the size of its set, a 128-bit hash of the set and its parity sketch."""
 
     def compute(block: pa.RecordBatch) -> list[pa.Array]:
         found, offsets = shingle_sets(block.column("text"))
@@ -135,9 +141,14 @@ def set_hashes(docs: DataFrame) -> DataFrame:
         for salt in (1, 2):
             running = np.concatenate([[np.uint64(0)], np.cumsum(mixed(found + np.uint64(salt)), dtype=np.uint64)])
             sums.append((running[offsets[1:]] - running[offsets[:-1]]).view(np.int64))
-        return [pa.array(np.diff(offsets)), *map(pa.array, sums)]
+        sizes = np.diff(offsets)
+        bit = np.repeat(np.arange(len(sizes)), sizes) * SKETCH + (found % np.uint64(SKETCH)).astype(np.int64)
+        odd = np.bincount(bit, minlength=SKETCH * len(sizes)) & 1
+        sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+        ends = np.arange(len(sizes) + 1, dtype=np.int32) * (SKETCH // 64)
+        return [pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(ends, pa.array(sketch))]
 
-    return add_columns(docs, "n bigint, h1 bigint, h2 bigint", compute, keep=["doc_id"])
+    return add_columns(docs, "n bigint, h1 bigint, h2 bigint, sketch array<bigint>", compute, keep=["doc_id"])
 
 
 def index_entries(docs: DataFrame, bands: Bands) -> DataFrame:
@@ -153,12 +164,12 @@ def index_entries(docs: DataFrame, bands: Bands) -> DataFrame:
 
 
 def shared_entries(docs: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
-    """The entries under which documents must meet: key, doc_id, n and ``typical`` (lower is more typical)."""
+    """The entries under which documents must meet: key, doc_id, n, sketch and ``typical`` (lower is more typical)."""
     entries = index_entries(docs, bands)
     met = entries.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     # Of equal sets one document stays; entries left alone by that are dropped again.
-    firsts = sets.filter("doc_id = first").select("doc_id", "n")
-    shared = kept(entries.join(met.select("key"), "key").join(firsts, "doc_id").distinct())
+    firsts = sets.filter("doc_id = first").select("doc_id", "n", "sketch").distinct()
+    shared = kept(entries.join(met.select("key"), "key").join(firsts.select("doc_id"), "doc_id").distinct())
     popular = shared.groupBy("key").agg(F.count("*").alias("sharers")).filter("sharers > 1")
     band = F.col("key").bitwiseAND(63).cast("int") + 1
     look = lambda values: F.element_at(F.array(*[F.lit(int(v)) for v in values[:64]]), band)
@@ -169,10 +180,18 @@ def shared_entries(docs: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
         .withColumn("alone", look(bands.segments) - F.count("*").over(mine))
         .withColumn("rank", F.row_number().over(mine.orderBy("sharers", "key")))
         .filter(look(bands.few).cast("boolean") | (F.col("rank") <= look(bands.differences) + 1 - F.col("alone")))
-        .select("key", "doc_id", "n", F.col("alone").alias("typical"))
+        .select("key", "doc_id", F.col("alone").alias("typical"))
+        .join(firsts, "doc_id")
     )
 
 
+def may_be_similar(similar: int) -> Column:
+    """False only for pairs whose sizes or sketches prove them too different."""
+    bits = sum(F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("other_sketch", i))) for i in range(SKETCH // 64))
+    sizes_fit = 100 * F.least("n", "other_n") >= similar * F.greatest("n", "other_n")
+    return sizes_fit & ((100 + similar) * bits <= (100 - similar) * (F.col("n") + F.col("other_n")))
+
+
 def verified(pairs: DataFrame, candidates: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     text = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
@@ -194,11 +213,11 @@ def verified(pairs: DataFrame, candidates: DataFrame, similar: int = SIMILAR) ->
 def similar_links(docs: DataFrame, sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """Links (a, b) that connect all documents with similar but different sets."""
     entries = kept(shared_entries(docs, sets, Bands(similar)))
-    sizes_fit = 100 * F.least("n", "other_n") >= similar * F.greatest("n", "other_n")
-    hubs = entries.groupBy("key").agg(F.min_by(F.struct("doc_id", "n"), F.struct("typical", "doc_id")).alias("hub"))
+    best = F.min_by(F.struct("doc_id", "n", "sketch"), F.struct("typical", "doc_id"))
+    hubs = entries.groupBy("key").agg(best.alias("hub")).select("key", "hub.*").toDF("key", "b", "other_n", "other_sketch")
     to_hub = (
-        entries.join(hubs.select("key", F.col("hub.doc_id").alias("b"), F.col("hub.n").alias("other_n")), "key")
-        .filter((F.col("doc_id") != F.col("b")) & sizes_fit)
+        entries.join(hubs, "key")
+        .filter((F.col("doc_id") != F.col("b")) & may_be_similar(similar))
         .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
         .distinct()
     )
@@ -209,10 +228,11 @@ def similar_links(docs: DataFrame, sets: DataFrame, similar: int = SIMILAR) -> D
     groups = components(links).select(F.col("node").alias("doc_id"), "component")
     apart = entries.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = kept(apart.join(split.select("key"), "key").select("key", "doc_id", "n", "component"))
-    others = apart.toDF("key", "b", "other_n", "other_component")
+    apart = kept(apart.join(split.select("key"), "key").select("key", "doc_id", "n", "sketch", "component"))
+    others = apart.toDF("other_key", "b", "other_n", "other_sketch", "other_component")
+    unlinked = (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other_component"))
     rest = (
-        apart.join(others, (apart.key == others.key) & (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other_component")) & sizes_fit)
+        apart.join(others, (F.col("key") == F.col("other_key")) & unlinked & may_be_similar(similar))
         .select(F.col("doc_id").alias("a"), "b")
         .distinct()
         .join(to_hub, ["a", "b"], "left_anti")
@@ -225,7 +245,7 @@ def similarity_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     docs = docs.select("doc_id", "text")
     hashed = set_hashes(docs)
     firsts = hashed.filter("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
-    sets = kept(hashed.join(firsts, ["n", "h1", "h2"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")))
+    sets = kept(hashed.join(firsts, ["n", "h1", "h2"], "left").select("doc_id", "n", "sketch", F.coalesce("first", "doc_id").alias("first")))
     groups = components(similar_links(docs, sets, similar)).withColumnRenamed("node", "first")
     return sets.join(groups, "first", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
