@@ -30,10 +30,14 @@ def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id; those without words stay."""
+    """One document of each group of near copies, the one with the smallest doc_id.
+
+    Documents without words stay, and so do those without a doc_id.
+    """
     groups = jaccard_join.similarity_groups(docs)
     copies = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti").select(*docs.columns)
+    named = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
+    return named.select(*docs.columns).union(docs.filter("doc_id is null"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +48,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, in training order, with the words taken and all positions."""
+    """The documents that the mix takes, in training order, with the words taken and all positions.
+
+    Documents without a doc_id cannot be referred to and are left out.
+    """
     mixed = mixing.mixed_documents(docs).filter("taken > 0")
     places = mixed.select(F.col("doc_id").alias("id"), F.struct("size", "taken", "position", "positions").alias("mix"))
     rows = docs.select(F.struct("doc_id", "text", "lang", "source").alias("row"))
