@@ -159,6 +159,6 @@ def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix all documents by source weights; one row per document, range-sorted by training position."""
     mixed = mixed_documents(read_table(spark, sf_dir, "documents"))
     columns = ["doc_id", "size", "source_size", "target", "taken", "position", "positions"]
-    return mixed.select(*columns).repartitionByRange(F.col("position").asc_nulls_last()).sortWithinPartitions(
+    return mixed.select(*columns).repartitionByRange(F.col("position").asc_nulls_last(), F.col("doc_id")).sortWithinPartitions(
         F.col("position").asc_nulls_last(), "doc_id"
     )
