@@ -43,9 +43,10 @@ def _literal_chars_only(t: Column) -> Column:
 
 
 def parse_number(c: Column) -> Column:
-    """The value of a decimal or exponent literal, else null."""
+    """The value of a decimal or exponent literal, else null; null too if no double can hold it (``1e400``)."""
     t = trimmed(c)
-    return F.when(_literal_chars_only(t), t.try_cast("double"))
+    value = F.when(_literal_chars_only(t), t.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def is_missing(c: Column) -> Column:
@@ -64,8 +65,8 @@ def is_padded(c: Column) -> Column:
 
 
 def is_finite(c: Column) -> Column:
-    """True for a double that is neither null nor NaN (Spark has no infinite literal here)."""
-    return c.isNotNull() & ~F.isnan(c)
+    """True for a double that is neither null, NaN nor infinite."""
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
 # SQL-text forms of the same rules. A whole expression is sent to Spark in one
@@ -80,7 +81,8 @@ def _trimmed_sql(name: str) -> str:
 
 def parse_number_sql(name: str) -> str:
     t = _trimmed_sql(name)
-    return f"CASE WHEN translate({t}, '{LITERAL_CHARS}', '') = '' THEN try_cast({t} AS DOUBLE) END"
+    value = f"CASE WHEN translate({t}, '{LITERAL_CHARS}', '') = '' THEN try_cast({t} AS DOUBLE) END"
+    return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
 
 
 def is_bad_sql(name: str) -> str:

@@ -202,14 +202,29 @@ def build_design(
 
 
 def min_norm_solve(gram: np.ndarray, rhs: np.ndarray, rtol: float = 1e-10) -> np.ndarray:
-    """Minimum-norm solution of ``gram @ w = rhs`` for a symmetric positive semi-definite gram."""
-    if gram.size == 0:
-        return np.zeros(0)
-    vals, vecs = np.linalg.eigh(gram)
-    top = vals.max() if vals.size else 0.0
-    keep = vals > rtol * top if top > 0 else np.zeros_like(vals, dtype=bool)
-    proj = vecs[:, keep].T @ rhs
-    return vecs[:, keep] @ (proj / vals[keep])
+    """Minimum-norm solution of ``gram @ w = rhs`` for a symmetric positive semi-definite gram.
+
+    Which directions carry no information is decided with every slot scaled to
+    a unit diagonal, so a slot measured in tiny units counts like any other. The
+    part of the solution along those directions is then removed in the original
+    units, which leaves the solution of least norm there.
+    """
+    w = np.zeros(len(gram))
+    size = np.sqrt(np.clip(np.diag(gram), 0.0, None)) if gram.size else w
+    live = size > 0
+    if not live.any():
+        return w
+    unit = size[live]
+    vals, vecs = np.linalg.eigh(gram[np.ix_(live, live)] / np.outer(unit, unit))
+    keep = vals > rtol * vals.max()
+    solved = vecs[:, keep] @ (vecs[:, keep].T @ (rhs[live] / unit) / vals[keep]) / unit
+    if not keep.all():
+        loose = vecs[:, ~keep]
+        loose[np.abs(loose) < 1e-9] = 0.0  # rounding noise, which tiny units would blow up
+        empty, _ = np.linalg.qr(loose / unit[:, None])
+        solved -= empty @ (empty.T @ solved)
+    w[live] = solved
+    return w
 
 
 def least_squares(design: Design) -> tuple[np.ndarray, float]:

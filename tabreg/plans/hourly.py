@@ -28,7 +28,7 @@ from tabreg.operators.metrics import error_metrics
 from tabreg.operators.moments import group_moments, merge_keys, select_values, subset
 from tabreg.operators.schema import resolve_names, type_record
 from tabreg.record import CATEGORICAL, KEY, LABEL, LEAKY, MODEL_NUMERICS, record_schema
-from tabreg.sources.runs import new_run_dir
+from tabreg.sources.runs import new_run_dir, report_counts
 from tabreg.sources.tables import read_table, spread
 
 TABLE = "rental_hours"
@@ -137,8 +137,13 @@ def run_hourly_model(spark: SparkSession, root: str) -> HourlyRun:
 
 
 def hourly_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions for every usable row, train and test: instant, split, label, prediction."""
-    return run_hourly_model(spark, root).predictions
+    """Predictions for every usable row, train and test: instant, split, label, prediction.
+
+    The row counts of both sides are written to the run's folder.
+    """
+    run = run_hourly_model(spark, root)
+    report_counts(spark, run.counts, new_run_dir(spark, "hourly-model"))
+    return run.predictions
 
 
 def string_index(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tabreg.record import (
     record_schema,
 )
 from tabreg.sources.lines import classify_lines, typed_fields
-from tabreg.sources.runs import new_run_dir
+from tabreg.sources.runs import new_run_dir, report_counts
 from tabreg.sources.tables import read_table, spread
 
 LINES = "rental_lines"
@@ -55,7 +55,7 @@ def ingest_hours(spark: SparkSession, raw: DataFrame, out: str) -> IngestResult:
     back.where(F.col("bad_fields") > 0).select("raw.*", "bad_fields").write.mode(
         "errorifexists"
     ).parquet(f"{out}/quarantine")
-    counts = back.groupBy((F.col("bad_fields") > 0).alias("quarantined")).count()
+    counts = report_counts(spark, back.groupBy((F.col("bad_fields") > 0).alias("quarantined")).count(), out)
     return IngestResult(back.drop("raw"), spark.read.parquet(f"{out}/quarantine"), counts, out)
 
 
@@ -92,7 +92,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> IngestResul
         f"{out}/quarantine"
     )
     typed = staged.where(F.col("kind") == "parsed").select(*parsed_columns())
-    counts = staged.groupBy("kind").count()
+    counts = report_counts(spark, staged.groupBy("kind").count(), out)
     return IngestResult(typed, spark.read.parquet(f"{out}/quarantine"), counts, out)
 
 

@@ -209,6 +209,9 @@ def score_points(points: DataFrame, models: list) -> DataFrame:
                 F.lit(m["model_id"]).alias("model_id"), pred.alias("prediction"), status.alias("status")
             ))
         parts.append(points.select("point_id", "label", F.explode(F.array(*options)).alias("m")))
+    if not parts:
+        empty = "point_id bigint, model_id string, label double, prediction double, status string"
+        return points.sparkSession.createDataFrame([], empty)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -9,10 +9,13 @@ checkpoint directory gets one made for it.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -38,3 +41,19 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job``."""
     return f"{work_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+def report_counts(spark: SparkSession, counts: DataFrame, out: str) -> DataFrame:
+    """Write a job's row counts to ``out/counts``, log them and return them as written."""
+    counts.write.mode("errorifexists").parquet(f"{out}/counts")
+    written = spark.read.parquet(f"{out}/counts")
+    for row in written.limit(20).collect():
+        log.info("%s: %s", out, row.asDict())
+    return written
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is anything at ``path``, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

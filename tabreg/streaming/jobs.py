@@ -1,4 +1,10 @@
-"""Streaming jobs: scoring requests, ingesting rows and lines, metrics and point scoring."""
+"""Streaming jobs: scoring requests, ingesting rows and lines, metrics and point scoring.
+
+Every job takes ``out``, the folder for its results and checkpoints. Called again
+with the same folder, it goes on where it stopped; without one, it starts afresh.
+``max_files`` limits the files of one micro-batch, for sources that must be
+worked off in small steps.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +15,8 @@ from pyspark.sql import types as T
 from tabreg.operators.linear import LinearModel
 from tabreg.operators.schema import type_record
 from tabreg.plans import ingest, pairs, points, requests
-from tabreg.record import record_schema
-from tabreg.sources.runs import new_run_dir
+from tabreg.record import raw_schema, record_schema
+from tabreg.sources.runs import exists, new_run_dir
 from tabreg.sources.tables import read_table, stream_table
 
 
@@ -22,13 +28,14 @@ def run_to_end(query) -> None:
         raise err
 
 
-def _batch_writer(out: str, split: dict):
+def _batch_writer(out: str, prepare, split: dict):
     """A ``foreachBatch`` function writing each named part under ``<out>/<name>/batch=<id>``.
 
-    Overwriting the batch's own folder makes a replayed batch idempotent.
+    ``prepare`` runs once per batch, whatever the number of parts. Overwriting
+    the batch's own folder makes a replayed batch idempotent.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = prepare(batch).persist()
         for name, select in split.items():
             select(batch).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
         batch.unpersist()
@@ -77,13 +84,16 @@ def stream_scores(
     run_to_end(q)
 
 
-def stream_scoring_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_scoring_job(
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Fit and save the request model, then score ``score_requests`` as a stream."""
-    out = new_run_dir(spark, "stream-scoring")
-    requests.request_model(spark, root).save(spark, f"{out}/model")
+    out = out or new_run_dir(spark, "stream-scoring")
+    if not exists(spark, f"{out}/model"):
+        requests.request_model(spark, root).save(spark, f"{out}/model")
     model = LinearModel.load(spark, f"{out}/model")
     schema = read_table(spark, root, requests.TABLE).schema
-    stream_scores(model, stream_table(spark, root, requests.TABLE, schema, 1), out)
+    stream_scores(model, stream_table(spark, root, requests.TABLE, schema, max_files), out)
     return spark.read.parquet(f"{out}/results").select(*requests.RESULT_COLUMNS)
 
 
@@ -95,9 +105,9 @@ def _typed_with_raw(batch: DataFrame) -> DataFrame:
 
 def stream_ingest_hours(source: DataFrame, out: str) -> None:
     """Type a stream of raw rows into ``out/typed``; rows with bad fields also to ``out/quarantine``."""
-    writer = _batch_writer(out, {
-        "typed": lambda b: _typed_with_raw(b).drop("raw"),
-        "quarantine": lambda b: _typed_with_raw(b).where(F.col("bad_fields") > 0).select("raw.*", "bad_fields"),
+    writer = _batch_writer(out, _typed_with_raw, {
+        "typed": lambda b: b.drop("raw"),
+        "quarantine": lambda b: b.where(F.col("bad_fields") > 0).select("raw.*", "bad_fields"),
     })
     q = (
         source.writeStream.foreachBatch(writer)
@@ -107,14 +117,13 @@ def stream_ingest_hours(source: DataFrame, out: str) -> None:
     run_to_end(q)
 
 
-def stream_ingest_hours_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_hours_job(
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     from tabreg.plans.hourly import TABLE
 
-    out = new_run_dir(spark, "stream-ingest-hours")
-    schema = read_table(spark, root, TABLE).schema
-    if any(not isinstance(f.dataType, T.StringType) for f in schema.fields):
-        raise ValueError("raw hourly rows must be all text")
-    stream_ingest_hours(stream_table(spark, root, TABLE, schema, 1), out)
+    out = out or new_run_dir(spark, "stream-ingest-hours")
+    stream_ingest_hours(stream_table(spark, root, TABLE, raw_schema(), max_files), out)
     typed = read_batches(spark, f"{out}/typed")
     cols = [c for c in typed.columns if c in set(ingest.TYPED_COLUMNS)]
     return typed.select(*cols, "bad_fields")
@@ -123,9 +132,9 @@ def stream_ingest_hours_job(spark: SparkSession, root: str) -> DataFrame:
 # -- ingesting raw lines ---------------------------------------------------------------
 def stream_ingest_lines(source: DataFrame, out: str) -> None:
     """Parse a stream of lines into ``out/typed``; malformed lines to ``out/quarantine``."""
-    writer = _batch_writer(out, {
-        "typed": lambda b: ingest.parse_lines(b).where(F.col("kind") == "parsed").select(*ingest.parsed_columns()),
-        "quarantine": lambda b: ingest.parse_lines(b).where(F.col("kind") == "malformed").select("line"),
+    writer = _batch_writer(out, ingest.parse_lines, {
+        "typed": lambda b: b.where(F.col("kind") == "parsed").select(*ingest.parsed_columns()),
+        "quarantine": lambda b: b.where(F.col("kind") == "malformed").select("line"),
     })
     q = (
         source.writeStream.foreachBatch(writer)
@@ -135,10 +144,12 @@ def stream_ingest_lines(source: DataFrame, out: str) -> None:
     run_to_end(q)
 
 
-def stream_ingest_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "stream-ingest-lines")
+def stream_ingest_lines_job(
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    out = out or new_run_dir(spark, "stream-ingest-lines")
     schema = T.StructType([T.StructField("line", T.StringType(), True)])
-    stream_ingest_lines(stream_table(spark, root, ingest.LINES, schema, 1), out)
+    stream_ingest_lines(stream_table(spark, root, ingest.LINES, schema, max_files), out)
     return read_batches(spark, f"{out}/typed").select(*ingest.parsed_columns())
 
 
@@ -192,10 +203,12 @@ def latest_metrics(spark: SparkSession, out: str) -> DataFrame:
     return metrics_from_sums(sums.where(F.col("batch") == last).drop("batch"))
 
 
-def stream_metrics_by_run(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "stream-metrics")
+def stream_metrics_by_run(
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    out = out or new_run_dir(spark, "stream-metrics")
     schema = read_table(spark, root, pairs.TABLE).schema
-    stream_metrics(stream_table(spark, root, pairs.TABLE, schema, 1), out)
+    stream_metrics(stream_table(spark, root, pairs.TABLE, schema, max_files), out)
     return latest_metrics(spark, out)
 
 
@@ -209,9 +222,11 @@ def stream_point_scores(source: DataFrame, models: list, out: str) -> None:
     run_to_end(q)
 
 
-def stream_score_points(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "stream-points")
+def stream_score_points(
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    out = out or new_run_dir(spark, "stream-points")
     schema = read_table(spark, root, points.POINTS).schema
     models = points.exported_models(spark, root)
-    stream_point_scores(stream_table(spark, root, points.POINTS, schema, 1), models, out)
+    stream_point_scores(stream_table(spark, root, points.POINTS, schema, max_files), models, out)
     return spark.read.parquet(f"{out}/scores").select("point_id", "model_id", "label", "prediction", "status")
