@@ -209,21 +209,21 @@ def min_norm_solve(gram: np.ndarray, rhs: np.ndarray, rtol: float = 1e-10) -> np
     part of the solution along those directions is then removed in the original
     units, which leaves the solution of least norm there.
     """
-    w = np.zeros(len(gram))
-    size = np.sqrt(np.clip(np.diag(gram), 0.0, None)) if gram.size else w
-    live = size > 0
-    if not live.any():
-        return w
-    unit = size[live]
-    vals, vecs = np.linalg.eigh(gram[np.ix_(live, live)] / np.outer(unit, unit))
+    if gram.size == 0 or not gram.any():
+        return np.zeros(len(gram))
+    unit = np.sqrt(np.clip(np.diag(gram), 0.0, None))
+    live = unit > 0
+    # Slots of one scale, as after standardizing, are solved as they are.
+    alike = np.ptp(unit[live]) <= 1e-9 * unit.max()
+    unit = np.ones(len(unit)) if alike else np.where(live, unit, 1.0)
+    vals, vecs = np.linalg.eigh(gram / np.outer(unit, unit))
     keep = vals > rtol * vals.max()
-    solved = vecs[:, keep] @ (vecs[:, keep].T @ (rhs[live] / unit) / vals[keep]) / unit
-    if not keep.all():
+    w = vecs[:, keep] @ (vecs[:, keep].T @ (rhs / unit) / vals[keep]) / unit
+    if not alike and not keep.all():
         loose = vecs[:, ~keep]
         loose[np.abs(loose) < 1e-9] = 0.0  # rounding noise, which tiny units would blow up
         empty, _ = np.linalg.qr(loose / unit[:, None])
-        solved -= empty @ (empty.T @ solved)
-    w[live] = solved
+        w -= empty @ (empty.T @ w)
     return w
 
 
