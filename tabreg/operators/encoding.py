@@ -1,34 +1,34 @@
 """Category dictionaries and indicator columns.
 
-``category_dictionary`` numbers every distinct value of each categorical column
-from 0, null included as an ordinary value and sorted first, the rest in
+``category_dictionary_table`` numbers every distinct value of each categorical
+column from 0, null included as an ordinary value and sorted first, the rest in
 code-point order (Spark compares strings by their UTF-8 bytes, which is
-code-point order). The distinct values are computed by Spark; only the
-deduplicated values -- checked against a limit -- reach the driver.
+code-point order).
 ``indicator_columns`` adds one 1.0/0.0 column per chosen value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.operators.linear import DEFAULT_MAX_CATEGORIES, CategoryBlock, _code_point_key
 from tabreg.operators.moments import CategoryLimitError
+from tabreg.sources.runs import work_root
+
+
+def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Every distinct (column, value), null included."""
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols]
+    return df.select(F.explode(F.array(*pairs)).alias("cv")).select("cv.column", "cv.value").distinct()
 
 
 def dictionary_values(
     df: DataFrame, cols: list[str], max_categories: int = DEFAULT_MAX_CATEGORIES
 ) -> dict[str, list]:
-    """Distinct values of each column in dictionary order (null first, then code points)."""
-    long = df.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value"))
-            for c in cols
-        ])).alias("cv")
-    ).select("cv.column", "cv.value").distinct()
+    """Distinct values of each column in dictionary order, for models, whose width is limited."""
     limit = max_categories * len(cols)
-    rows = long.limit(limit + 1).collect()
+    rows = distinct_values(df, cols).limit(limit + 1).collect()
     if len(rows) > limit:
         raise CategoryLimitError(f"more than {max_categories} distinct values in {cols}")
     out: dict[str, list] = {c: [] for c in cols}
@@ -41,11 +41,25 @@ def dictionary_blocks(values: dict[str, list]) -> list[CategoryBlock]:
     return [CategoryBlock(c, list(v), [0] * len(v), unknown_slot=False) for c, v in values.items()]
 
 
-def category_dictionary_table(spark: SparkSession, values: dict[str, list]) -> DataFrame:
-    """One row per (column, value): its index and the total width of all columns."""
-    width = sum(len(v) for v in values.values())
-    rows = [(c, v, i, width) for c, vals in values.items() for i, v in enumerate(vals)]
-    return spark.createDataFrame(rows, "column string, value string, index bigint, width bigint")
+def category_dictionary_table(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per (column, value): its index and the total width of all columns.
+
+    Works for any number of values: they are sorted over the whole cluster, and a
+    value's index is its place in its part plus the sizes of the parts before.
+    """
+    work_root(df.sparkSession)
+    values = distinct_values(df, cols).repartitionByRange("column", "value").sortWithinPartitions("column", "value")
+    placed = values.select("*", F.monotonically_increasing_id().alias("place")).checkpoint()
+    placed = placed.withColumn("part", F.spark_partition_id())
+    parts = placed.groupBy("column", "part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        "column", "part", "first",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
+        F.sum("n").over(Window.partitionBy(F.lit(1))).alias("width"),
+    )
+    index = (F.col("start") + F.col("place") - F.col("first")).alias("index")
+    return placed.join(starts, ["column", "part"]).select("column", "value", index, "width")
 
 
 def indicator_names(column: str, values: list[str]) -> list[str]:

@@ -283,6 +283,12 @@ def gradient_descent(
     return DescentResult(w[:d], float(w[d]), run, trace)
 
 
+def one_hot_vector(slot: Column, width: Column) -> Column:
+    """``width`` zeros with a 1.0 at position ``slot``; zeros alone for a null slot."""
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+    return F.coalesce(F.concat(zeros(slot), F.array(F.lit(1.0)), zeros(width - slot - 1)), zeros(width))
+
+
 @dataclass
 class LinearModel:
     """A fitted linear model over category blocks and numeric columns."""
@@ -392,27 +398,34 @@ class LinearModel:
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         return df.withColumn(output, self.prediction())
 
-    def indicator_vector(self, b: int) -> Column:
-        """``array<double>`` one-hot vector of block ``b``."""
-        blk = self.blocks[b]
-        idx = self.slot_index(b)
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(blk.width - 1)),
-            lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0)),
-        )
+    def encoded(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep``, the slot index of each block (``slot0``, ``slot1``, ...) and the numerics.
+
+        All that the feature vectors are made of, in columns of fixed width.
+        """
+        slots = [self.slot_index(b).alias(f"slot{b}") for b in range(len(self.blocks))]
+        numeric = [c for c in self.numeric if c not in keep]
+        return df.select(*keep, *slots, *[F.col(f"`{c}`").cast("double").alias(c) for c in numeric])
+
+    def indicator_vector(self, b: int, slot: Column | None = None) -> Column:
+        """``array<double>`` one-hot vector of block ``b`` (all 0 for a value without a slot)."""
+        return one_hot_vector(self.slot_index(b) if slot is None else slot, F.lit(self.blocks[b].width))
+
+    def raw_features(self, slots: list[Column] | None = None) -> Column:
+        """Unscaled feature vector: indicator blocks, then numerics, as ``array<double>``.
 
-    def raw_features(self) -> Column:
-        """Unscaled feature vector: indicator blocks, then numerics, as ``array<double>``."""
-        parts = [self.indicator_vector(b) for b in range(len(self.blocks))]
+        ``slots`` gives each block's slot index where it is already known.
+        """
+        parts = [self.indicator_vector(b, slots[b] if slots else None) for b in range(len(self.blocks))]
         parts.append(F.array(*[F.col(f"`{c}`").cast("double") for c in self.numeric]))
         return F.concat(*parts) if len(parts) > 1 else parts[0]
 
-    def scaled_features(self) -> Column:
+    def scaled_features(self, slots: list[Column] | None = None) -> Column:
         """``(x - center) / scale`` per slot, 0 for slots that always contribute 0."""
         center = F.array(*[F.lit(float(x)) for x in self.center])
         scale = F.array(*[F.lit(float(x)) for x in self.scale])
         return F.transform(
-            self.raw_features(),
+            self.raw_features(slots),
             lambda x, i: F.when(scale[i] == 0, F.lit(0.0)).otherwise((x - center[i]) / scale[i]),
         )
 
@@ -500,10 +513,10 @@ def fit_design(
     standardize: bool = True,
     target: str = "identity",
     max_categories: int = DEFAULT_MAX_CATEGORIES,
-    nan_possible: bool = True,
 ) -> Design:
     """Moments of the usable rows of ``df`` laid out as a design (one pass over ``df``).
 
+    Rows without a label, a numeric or a place in the target's domain are left out.
     ``label=None`` summarizes the features alone.
     """
     y = "__target__"
@@ -513,7 +526,6 @@ def fit_design(
         *[F.col(f"`{c}`").cast("double") for c in numeric],
         targets.forward(label_col, target).alias(y),
     )
-    rows = usable_rows(rows, numeric, y, nan_possible)
     gm = group_moments(rows, categorical, numeric + [y], max_groups=max_categories + 1)
     return build_design(gm, categorical, numeric, encoding, standardize)
 
@@ -527,11 +539,9 @@ def fit_least_squares(
     standardize: bool = True,
     target: str = "identity",
     max_categories: int = DEFAULT_MAX_CATEGORIES,
-    nan_possible: bool = True,
 ) -> tuple[LinearModel, Design]:
     """Minimum-norm least squares with a free intercept, on ``target(label)``."""
-    design = fit_design(df, categorical, numeric, label, encoding, standardize, target,
-                        max_categories, nan_possible)
+    design = fit_design(df, categorical, numeric, label, encoding, standardize, target, max_categories)
     w, b = least_squares(design)
     return LinearModel.from_design(design, w, b, target), design
 
@@ -547,11 +557,9 @@ def fit_gradient_descent(
     standardize: bool = True,
     target: str = "identity",
     max_categories: int = DEFAULT_MAX_CATEGORIES,
-    nan_possible: bool = True,
 ) -> tuple[LinearModel, Design, DescentResult]:
     """Gradient descent (see ``gradient_descent``) on ``target(label)``."""
-    design = fit_design(df, categorical, numeric, label, encoding, standardize, target,
-                        max_categories, nan_possible)
+    design = fit_design(df, categorical, numeric, label, encoding, standardize, target, max_categories)
     result = gradient_descent(design, step_size, iterations)
     return LinearModel.from_design(design, result.weight, result.intercept, target), design, result
 

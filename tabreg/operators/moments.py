@@ -15,6 +15,8 @@ with the parallel-variance (Chan) formula into exact totals.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabreg.functions.parsing import is_finite
+
 
 class CategoryLimitError(ValueError):
     """More distinct category values (or combinations) than the model allows."""
@@ -80,6 +84,9 @@ class GroupMoments:
 # too many digits to cancellation and the pass is repeated shifted by the means.
 ILL_CONDITIONED = 1e6
 
+# Groups whose sums a task holds at once; beyond that it passes them on and starts anew.
+GROUPS_HELD = 4096
+
 
 def _collect_groups(grouped: DataFrame, group_cols, q: int, max_groups: int) -> list[dict]:
     rows = grouped.limit(max_groups + 1).collect()
@@ -113,7 +120,8 @@ def _aggregate_rows(df, group_cols, value_cols, shift, max_groups) -> list[dict]
     raw = [F.col(f"`{c}`").cast("double") for c in value_cols]
     sums = Summarizer.metrics("sum", "count").summary(array_to_vector(F.array(*prods)))
     span = Summarizer.metrics("min", "max").summary(array_to_vector(F.array(*raw)))
-    grouped = df.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(
+    complete = reduce(and_, [is_finite(c) for c in raw])
+    grouped = df.where(complete).groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(
         sums.alias("s"), span.alias("m")
     ).select(
         *[F.col(f"`{g}`") for g in group_cols],
@@ -131,10 +139,12 @@ def _partition_sums(group_cols: list[str], value_cols: list[str], shift: np.ndar
     def run(batches):
         acc: dict = {}
         for pdf in batches:
-            if pdf.empty:
+            raw = pdf[value_cols].to_numpy(dtype=float)
+            complete = np.isfinite(raw).all(axis=1)
+            if not complete.any():
                 continue
-            x = pdf[value_cols].to_numpy(dtype=float) - shift
-            raw = x + shift
+            pdf, raw = pdf[complete], raw[complete]
+            x = raw - shift
             if group_cols:
                 index = pdf.groupby(group_cols, dropna=False, sort=False).indices
             else:
@@ -152,8 +162,13 @@ def _partition_sums(group_cols: list[str], value_cols: list[str], shift: np.ndar
                     part[2] += xs.T @ xs
                     part[3] = np.minimum(part[3], rs.min(axis=0))
                     part[4] = np.maximum(part[4], rs.max(axis=0))
-        if not acc:
-            return
+            if len(acc) > GROUPS_HELD:
+                yield partial_rows(acc)
+                acc = {}
+        if acc:
+            yield partial_rows(acc)
+
+    def partial_rows(acc: dict) -> pd.DataFrame:
         records = {g: [] for g in group_cols}
         records.update({"n": [], "sums": [], "lo": [], "hi": []})
         for key, (n, s1, s2, lo, hi) in acc.items():
@@ -163,7 +178,7 @@ def _partition_sums(group_cols: list[str], value_cols: list[str], shift: np.ndar
             records["sums"].append(np.concatenate([s1, s2[iu]]).tolist())
             records["lo"].append(lo.tolist())
             records["hi"].append(hi.tolist())
-        yield pd.DataFrame(records)
+        return pd.DataFrame(records)
 
     return run
 
@@ -245,7 +260,7 @@ def group_moments(
     multiplication; ``rows`` builds a vector per row for ``Summarizer``, all in
     the JVM. Both give the same sums.
 
-    Rows must already be filtered to non-null, non-NaN values. The pass sums
+    Rows with a missing, NaN or infinite value are left out. The pass sums
     values (minus ``shift``) and their pairwise products, combined inside each
     task before the shuffle; the
     driver turns the sums into means and centred co-moments. When no shift is

@@ -68,12 +68,14 @@ def fit_descent(
     target: str = "log",
     step_size: float = STEP_SIZE,
     iterations: int = ITERATIONS,
+    stage: bool = True,
 ) -> DescentFit:
-    typed = staged_hours(spark, root)
-    train = valid_rows(typed, target).where(F.col("split") == "train")
+    """Fit on training rows; ``stage`` writes the typed rows once, for jobs that go on to score them."""
+    typed = staged_hours(spark, root) if stage else hours(spark, root)
+    train = typed.where(F.col("split") == "train")
     model, design, result = fit_gradient_descent(
         train, [CATEGORICAL], DENSE_NUMERICS, LABEL, step_size, iterations,
-        encoding="dictionary", standardize=True, target=target, nan_possible=False,
+        encoding="dictionary", standardize=True, target=target,
     )
     return DescentFit(model, design, result, typed, target)
 
@@ -153,7 +155,7 @@ def export_predictions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def log_descent_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Intercept and one weight per slot (color values, null's slot, numerics)."""
-    fit = fit_descent(spark, root, "log")
+    fit = fit_descent(spark, root, "log", stage=False)
     run = fit.result.iterations
     rows = [(None if t is None else str(t), w, run) for t, w, _ in fit.model.terms()]
     return spark.createDataFrame(rows, "term string, weight double, iterations_run int")
@@ -161,36 +163,32 @@ def log_descent_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def category_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Index of every distinct color over all rows, null first, and the total width."""
-    raw = read_table(spark, root, TABLE)
-    return category_dictionary_table(spark, dictionary_values(raw, [CATEGORICAL]))
-
-
-def _dense_layout(spark: SparkSession, root: str) -> tuple[LinearModel, DataFrame]:
-    raw = read_table(spark, root, TABLE)
-    blocks = dictionary_blocks(dictionary_values(raw, [CATEGORICAL]))
-    rows = linear.usable_rows(staged_hours(spark, root), DENSE_NUMERICS, None, nan_possible=False)
-    return LinearModel.encoder(blocks, DENSE_NUMERICS), rows
+    return category_dictionary_table(read_table(spark, root, TABLE), [CATEGORICAL])
 
 
 def dense_encode(spark: SparkSession, root: str) -> DataFrame:
     """Dense vector per encodable row: the color's dictionary slot, then 14 numerics."""
-    layout, rows = _dense_layout(spark, root)
-    return (
-        rows.select(F.col(KEY).cast("long").alias(KEY), layout.raw_features().alias("features"))
-        .dropDuplicates([KEY])
-    )
+    slots = category_dictionary(spark, root).select("value", F.col("index").alias("slot"), "width")
+    rows = linear.usable_rows(staged_hours(spark, root), DENSE_NUMERICS, None, nan_possible=False)
+    indexed = rows.join(slots, F.col(CATEGORICAL).eqNullSafe(F.col("value")))
+    key = F.col(KEY).cast("long").alias(KEY)
+    # Copies go while all columns have a fixed width, which keeps Spark on hash aggregation.
+    one_each = indexed.select(key, "slot", "width", *DENSE_NUMERICS).dropDuplicates([KEY])
+    features = F.concat(linear.one_hot_vector(F.col("slot"), F.col("width")), F.array(*DENSE_NUMERICS))
+    return one_each.select(KEY, features.alias("features"))
 
 
 def dense_feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean and sample variance of every dense slot over all encodable rows, from one pass."""
-    layout, rows = _dense_layout(spark, root)
+    blocks = dictionary_blocks(dictionary_values(read_table(spark, root, TABLE), [CATEGORICAL]))
+    rows = hours(spark, root)
     y = "__none__"
     gm = group_moments(
         rows.select(CATEGORICAL, *DENSE_NUMERICS, F.lit(0.0).alias(y)),
         [CATEGORICAL], DENSE_NUMERICS + [y],
         max_groups=linear.DEFAULT_MAX_CATEGORIES + 1,
     )
-    d = linear.build_design(gm, [CATEGORICAL], DENSE_NUMERICS, blocks=layout.blocks, standardize=False)
+    d = linear.build_design(gm, [CATEGORICAL], DENSE_NUMERICS, blocks=blocks, standardize=False)
     var = d.variance()
     names = [None if n is None else str(n) for n in d.names]
     rows_out = [(j, names[j], float(d.mean[j]), float(var[j])) for j in range(d.width)]
@@ -201,7 +199,7 @@ def indicator_report(spark: SparkSession, root: str) -> DataFrame:
     """1.0/0.0 indicators for 'teal', 'amber' and 'Teal' (exact text), one row per instant."""
     typed = hours(spark, root).select(F.col(KEY).cast("long").alias(KEY), CATEGORICAL)
     out = indicator_columns(typed, CATEGORICAL, ["teal", "amber", "Teal"])
-    return out.dropDuplicates([KEY])
+    return out.distinct()
 
 
 # Result SQL (DuckDB dialect; tables as views under their own names).

@@ -92,12 +92,10 @@ def fit_hourly(
     jobs that score rows after fitting; jobs that only report the fit skip it.
     """
     typed = staged_hours(spark, root) if stage else hours(spark, root)
-    rows = model_rows(typed, numeric, target)
-    train = rows if all_rows else rows.where(F.col("split") == "train")
-    model, design = fit_least_squares(
-        train, [CATEGORICAL], numeric, LABEL, target=target, nan_possible=False
-    )
-    return HourlyFit(model, design, rows)
+    # The fit leaves unusable rows out by itself; filtering here would parse every field twice.
+    train = typed if all_rows else typed.where(F.col("split") == "train")
+    model, design = fit_least_squares(train, [CATEGORICAL], numeric, LABEL, target=target)
+    return HourlyFit(model, design, model_rows(typed, numeric, target))
 
 
 def _per_instant(df: DataFrame) -> DataFrame:
@@ -148,33 +146,40 @@ def hourly_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 def string_index(spark: SparkSession, root: str) -> DataFrame:
     """Index of each training color by descending count; null and unseen share index k."""
-    blk = fit_hourly(spark, root).model.blocks[0]
+    blk = fit_hourly(spark, root, stage=False).model.blocks[0]
     rows = [(v, float(i), int(c)) for i, (v, c) in enumerate(zip(blk.values, blk.counts))]
     rows.append((None, float(len(blk.values)), int(blk.unknown_count)))
     return spark.createDataFrame(rows, "color string, color_ind double, train_rows bigint")
 
 
+def _encoded_per_instant(fit: HourlyFit) -> DataFrame:
+    """Slot index and numerics of every usable instant; vectors are built after removing copies."""
+    key = F.col(KEY).cast("long").alias("row_number")
+    return fit.model.encoded(fit.rows.withColumn("row_number", key), ["row_number"]).dropDuplicates(["row_number"])
+
+
 def one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Each usable row's color index and its indicator vector (k + 1 slots)."""
     fit = fit_hourly(spark, root)
-    m = fit.model
-    return _per_instant(fit.rows.select(
-        KEY,
-        m.slot_index(0).cast("double").alias("color_ind"),
-        m.indicator_vector(0).alias("color_ind_vec"),
-    ))
+    return _encoded_per_instant(fit).select(
+        F.col("row_number").alias(KEY),
+        F.col("slot0").cast("double").alias("color_ind"),
+        fit.model.indicator_vector(0, F.col("slot0")).alias("color_ind_vec"),
+    )
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Unscaled feature vector per usable row: indicators, then the 15 numerics."""
     fit = fit_hourly(spark, root)
-    return _per_instant(fit.rows.select(KEY, fit.model.raw_features().alias("raw_features")))
+    features = fit.model.raw_features([F.col("slot0")])
+    return _encoded_per_instant(fit).select(F.col("row_number").alias(KEY), features.alias("raw_features"))
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """Feature vector per usable row, centred and scaled by training statistics."""
     fit = fit_hourly(spark, root)
-    return _per_instant(fit.rows.select(KEY, fit.model.scaled_features().alias("features")))
+    features = fit.model.scaled_features([F.col("slot0")])
+    return _encoded_per_instant(fit).select(F.col("row_number").alias(KEY), features.alias("features"))
 
 
 def _slot_names(design: linear.Design) -> list:
@@ -183,7 +188,7 @@ def _slot_names(design: linear.Design) -> list:
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Training mean and sample variance of every unscaled slot, from the fit's moments."""
-    d = fit_hourly(spark, root).design
+    d = fit_hourly(spark, root, stage=False).design
     var = d.variance()
     rows = [(j, name, float(d.mean[j]), float(var[j])) for j, name in enumerate(_slot_names(d))]
     return spark.createDataFrame(rows, "slot int, name string, mean double, variance double")
@@ -209,7 +214,7 @@ def scaled_feature_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_width(spark: SparkSession, root: str) -> DataFrame:
     """Width of the assembled vector from the fitted index: k colors + unknown + 15 numerics."""
-    m = fit_hourly(spark, root).model
+    m = fit_hourly(spark, root, stage=False).model
     k = len(m.blocks[0].values)
     p = len(m.numeric)
     return spark.createDataFrame([(k, p, k + 1 + p)], "categories bigint, numeric bigint, width bigint")
@@ -217,7 +222,7 @@ def feature_width(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Intercept and one named weight per slot; slopes on the original scale for numerics."""
-    m = fit_hourly(spark, root).model
+    m = fit_hourly(spark, root, stage=False).model
     rows = [(None if t is None else str(t), w, s) for t, w, s in m.terms()]
     return spark.createDataFrame(rows, "term string, weight double, slope double")
 
@@ -231,36 +236,25 @@ def holdout_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leakage_check_job(spark: SparkSession, root: str) -> DataFrame:
-    """Test RMSE with and without the label-leaking columns, from one grouped pass.
+    """Test RMSE with and without the label-leaking columns, and that of the mean training label.
 
-    The moments are grouped by split and color, so both fits and both test
-    errors come from a single aggregation over the rows.
+    One pass over the training rows gives both fits, one over the test rows all errors.
     """
     rows = model_rows(staged_hours(spark, root))
-    gm = group_moments(rows, ["split", CATEGORICAL], MODEL_NUMERICS + [LABEL],
-                       max_groups=2 * (linear.DEFAULT_MAX_CATEGORIES + 1))
-    train, test = subset(gm, 0, "train"), subset(gm, 0, "test")
-    n_test = int(test.n.sum())
-    out = []
+    train = group_moments(rows.where(F.col("split") == "train"), [CATEGORICAL], MODEL_NUMERICS + [LABEL],
+                          max_groups=linear.DEFAULT_MAX_CATEGORIES + 1)
+    rmse = lambda prediction: F.sqrt(F.avg(F.pow(F.col(LABEL) - prediction, 2)))
+    errors = []
     for name, numeric in (("all", MODEL_NUMERICS), ("no_leaks", [c for c in MODEL_NUMERICS if c not in LEAKY])):
-        cols = numeric + [LABEL]
-        design = linear.build_design(select_values(train, cols), [CATEGORICAL], numeric)
-        w, b = linear.least_squares(design)
-        model = LinearModel.from_design(design, w, b)
-        n, mse = linear.moments_mse(model, select_values(test, cols))
-        base = _mean_rmse(design.label_mean, select_values(test, [LABEL]))
-        out.append((name, n_test, float(np.sqrt(mse)) if n else None, base))
+        design = linear.build_design(select_values(train, numeric + [LABEL]), [CATEGORICAL], numeric)
+        model = LinearModel.from_design(design, *linear.least_squares(design))
+        errors.append(rmse(model.prediction()).alias(name))
+    mean = rmse(F.lit(design.label_mean)).alias("mean")
+    r = rows.where(F.col("split") == "test").agg(F.count(F.lit(1)).alias("n"), mean, *errors).first()
+    out = [(name, r["n"], r[name], r["mean"]) for name in ("all", "no_leaks")]
     return spark.createDataFrame(out, "feature_set string, n_test bigint, rmse double, train_mean_rmse double")
 
 
-def _mean_rmse(mean: float, gm) -> float | None:
-    n = gm.n.astype(float)
-    if n.sum() == 0:
-        return None
-    sse = float((n * (gm.mean[:, 0] - mean) ** 2).sum() + gm.comoment[:, 0, 0].sum())
-    return float(np.sqrt(sse / n.sum()))
-
-
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of predicting the mean training label, from one aggregation by side."""
     rows = model_rows(hours(spark, root))

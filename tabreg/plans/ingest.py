@@ -179,22 +179,18 @@ def color_cardinality_approx(spark: SparkSession, root: str, limit: int = 4096)
 
 
 def random_split_sizes(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Sizes of a seeded, keyless 90/10 ``randomSplit`` of every row."""
+    """Sizes of a seeded, keyless 90/10 split of every row, drawn in one pass."""
     raw = read_table(spark, root, TABLE)
-    train, test = raw.randomSplit([0.9, 0.1], seed=seed)
-    total = raw.count()
-    n_test = test.count()
-    return spark.createDataFrame(
-        [(total, n_test, n_test / total if total else None)],
-        "total bigint, test_rows bigint, test_fraction double",
-    )
+    drawn = raw.select((F.rand(seed) < 0.1).cast("long").alias("test"))
+    sizes = drawn.agg(F.count("test").alias("total"), F.coalesce(F.sum("test"), F.lit(0)).alias("test_rows"))
+    return sizes.withColumn("test_fraction", F.try_divide("test_rows", "total"))
 
 
 def score_lines_with_hourly_model(spark: SparkSession, root: str) -> DataFrame:
     """Score the records parsed from raw text lines with the hourly model of the rental table."""
     from tabreg.plans.hourly import fit_hourly
 
-    model = fit_hourly(spark, root).model
+    model = fit_hourly(spark, root, stage=False).model
     records = parsed_lines(spark, root)
     ok = model.valid()
     return records.select(

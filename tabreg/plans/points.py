@@ -24,7 +24,6 @@ POINTS = "labeled_points"
 MODELS = "linear_models"
 STEP_SIZE = 0.1
 ITERATIONS = 10
-MAX_MODELS_PER_PASS = 256
 
 
 def common_width(points: DataFrame, features: str = "features") -> int:
@@ -169,53 +168,26 @@ def points_feature_summary(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, n bigint, mean double, variance double, skipped bigint")
 
 
-MAX_MODELS = 100_000
+def exported_models(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, MODELS).select("model_id", "intercept", "weights")
 
 
-def exported_models(spark: SparkSession, root: str) -> list:
-    """The exported models, checked to be a bounded registry before they are collected."""
-    models = read_table(spark, root, MODELS).select("model_id", "intercept", "weights")
-    rows = models.limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} exported models; score them in batches")
-    return rows
-
-
-def score_points(points: DataFrame, models: list) -> DataFrame:
+def score_points(points: DataFrame, models: DataFrame) -> DataFrame:
     """Every point against every model: prediction and status ('ok', 'missing', 'width').
 
-    The model table is small and bounded, so its rows become literal
-    expressions: each point row is expanded into one output row per model in a
-    single projection, with no join and no shuffle. Models are taken
-    ``MAX_MODELS_PER_PASS`` at a time so the expression stays small for any
-    number of models.
+    The result holds each (point, model), so the two tables are joined in full;
+    Spark sends the models to the points as long as their table is small.
     """
-    f = F.col("features")
-    missing = f.isNull() | F.exists(f, lambda x: x.isNull())
-    parts = []
-    for start in range(0, len(models), MAX_MODELS_PER_PASS):
-        options = []
-        for m in models[start: start + MAX_MODELS_PER_PASS]:
-            weights = F.array(*[F.lit(None if x is None else float(x)).cast("double") for x in m["weights"]])
-            width = len(m["weights"])
-            dot = F.aggregate(F.zip_with(f, weights, lambda x, y: x * y), F.lit(0.0), lambda a, v: a + v)
-            status = (
-                F.when(missing, F.lit("missing"))
-                .when(F.size(f) != width, F.lit("width"))
-                .otherwise(F.lit("ok"))
-            )
-            pred = F.when(status == "ok", F.lit(float(m["intercept"])) + dot)
-            options.append(F.struct(
-                F.lit(m["model_id"]).alias("model_id"), pred.alias("prediction"), status.alias("status")
-            ))
-        parts.append(points.select("point_id", "label", F.explode(F.array(*options)).alias("m")))
-    if not parts:
-        empty = "point_id bigint, model_id string, label double, prediction double, status string"
-        return points.sparkSession.createDataFrame([], empty)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("point_id", "m.model_id", "label", "m.prediction", "m.status")
+    f, w = F.col("features"), F.col("weights")
+    status = (
+        F.when(f.isNull() | F.exists(f, lambda x: x.isNull()), F.lit("missing"))
+        .when(F.size(f) != F.size(w), F.lit("width"))
+        .otherwise(F.lit("ok"))
+    )
+    dot = F.aggregate(F.zip_with(f, w, lambda x, y: x * y), F.lit(0.0), lambda a, v: a + v)
+    pairs = points.select("point_id", "label", "features").crossJoin(models)
+    prediction = F.when(status == "ok", F.col("intercept") + dot)
+    return pairs.select("point_id", "model_id", "label", prediction.alias("prediction"), status.alias("status"))
 
 
 def score_with_exported_weights(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ RESULT_COLUMNS = ["request_id", "hour_start", "status", "prediction"]
 
 
 def request_model(spark: SparkSession, root: str) -> LinearModel:
-    return fit_hourly(spark, root, numeric=REQUEST_NUMERICS, all_rows=True).model
+    return fit_hourly(spark, root, numeric=REQUEST_NUMERICS, all_rows=True, stage=False).model
 
 
 def score_request_rows(model: LinearModel, requests: DataFrame) -> DataFrame:
@@ -38,10 +38,8 @@ def score_request_rows(model: LinearModel, requests: DataFrame) -> DataFrame:
 
 
 def score_requests_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct request scored in one batch."""
-    model = request_model(spark, root)
-    requests = read_table(spark, root, TABLE).dropDuplicates(["request_id"])
-    return score_request_rows(model, requests)
+    """Every distinct request scored in one batch (a redelivery repeats its row, and so its score)."""
+    return score_request_rows(request_model(spark, root), read_table(spark, root, TABLE)).distinct()
 
 
 def _invalid(cols: list[str]) -> Column:
@@ -51,33 +49,32 @@ def _invalid(cols: list[str]) -> Column:
     return cond
 
 
-def request_quality_report(spark: SparkSession, root: str, max_colors: int = 4096) -> DataFrame:
-    """Redeliveries, late requests, invalid features, null and unseen colors."""
+def request_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Redeliveries, late requests, invalid features, null and unseen colors.
+
+    Requests are counted per color before colors are looked up among the known
+    ones, so neither many colors nor a very common one is a burden.
+    """
     train = model_rows(hours(spark, root)).where(F.col("split") == "train")
-    known_rows = (
-        train.where(F.col(CATEGORICAL).isNotNull()).select(CATEGORICAL).distinct()
-        .limit(max_colors + 1).collect()
+    known = train.select(F.col(CATEGORICAL).alias("known")).where("known is not null").distinct()
+    late = F.coalesce(F.col("received_at") > F.col("hour_start"), F.lit(False))
+    flags = read_table(spark, root, TABLE).select(
+        "request_id", CATEGORICAL, late.alias("late"), _invalid(REQUEST_NUMERICS).alias("invalid")
     )
-    if len(known_rows) > max_colors:
-        raise ValueError(f"more than {max_colors} known colors")
-    known = [r[0] for r in known_rows]
-    req = read_table(spark, root, TABLE)
-    per_request = req.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first(F.col("received_at") > F.col("hour_start")).alias("late"),
-        F.first(_invalid(REQUEST_NUMERICS)).alias("invalid"),
-        F.first(F.col(CATEGORICAL).isNull()).alias("null_color"),
-        F.first(F.col(CATEGORICAL).isNotNull() & ~F.col(CATEGORICAL).isin(known)).alias("unseen"),
+    one_each = flags.groupBy("request_id", CATEGORICAL, "late", "invalid").agg(F.count("*").alias("copies"))
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    per_color = one_each.groupBy(CATEGORICAL).agg(
+        F.count("*").alias("requests"),
+        F.sum("copies").alias("rows"),
+        count(F.col("late").cast("long")).alias("late"),
+        count(F.col("invalid").cast("long")).alias("invalid"),
     )
-
-    def count(c):
-        return F.sum(F.col(c).cast("long"))
-
-    return per_request.agg(
-        F.count(F.lit(1)).alias("requests"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("redeliveries"),
+    no_color = F.col(CATEGORICAL).isNull()
+    return per_color.join(known, F.col(CATEGORICAL) == F.col("known"), "left").agg(
+        count("requests").alias("requests"),
+        count(F.col("rows") - F.col("requests")).alias("redeliveries"),
         count("late").alias("late"),
         count("invalid").alias("invalid"),
-        count("null_color").alias("null_color"),
-        count("unseen").alias("unseen_color"),
+        count(F.when(no_color, F.col("requests"))).alias("null_color"),
+        count(F.when(~no_color & F.col("known").isNull(), F.col("requests"))).alias("unseen_color"),
     )

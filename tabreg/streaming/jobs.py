@@ -213,7 +213,7 @@ def stream_metrics_by_run(
 
 
 # -- scoring stored points with exported models ---------------------------------------
-def stream_point_scores(source: DataFrame, models: list, out: str) -> None:
+def stream_point_scores(source: DataFrame, models: DataFrame, out: str) -> None:
     q = (
         points.score_points(source, models).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{out}/checkpoints/points")

@@ -77,4 +77,5 @@ def test_standardized_slots_have_mean_zero(spark, sf0001):
 
 def test_no_exported_models_give_no_scores(spark, sf0001):
     stored = spark.read.parquet(os.path.join(sf0001, "labeled_points.parquet"))
-    assert points.score_points(stored, []).count() == 0
+    none = points.exported_models(spark, sf0001).where("false")
+    assert points.score_points(stored, none).count() == 0
