@@ -17,10 +17,11 @@ from tabreg.operators.moments import CategoryLimitError
 from tabreg.sources.runs import work_root
 
 
-def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Every distinct (column, value), null included."""
+def distinct_values(df: DataFrame, cols: list[str], counted: bool = False) -> DataFrame:
+    """Every distinct (column, value), null included; ``counted`` adds its number of rows ``n``."""
     pairs = [F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols]
-    return df.select(F.explode(F.array(*pairs)).alias("cv")).select("cv.column", "cv.value").distinct()
+    long = df.select(F.explode(F.array(*pairs)).alias("cv")).select("cv.column", "cv.value")
+    return long.groupBy("column", "value").agg(F.count("*").alias("n")) if counted else long.distinct()
 
 
 def dictionary_values(

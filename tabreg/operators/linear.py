@@ -565,7 +565,13 @@ def fit_gradient_descent(
 
 
 def moments_mse(model: LinearModel, gm: GroupMoments) -> tuple[int, float]:
-    """Rows and mean squared error of ``model`` on the rows summarized by ``gm``.
+    """Rows and mean squared error (see ``moments_errors``)."""
+    n, _, mse = moments_errors(model, gm)
+    return n, mse
+
+
+def moments_errors(model: LinearModel, gm: GroupMoments) -> tuple[int, float, float]:
+    """Rows, mean of prediction minus label, and mean squared error of ``model`` on the rows summarized by ``gm``.
 
     ``gm`` is grouped by the model's categorical columns, its value columns are
     the model's numerics followed by the (already transformed) label. The error
@@ -577,7 +583,7 @@ def moments_mse(model: LinearModel, gm: GroupMoments) -> tuple[int, float]:
     a = coef[base:]
     const = model.intercept - float(coef @ model.center)
     offsets = model._block_offsets()
-    total, sse = 0, 0.0
+    total, excess, sse = 0, 0.0, 0.0
     p = len(model.numeric)
     for g, key in enumerate(gm.keys):
         n = int(gm.n[g])
@@ -598,5 +604,8 @@ def moments_mse(model: LinearModel, gm: GroupMoments) -> tuple[int, float]:
         resid_mean = mu[p] - c - float(a @ mu[:p])
         spread = com[p, p] - 2 * float(a @ com[:p, p]) + float(a @ com[:p, :p] @ a)
         total += n
+        excess -= n * resid_mean
         sse += n * resid_mean ** 2 + max(spread, 0.0)
-    return total, (sse / total if total else float("nan"))
+    if not total:
+        return 0, float("nan"), float("nan")
+    return total, float(excess / total), float(sse / total)

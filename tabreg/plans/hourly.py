@@ -98,7 +98,7 @@ def fit_hourly(
     return HourlyFit(model, design, model_rows(typed, numeric, target))
 
 
-def _per_instant(df: DataFrame) -> DataFrame:
+def one_per_instant(df: DataFrame) -> DataFrame:
     """One row per instant. Copies are equal rows, so any one stands for all.
 
     The side travels through the deduplication as a boolean: fixed-width
@@ -130,7 +130,7 @@ def run_hourly_model(spark: SparkSession, root: str) -> HourlyRun:
     fit = fit_hourly(spark, root)
     log.info("hourly model fitted on %d training rows, %d slots", fit.design.n, fit.design.width)
     scored = fit.model.transform(fit.rows)
-    predictions = _per_instant(scored.select(KEY, "split", F.col(LABEL).alias("label"), "prediction"))
+    predictions = one_per_instant(scored.select(KEY, "split", F.col(LABEL).alias("label"), "prediction"))
     return HourlyRun(fit, predictions, fit.rows.groupBy("split").count())
 
 
@@ -274,7 +274,7 @@ def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
 def _transformed_test_predictions(spark: SparkSession, root: str, target: str) -> DataFrame:
     fit = fit_hourly(spark, root, target=target)
     test = fit.rows.where(F.col("split") == "test")
-    return _per_instant(
+    return one_per_instant(
         fit.model.transform(test).select(KEY, F.col(LABEL).alias("actual"), "prediction")
     )
 
@@ -390,7 +390,7 @@ def model_save_reload_job(spark: SparkSession, root: str) -> DataFrame:
     fit.model.save(spark, path)
     reloaded = LinearModel.load(spark, path)
     test = fit.rows.where(F.col("split") == "test").drop(LABEL)
-    return _per_instant(reloaded.transform(test).select(KEY, "prediction"))
+    return one_per_instant(reloaded.transform(test).select(KEY, "prediction"))
 
 
 def label_transforms(spark: SparkSession, root: str) -> DataFrame:
@@ -398,7 +398,7 @@ def label_transforms(spark: SparkSession, root: str) -> DataFrame:
     typed = hours(spark, root).where(F.col(LABEL).isNotNull())
     log_label = targets.forward(F.col(LABEL), "log")
     sqrt_label = targets.forward(F.col(LABEL), "sqrt")
-    return _per_instant(typed.select(
+    return one_per_instant(typed.select(
         KEY, LABEL,
         log_label.alias("log_label"),
         sqrt_label.alias("sqrt_label"),

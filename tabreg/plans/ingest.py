@@ -27,6 +27,7 @@ from tabreg.record import (
     RECORD_NAMES,
     record_schema,
 )
+from tabreg.sources.csv import csv_scan_layouts
 from tabreg.sources.lines import classify_lines, typed_fields
 from tabreg.sources.runs import new_run_dir, report_counts
 from tabreg.sources.tables import read_table, spread
@@ -66,6 +67,15 @@ def ingest_hours_job(spark: SparkSession, root: str) -> DataFrame:
     return res.typed.select(*cols, "bad_fields")
 
 
+def ingest_csv(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Typed hourly rows of CSV files, with or without the date column (one folder per layout).
+
+    The typed table, quarantined rows and counts are written as for other raw rows.
+    """
+    raw = csv_scan_layouts(spark, folders, RECORD_NAMES)
+    return ingest_hours(spark, raw, new_run_dir(spark, "ingest-csv")).typed.select(*TYPED_COLUMNS, "bad_fields")
+
+
 LINE_NUMERIC = {c for c in RAW_HEADER if c not in (CATEGORICAL, EXTRA_DATE)}
 LINE_RENAME = {"workingday": "workingDay"}
 

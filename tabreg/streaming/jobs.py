@@ -50,31 +50,14 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 # -- scoring requests ---------------------------------------------------------------
-def stream_scores(
-    model: LinearModel, source: DataFrame, out: str, redelivery_window: str | None = None
-) -> None:
+def stream_scores(model: LinearModel, source: DataFrame, out: str) -> None:
     """Score a request stream into ``out/results``; redeliveries are dropped.
 
-    By default deduplication keeps every seen ``request_id`` in the query's
-    state store (distributed by key over the shuffle partitions): exact, since
-    a redelivery may arrive arbitrarily late and no request is ever dropped as
-    late data, but the state grows with the number of distinct requests.
-    ``redelivery_window`` (e.g. ``"2 hours"``) bounds it instead: a redelivery
-    repeats its first arrival time, so a watermark on ``received_at`` lets
-    ``dropDuplicatesWithinWatermark`` forget ids older than the window. Rows
-    arriving later than the window behind the newest arrival are then treated
-    as late and dropped, so choose it wider than any delivery delay.
+    Every seen ``request_id`` stays in the query's state, spread by key: a
+    redelivery may arrive at any time, and no first delivery is ever too late. For
+    long-lived streams, let Spark keep that state on disk (its RocksDB state store).
     """
-    if redelivery_window:
-        # Watermarks need TIMESTAMP; arrival times may be stored without a zone.
-        unique = (
-            source.withColumn("__arrival__", F.col("received_at").cast("timestamp"))
-            .withWatermark("__arrival__", redelivery_window)
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("__arrival__")
-        )
-    else:
-        unique = source.dropDuplicates(["request_id"])
+    unique = source.dropDuplicates(["request_id"])
     scored = requests.score_request_rows(model, unique)
     q = (
         scored.writeStream.format("parquet").outputMode("append")

@@ -6,6 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tabreg.plans import ingest, pairs, requests
+from tabreg.record import raw_schema
+from tabreg.sources.csv import csv_stream, write_csv
 from tabreg.streaming import jobs
 from tests.conftest import as_multiset
 
@@ -113,17 +115,11 @@ def test_point_scores_stream_equals_batch(spark, sf0001):
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
-def test_windowed_dedup_matches_exact_for_wide_window(spark, sf0001):
-    work = tempfile.mkdtemp(prefix="tabreg-stream-")
-    req = spark.read.parquet(os.path.join(sf0001, "score_requests.parquet"))
-    files = _split_into_files(spark, req, work, 2)
-    source = os.path.join(work, "source")
-    os.makedirs(source)
-    _grow(files, source, 2)
-    out = os.path.join(work, "out")
-    model = requests.request_model(spark, sf0001)
-    stream = spark.readStream.schema(req.schema).option("maxFilesPerTrigger", 1).parquet(source)
-    jobs.stream_scores(model, stream, out, redelivery_window="3650 days")
-    got = spark.read.parquet(f"{out}/results").select(*requests.RESULT_COLUMNS)
-    want = requests.score_requests_batch(spark, sf0001)
-    assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+def test_csv_stream_equals_batch(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf0001, "rental_hours.parquet"))
+    write_csv(raw.repartition(3), str(tmp_path / "csv"))
+    jobs.stream_ingest_hours(csv_stream(spark, str(tmp_path / "csv"), raw_schema(), 2), str(tmp_path / "out"))
+    batch = ingest.ingest_hours_job(spark, sf0001).fillna("", ["color", "dteday"])
+    got = jobs.read_batches(spark, str(tmp_path / "out/typed")).fillna("", ["color", "dteday"])
+    assert as_multiset(got.select(*batch.columns).collect()) == as_multiset(batch.collect())
