@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tabreg.plans import hourly, pairs
+from tabreg.plans import descent_path, hourly, pairs, requests
 
 
 def _plan(df) -> str:
@@ -31,3 +31,17 @@ def test_per_instant_dedup_is_a_hash_aggregate(spark, sf0001):
     plan = _plan(hourly.hourly_model_job(spark, sf0001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
     assert "hashpartitioning(instant" in plan
+
+
+def test_copies_are_removed_without_sorting(spark, sf0001):
+    vectors = [hourly.one_hot, hourly.assemble_features, hourly.standardize, descent_path.dense_encode]
+    for report in [*vectors, descent_path.indicator_report, requests.score_requests_batch]:
+        assert "SortAggregate" not in _plan(report(spark, sf0001))
+
+
+def test_reports_of_a_fit_write_no_typed_copy(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(hourly, "staged_hours", None)
+    monkeypatch.setattr(descent_path, "staged_hours", None)
+    for report in (hourly.string_index, hourly.feature_summary, hourly.feature_width,
+                   hourly.hourly_model_coefficients, descent_path.log_descent_coefficients):
+        assert report(spark, sf0001).count() > 0
