@@ -78,7 +78,7 @@ def mod97(iban: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
     if kind == "iban":
         return mod97(found)
     if kind == "secret":

@@ -39,6 +39,7 @@ def test_anchored_patterns_find_what_the_plain_ones_find():
         ("IBAN GB82 WEST 1234 5698 7654 32.", ["iban"]),
         ("GB83 WEST 1234 5698 7654 32", []),
         ("10.0.0.256 and 10.0.0.255", ["ip"]),
+        ("0" * 5000 + ".0.0.1", ["ip"]),
         ("token = 0123456789abcdef0123456789abcdef", ["secret"]),
         ("commit 0123456789abcdef0123456789abcdef", []),
         ("", []),
