@@ -53,12 +53,11 @@ RULES = {
 }
 
 
-def repeated_words(words: str) -> Column:
-    """Words of the array column ``words`` that lie in a three-word window found twice or more."""
+def window_hashes(words: str) -> Column:
+    """A hash of every three-word window of the array column ``words``, in order."""
     count = F.greatest(F.size(words) - 2, F.lit(0))
     windows = F.arrays_zip(*[F.slice(words, i + 1, count).alias(f"w{i}") for i in range(3)])
-    hashed = F.transform(windows, lambda w: F.xxhash64(w["w0"], w["w1"], w["w2"]))
-    return hashed
+    return F.transform(windows, lambda w: F.xxhash64(w["w0"], w["w1"], w["w2"]))
 
 
 def _covered(hashes: str) -> Column:
@@ -91,7 +90,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
         F.regexp_count("text", F.lit("!")).alias("n_exclamations"),
     )
-    hashed = counts.withColumn("windows", repeated_words("words"))
+    hashed = counts.withColumn("windows", window_hashes("words"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_exclamations", "n_lines"]
     return hashed.select(
         "*",
