@@ -8,7 +8,7 @@ over all its n-grams. A filter also answers yes by chance, at a rate known from
 how full it is; that share is taken off before the languages are compared.
 
 N-grams are runs of ``GRAM`` bytes of the lower-cased text, everything but
-letters read as a space. An n-gram is typical of a language if it makes up at
+letters read as a space; those without a letter don't count. An n-gram is typical of a language if it makes up at
 least ``LEAST_SHARE`` of the language's n-grams, which bounds their number, and at
 least ``RIVAL_SHARE`` of what it makes up in any other language.
 
@@ -17,6 +17,11 @@ chosen by a hash of their id, whole texts each. Null text and text without a
 letter get ``und`` and score 0. If no n-gram is known, the first language in
 order is returned with score 0. Ties go to the first language too. With nothing
 to learn from, every text is ``und``. Repeated rows get equal results.
+
+The score compares the languages with each other, so it can be high for a text in
+none of them. How much of the text the winner explains is told by ``known``: most
+of the n-grams in a text of a learned language, next to none in other scripts or
+in random letters.
 """
 
 from __future__ import annotations
@@ -39,11 +44,14 @@ RIVAL_SHARE = 0.25
 TABLE_BITS = 20
 HASHES = 2
 UNKNOWN = "und"
+# Share of a text's n-grams that its language must contain to be believed.
+LEAST_KNOWN = 0.2
 
 # Bytes that may be part of a letter: a-z and everything beyond ASCII.
 _LETTERS = np.full(256, ord(" "), dtype=np.uint8)
 _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
+_BLANK = np.uint32(int.from_bytes(b" " * GRAM, "big"))
 
 
 def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,12 +98,15 @@ class LanguageFilters:
         found, offsets = grams(column)
         places = _places(found)
         ends = offsets[1:] - GRAM + 1
-        size = (ends - offsets[:-1])[:, None]
+        written = found != _BLANK
+        running = np.concatenate([[0], np.cumsum(written, dtype=np.int64)])
+        size = np.maximum(running[ends] - running[offsets[:-1]], 1)[:, None]
         hits = np.zeros((len(column), len(self.languages)))
         for t, table in enumerate(self.tables):
             masks = table[places[0]]
             for more in places[1:]:
                 masks &= table[more]
+            masks *= written
             for bit in range(min(64, len(self.languages) - 64 * t)):
                 running = np.concatenate([[0], np.cumsum((masks >> table.dtype.type(bit)) & table.dtype.type(1), dtype=np.int64)])
                 hits[:, 64 * t + bit] = running[ends] - running[offsets[:-1]]
@@ -147,20 +158,21 @@ def _typical(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
 
 
 def identify(docs: DataFrame, filters: LanguageFilters, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the winner's part of all languages' shares."""
+    """``docs`` with ``lang_pred``, ``score`` (the winner's part of all languages' shares) and ``known`` (its share)."""
 
     def predict(block: pa.RecordBatch) -> list[pa.Array]:
         column = block.column("text")
         written = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         if not filters.languages:
-            return [pa.array([UNKNOWN] * len(column), pa.string()), pa.array(np.zeros(len(column)))]
+            return [pa.array([UNKNOWN] * len(column), pa.string()), *[pa.array(np.zeros(len(column)))] * 2]
         shares = filters.shares(column)
         best, total = shares.argmax(axis=1), shares.sum(axis=1)
         score = np.where(written & (total > 0), shares.max(axis=1) / np.where(total > 0, total, 1), 0.0)
         names = np.array([*filters.languages, UNKNOWN], dtype=object)
-        return [pa.array(names[np.where(written, best, -1)], pa.string()), pa.array(score)]
+        known = np.where(written, shares.max(axis=1), 0.0)
+        return [pa.array(names[np.where(written, best, -1)], pa.string()), pa.array(score), pa.array(known)]
 
-    return add_columns(docs, "lang_pred string, score double", predict, keep)
+    return add_columns(docs, "lang_pred string, score double, known double", predict, keep)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -172,4 +184,4 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document; ``held_out`` marks those not learned from."""
     docs = read_table(spark, sf_dir, "documents")
     found = identify(docs, learn_filters(docs.filter(~held_out())), keep=["doc_id"])
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "known")

@@ -1,5 +1,7 @@
 """The stages' decisions on a corpus made for them."""
 
+import random
+
 import corpus_pipeline
 from tests.llm.conftest import sentence
 
@@ -22,3 +24,16 @@ def test_rows_without_text_or_id(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, root).cache()
     assert docs.count() >= 1
+
+
+def test_language_stage_rejects_what_is_in_no_known_language(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    r = random.Random(5)
+    random_letters = " ".join("".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(60))
+    # Made up: random letters, a script that no document uses, and digits around an unreadable word.
+    odd = [(-1, random_letters), (-2, "Το γρήγορο σκυλί κοιμάται κάτω από το δέντρο"), (-3, "12 34 56 % 78 qzxkwjvq 90 11 22")]
+    rows = spark.createDataFrame([(i, t, None, "a", len(t)) for i, t in odd], docs.schema)
+    left = corpus_pipeline.known_language(spark, docs.unionByName(rows), root).select("doc_id")
+    assert {r["doc_id"] for r in docs.select("doc_id").subtract(left).collect()} == set()
+    assert left.filter("doc_id < 0").count() == 0
