@@ -16,10 +16,10 @@ from tabreg.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters and unknown languages go."""
+    """Documents in one of the corpus's languages; gibberish, other languages and texts without letters go."""
     filters = language_id.learn_filters(docs)
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return language_id.identify(rows, filters, keep=["row"]).filter("score > 0").select("row.*")
+    return language_id.identify(rows, filters, keep=["row"]).filter(F.col("known") >= language_id.LEAST_KNOWN).select("row.*")
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
