@@ -47,7 +47,8 @@ def brute_force(root, dedup=True):
     s[s == 0] = np.inf
     Z = (X - m) / s
     y = train.cnt.values
-    w = np.linalg.pinv(Z - Z.mean(0)) @ (y - y.mean())
+    # The indicators sum to one, so one direction is empty up to rounding, about 1e-14.
+    w = np.linalg.pinv(Z - Z.mean(0), rcond=1e-10) @ (y - y.mean())
     df["pred"] = ((design(df) - m) / s) @ w + y.mean()
     df["instant"] = df.instant.astype("int64")
     return df.drop_duplicates("instant").set_index("instant") if dedup else df
