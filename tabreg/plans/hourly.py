@@ -16,6 +16,8 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,13 +200,11 @@ def scaled_feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean and sample variance of every standardized slot, measured again over training rows."""
     fit = fit_hourly(spark, root)
     d = fit.design
-    train = fit.rows.where(F.col("split") == "train").select(fit.model.scaled_features().alias("z"))
-    aggs = []
-    for j in range(d.width):
-        aggs += [F.avg(F.col("z")[j]).alias(f"m{j}"), F.var_samp(F.col("z")[j]).alias(f"v{j}")]
-    r = train.agg(*aggs).first()
+    z = array_to_vector(fit.model.scaled_features())
+    train = fit.rows.where(F.col("split") == "train")
+    s = train.select(Summarizer.metrics("mean", "variance").summary(z).alias("s")).first()["s"]
     rows = [
-        (j, name, r[f"m{j}"], r[f"v{j}"], bool(d.constant[j]))
+        (j, name, float(s["mean"][j]), float(s["variance"][j]), bool(d.constant[j]))
         for j, name in enumerate(_slot_names(d))
     ]
     return spark.createDataFrame(

@@ -28,7 +28,8 @@ def classify_lines(lines: DataFrame, header: list[str], line_col: str = "line")
     """Add ``kind`` ('skipped', 'parsed', 'malformed') and ``fields`` (array of text)."""
     text = F.regexp_replace(F.col(line_col), f"^{_BOM}", "")
     header_text = ",".join(header)
-    fields = F.split(text, _FIELD_SEPARATOR, -1)
+    # Few lines hold a quote; all others split at every comma, without looking ahead.
+    fields = F.when(text.contains('"'), F.split(text, _FIELD_SEPARATOR, -1)).otherwise(F.split(text, ",", -1))
     kind = (
         F.when((trimmed(text) == "") | (text == header_text), F.lit("skipped"))
         .when(F.size(fields) == len(header), F.lit("parsed"))

@@ -18,19 +18,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Inputs of fewer splits than this are small enough to redistribute.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Use every core on an input with fewer splits than the session has task slots.
+    """Use every core on an input of very few splits.
 
-    A table stored as a few large row groups scans in a few tasks, and
+    A table stored as a few row groups scans in a few tasks, and
     expensive per-row work downstream (parsing text) would run on those few
     cores only. Such an input is hash-partitioned on a row id: the id depends
     only on the scan split and the row's position in it, so a retried task
     sends every row to the same place, and unlike a round-robin repartition no
-    sort is needed to make it so. An input that already has enough splits --
-    any large table -- is left alone and costs no shuffle.
+    sort is needed to make it so. An input of ``FEW_SPLITS`` or more is left alone
+    and costs no shuffle, however many cores the cluster has.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < min(slots, FEW_SPLITS):
         return df.repartition(slots, F.monotonically_increasing_id())
     return df
 
