@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.parsing import is_finite
-from tabreg.operators.linear import LinearModel
+from tabreg.operators.linear import LinearModel, fit_least_squares
 from tabreg.plans.hourly import fit_hourly, model_rows, hours
-from tabreg.record import CATEGORICAL, REQUEST_NUMERICS
+from tabreg.record import CATEGORICAL, EXTRA_DATE, KEY, LABEL, LEAKY, REQUEST_NUMERICS
 from tabreg.sources.tables import read_table
 
 TABLE = "score_requests"
@@ -42,6 +42,40 @@ def score_requests_batch(spark: SparkSession, root: str) -> DataFrame:
     return score_request_rows(request_model(spark, root), read_table(spark, root, TABLE)).distinct()
 
 
+def observed_counts(typed: DataFrame) -> DataFrame:
+    """Records and mean count of every hour (``day`` as text, ``hour``); copies of a record count once."""
+    return (
+        typed.select(KEY, EXTRA_DATE, "hr", LABEL)
+        .where(f"{EXTRA_DATE} is not null and hr is not null and {LABEL} is not null")
+        .distinct()
+        .groupBy(F.col(EXTRA_DATE).alias("day"), F.col("hr").alias("hour"))
+        .agg(F.count("*").alias("records"), F.avg(LABEL).alias("actual"))
+    )
+
+
+def forecast_outcome_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions for the second year's requests beside the counts later observed in those hours.
+
+    The model learns from the first year alone, so every prediction is a true
+    forecast. Requests that no record matches stay, with 0 records.
+    """
+    typed = hours(spark, root)
+    first_year = typed.where(F.col("yr") == 0).dropna(subset=LEAKY)
+    model, _ = fit_least_squares(first_year, [CATEGORICAL], REQUEST_NUMERICS, LABEL)
+    asked = read_table(spark, root, TABLE).where((F.col("yr") == 1) & model.valid())
+    served = asked.select(
+        "request_id",
+        F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
+        model.prediction().alias("predicted"),
+    ).distinct()
+    same_hour = (F.col("hour_start").cast("date").cast("string") == F.col("day")) & (
+        F.hour("hour_start").cast("double") == F.col("hour")
+    )
+    return served.join(observed_counts(typed), same_hour, "left").select(
+        "request_id", "hour_start", "predicted", F.coalesce("records", F.lit(0)).cast("long").alias("records"), "actual"
+    )
+
+
 def _invalid(cols: list[str]) -> Column:
     cond = F.lit(False)
     for c in cols:

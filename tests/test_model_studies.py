@@ -4,9 +4,10 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tabreg.plans import hourly, model_studies
+from tabreg.plans import hourly, model_studies, requests
 from tabreg.record import REQUEST_NUMERICS
 
 
@@ -113,3 +114,22 @@ def test_category_limits(spark):
     }
     empty = model_studies.category_limits(df.where("false"), ["c"], (1,)).collect()
     assert [tuple(r) for r in empty] == [("c", 1, 0, 0.0, False, 0)]
+
+
+def test_forecasts_beside_observed_counts(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, folder)
+        typed = hourly.hours(spark, root).toPandas()
+        first_year = hourly.model_rows(hourly.hours(spark, root)).where("yr = 0").toPandas()
+        asked = pd.read_parquet(os.path.join(root, "score_requests.parquet")).drop_duplicates("request_id")
+        asked = asked[asked.yr == 1].dropna(subset=REQUEST_NUMERICS)
+        got = requests.forecast_outcome_job(spark, root).toPandas().set_index("request_id").loc[asked.request_id]
+        assert len(got) == len(asked) == got.index.nunique()
+        assert np.allclose(got.predicted, fit(first_year, ["color"], REQUEST_NUMERICS)(asked), atol=1e-6)
+        seen = typed.drop_duplicates("instant").dropna(subset=["dteday", "hr", "cnt"])
+        seen = seen.groupby(["dteday", "hr"]).cnt.agg(["size", "mean"])
+        hour = [(t.strftime("%Y-%m-%d"), float(t.hour)) for t in asked.hour_start]
+        want = seen.reindex(pd.MultiIndex.from_tuples(hour))
+        assert (want["size"] > 0).any()
+        assert got.records.tolist() == want["size"].fillna(0).tolist()
+        assert np.allclose(got.actual, want["mean"], equal_nan=True)
