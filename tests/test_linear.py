@@ -80,7 +80,8 @@ def test_min_norm_matches_pseudo_inverse(spark):
     live = s > 1e-12
     Z = np.zeros_like(X)
     Z[:, live] = (X[:, live] - m[live]) / s[live]
-    w = np.linalg.pinv(Z - Z.mean(0)) @ (y - y.mean())
+    # The indicators sum to one, so one direction is empty up to rounding, about 1e-15.
+    w = np.linalg.pinv(Z - Z.mean(0), rcond=1e-10) @ (y - y.mean())
     assert np.allclose(model.weight, w, atol=1e-6)
     pred = np.array([r["p"] for r in df.select(model.prediction().alias("p")).collect()])
     assert np.allclose(pred, Z @ w + y.mean(), atol=1e-6)
