@@ -14,6 +14,10 @@ from tabreg.llm import decontamination, jaccard_join, language_id, line_dedup, m
 from tabreg.sources.runs import new_run_dir
 from tabreg.sources.tables import read_table
 
+# Near copies share this percentage of their shingles, runs of so many words.
+COPY_SIMILAR = 80
+COPY_WORDS = 5
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages; gibberish, other languages and texts without letters go."""
@@ -34,7 +38,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without words stay, and so do those without a doc_id.
     """
-    groups = jaccard_join.similarity_groups(docs)
+    groups = jaccard_join.similarity_groups(docs, COPY_SIMILAR, COPY_WORDS)
     copies = groups.filter("component_id <> doc_id").select("doc_id").distinct()
     named = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
     return named.select(*docs.columns).union(docs.filter("doc_id is null"))

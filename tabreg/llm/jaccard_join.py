@@ -1,7 +1,7 @@
-"""Exact similarity join of documents on their sets of three-word shingles.
+"""Exact similarity join of documents on their sets of shingles, of three words by default.
 
-Two sets of similarity 0.9 differ in few shingles: in at most H, a ninth of the
-smaller set. The universe of shingles is hashed into segments. A pair that
+Two similar sets differ in few shingles: in at most H, which is a ninth of the
+smaller set at a similarity of 0.9 and a quarter at 0.8. The universe of shingles is hashed into segments. A pair that
 differs in at most H shingles agrees fully on all but H of its segments, so
 sharing a segment's hash leads from one to the other (pigeonhole). H, and with
 it the number of segments, follows from a band of set sizes; a document near the
@@ -27,8 +27,8 @@ parity sketches rule it out: a sketch holds, for each of ``SKETCH`` bits, whethe
 an odd number of shingles falls on it, so two sketches differ in at most as many
 bits as the sets differ in shingles.
 
-A-Z are lower-cased; texts of one or two words have the whole text as their
-only shingle. Null texts and texts without words have an empty set and link with
+A-Z are lower-cased; texts with fewer words than a shingle have the whole text as
+their only shingle. Null texts and texts without words have an empty set and link with
 nothing. Repeated rows are copies of each other. An empty table gives an empty
 result.
 """
@@ -132,11 +132,11 @@ def index_keys(found: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple[np
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def set_hashes(docs: DataFrame) -> DataFrame:
+def set_hashes(docs: DataFrame, width: int = WORDS) -> DataFrame:
     """doc_id, the size of its set, a 128-bit hash of the set and its parity sketch."""
 
     def compute(block: pa.RecordBatch) -> list[pa.Array]:
-        found, offsets = shingle_sets(block.column("text"))
+        found, offsets = shingle_sets(block.column("text"), width)
         sums = []
         for salt in (1, 2):
             running = np.concatenate([[np.uint64(0)], np.cumsum(mixed(found + np.uint64(salt)), dtype=np.uint64)])
@@ -151,11 +151,11 @@ def set_hashes(docs: DataFrame) -> DataFrame:
     return add_columns(docs, "n bigint, h1 bigint, h2 bigint, sketch array<bigint>", compute, keep=["doc_id"])
 
 
-def index_entries(docs: DataFrame, bands: Bands) -> DataFrame:
+def index_entries(docs: DataFrame, bands: Bands, width: int = WORDS) -> DataFrame:
     """doc_id and ``key`` of every index entry."""
 
     def compute(block: pa.RecordBatch) -> list[pa.Array]:
-        keys, owners = index_keys(*shingle_sets(block.column("text")), bands)
+        keys, owners = index_keys(*shingle_sets(block.column("text"), width), bands)
         order = np.argsort(owners, kind="stable")
         ends = np.searchsorted(owners[order], np.arange(block.num_rows + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(ends, pa.array(keys[order].view(np.int64)))]
@@ -163,9 +163,9 @@ def index_entries(docs: DataFrame, bands: Bands) -> DataFrame:
     return add_columns(docs, "keys array<bigint>", compute, keep=["doc_id"]).select("doc_id", F.explode("keys").alias("key"))
 
 
-def shared_entries(docs: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
+def shared_entries(docs: DataFrame, sets: DataFrame, bands: Bands, width: int = WORDS) -> DataFrame:
     """The entries under which documents must meet: key, doc_id, n, sketch and ``typical`` (lower is more typical)."""
-    entries = index_entries(docs, bands)
+    entries = index_entries(docs, bands, width)
     met = entries.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     # Of equal sets one document stays; entries left alone by that are dropped again.
     firsts = sets.filter("doc_id = first").select("doc_id", "n", "sketch").distinct()
@@ -192,12 +192,12 @@ def may_be_similar(similar: int) -> Column:
     return sizes_fit & ((100 + similar) * bits <= (100 - similar) * (F.col("n") + F.col("other_n")))
 
 
-def verified(pairs: DataFrame, candidates: DataFrame, similar: int = SIMILAR) -> DataFrame:
+def verified(pairs: DataFrame, candidates: DataFrame, similar: int = SIMILAR, width: int = WORDS) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     text = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
 
     def compare(block: pa.RecordBatch) -> list[pa.Array]:
-        sides = [shingle_sets(block.column(c)) for c in ("text_a", "text_b")]
+        sides = [shingle_sets(block.column(c), width) for c in ("text_a", "text_b")]
         sizes = [np.diff(offsets) for _, offsets in sides]
         rows = np.concatenate([np.repeat(np.arange(block.num_rows), size) for size in sizes])
         both = np.concatenate([found for found, _ in sides])
@@ -210,9 +210,9 @@ def verified(pairs: DataFrame, candidates: DataFrame, similar: int = SIMILAR) ->
     return add_columns(joined, "similar boolean", compare, keep=["a", "b", "text_b"], text="text_a").filter("similar").select("a", "b")
 
 
-def similar_links(docs: DataFrame, sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
+def similar_links(docs: DataFrame, sets: DataFrame, similar: int = SIMILAR, width: int = WORDS) -> DataFrame:
     """Links (a, b) that connect all documents with similar but different sets."""
-    entries = kept(shared_entries(docs, sets, Bands(similar)))
+    entries = kept(shared_entries(docs, sets, Bands(similar), width))
     best = F.min_by(F.struct("doc_id", "n", "sketch"), F.struct("typical", "doc_id"))
     hubs = entries.groupBy("key").agg(best.alias("hub")).select("key", "hub.*").toDF("key", "b", "other_n", "other_sketch")
     to_hub = (
@@ -223,7 +223,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, similar: int = SIMILAR) -> D
     )
     candidates = kept(docs.select("doc_id", "text").join(entries.select("doc_id").distinct(), "doc_id", "left_semi"))
     to_hub = kept(to_hub)
-    links = kept(verified(to_hub, candidates, similar))
+    links = kept(verified(to_hub, candidates, similar, width))
 
     groups = components(links).select(F.col("node").alias("doc_id"), "component")
     apart = entries.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -237,16 +237,19 @@ def similar_links(docs: DataFrame, sets: DataFrame, similar: int = SIMILAR) -> D
         .distinct()
         .join(to_hub, ["a", "b"], "left_anti")
     )
-    return links.union(verified(rest, candidates, similar))
+    return links.union(verified(rest, candidates, similar, width))
 
 
-def similarity_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id reachable over links."""
+def similarity_groups(docs: DataFrame, similar: int = SIMILAR, width: int = WORDS) -> DataFrame:
+    """doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id reachable over links.
+
+    Links join sets of ``width``-word shingles that are at least ``similar`` percent alike.
+    """
     docs = docs.select("doc_id", "text")
-    hashed = set_hashes(docs)
+    hashed = set_hashes(docs, width)
     firsts = hashed.filter("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
     sets = kept(hashed.join(firsts, ["n", "h1", "h2"], "left").select("doc_id", "n", "sketch", F.coalesce("first", "doc_id").alias("first")))
-    groups = components(similar_links(docs, sets, similar)).withColumnRenamed("node", "first")
+    groups = components(similar_links(docs, sets, similar, width)).withColumnRenamed("node", "first")
     return sets.join(groups, "first", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )

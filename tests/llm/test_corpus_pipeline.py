@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from tests.llm.conftest import sentence
+from tests.llm.conftest import frame, sentence
 
 
 def test_stages_keep_clean_documents(spark, data_dir):
@@ -37,3 +37,10 @@ def test_language_stage_rejects_what_is_in_no_known_language(spark, data_dir):
     left = corpus_pipeline.known_language(spark, docs.unionByName(rows), root).select("doc_id")
     assert {r["doc_id"] for r in docs.select("doc_id").subtract(left).collect()} == set()
     assert left.filter("doc_id < 0").count() == 0
+
+
+def test_a_copy_with_some_text_added_goes(spark, data_dir):
+    base = sentence(3, 200)
+    docs = frame(spark, [base, f"{base} {sentence(4, 30)}", f"{base} {sentence(5, 80)}"])
+    left = corpus_pipeline.one_of_each(spark, docs, f"{data_dir}/sf0.001")
+    assert {r["doc_id"] for r in left.collect()} == {0, 2}

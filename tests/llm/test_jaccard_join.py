@@ -10,11 +10,12 @@ from tabreg.llm.components import components
 from tests.llm.conftest import frame, sentence
 
 
-def all_pairs(texts, similar=90):
+def all_pairs(texts, similar=90, width=3):
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets.append({tuple(w[k : k + 3]) for k in range(len(w) - 2)} if len(w) > 2 else {tuple(w)} if w else set())
+        runs = {tuple(w[k : k + width]) for k in range(len(w) - width + 1)}
+        sets.append(runs or ({tuple(w)} if w else set()))
     group = list(range(len(texts)))
     for a in range(len(sets)):
         for b in range(a):
@@ -24,17 +25,19 @@ def all_pairs(texts, similar=90):
     return [(len(s), g) for s, g in zip(sets, group)]
 
 
-def check(spark, docs, texts):
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similarity_groups(docs).collect()}
-    assert [got[i] for i in range(len(texts))] == all_pairs(texts)
+def check(docs, texts, *rule):
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similarity_groups(docs, *rule).collect()}
+    assert [got[i] for i in range(len(texts))] == all_pairs(texts, *rule)
 
 
-def test_odd_texts(spark, odd_docs, odd_texts):
-    check(spark, odd_docs, odd_texts)
+@pytest.mark.parametrize("rule", [(90, 3), (80, 5)])
+def test_odd_texts(odd_docs, odd_texts, rule):
+    check(odd_docs, odd_texts, *rule)
 
 
+@pytest.mark.parametrize("rule", [(90, 3), (80, 5)])
 @pytest.mark.parametrize("words", [8, 13, 25, 60, 300])
-def test_near_copies_around_the_limit(spark, words):
+def test_near_copies_around_the_limit(spark, words, rule):
     r = random.Random(words)
     texts = []
     for family in range(6):
@@ -45,7 +48,7 @@ def test_near_copies_around_the_limit(spark, words):
                 at = r.randrange(len(copy))
                 copy[at : at + 1] = r.choice([[], ["new"], [copy[at], "more"]])
             texts.append(" ".join(copy))
-    check(spark, frame(spark, texts), texts)
+    check(frame(spark, texts), texts, *rule)
 
 
 def test_no_documents(no_docs):
