@@ -5,12 +5,12 @@ was seen before, in an earlier document or further up in the same one, is a
 repeat: its three lines go, and overlapping windows merge into longer cuts.
 The first occurrence stays. Since any line removed also stands at the same
 place of an earlier window, every distinct line of the corpus survives at least
-once.
+once. The lines of a text with only one or two form a window of their own, which
+repeats where an earlier text consists of the same lines.
 
 "Earlier" means the order of doc_id, then position. Lines are compared without
 white space at their ends; blank lines are skipped when windows are formed and
-always stay. Texts of fewer than three lines with words have no window and never
-change; nor do null and empty texts. Rows without a doc_id come first in the
+always stay. Null and empty texts never change. Rows without a doc_id come first in the
 order and stay whole. Rows that repeat a doc_id are read as one document and
 cut alike. An empty table gives an empty result. Other columns pass through,
 whatever their names.
@@ -32,9 +32,12 @@ def _trimmed(line: Column) -> Column:
 
 
 def line_windows(docs: DataFrame, width: int = WINDOW) -> DataFrame:
-    """A row for each run of ``width`` non-blank lines: two 64-bit hashes, doc_id and the lines' places."""
+    """A row for each run of ``width`` non-blank lines: two 64-bit hashes, doc_id and the lines' places.
+
+    Texts with fewer such lines have one run of all they have.
+    """
     lines = F.transform(F.split("text", "\n"), lambda line, at: F.struct(_trimmed(line).alias("line"), at.alias("at")))
-    count = F.greatest(F.size("_solid") - (width - 1), F.lit(0))
+    count = F.greatest(F.size("_solid") - (width - 1), F.least(F.size("_solid"), F.lit(1)), F.lit(0))
     runs = F.arrays_zip(*[F.slice("_solid", i + 1, count).alias(f"l{i}") for i in range(width)])
     parts = [F.col(f"run.l{i}.line") for i in range(width)]
     return (
@@ -42,7 +45,7 @@ def line_windows(docs: DataFrame, width: int = WINDOW) -> DataFrame:
         .select("doc_id", F.explode(runs).alias("run"))
         .select(
             "doc_id",
-            F.array(*[F.col(f"run.l{i}.at") for i in range(width)]).alias("at"),
+            F.array_compact(F.array(*[F.col(f"run.l{i}.at") for i in range(width)])).alias("at"),
             F.xxhash64(*parts).alias("h1"),
             F.xxhash64(F.lit(1), *parts).alias("h2"),
         )

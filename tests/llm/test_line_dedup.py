@@ -14,11 +14,25 @@ def test_later_occurrences_go(spark):
         0: ("a\nb\nc\nd", 0),
         1: ("x\n\ny", 3),
         2: ("c", 3),
-        3: ("a\nb", 0),  # too short to have a window
+        3: ("a\nb", 0),  # no earlier text consists of these two lines
         4: ("p\nq\nr", 4),
     }
 
 
+def test_repeated_texts_of_one_or_two_lines_go(spark):
+    texts = ["a", "a\nb", " a ", "a\n\nb\n", "b\na", "a\nb\nc", "b", None]
+    assert cut(frame(spark, texts)) == {
+        0: ("a", 0),
+        1: ("a\nb", 0),
+        2: ("", 1),
+        3: ("\n", 2),
+        4: ("b\na", 0),
+        5: ("a\nb\nc", 0),
+        6: ("b", 0),
+        7: (None, 0),
+    }
+
+
 def test_every_line_survives_somewhere(odd_docs, odd_texts):
     got = cut(odd_docs)
     lines = lambda texts: {line.strip() for t in texts if t for line in t.split("\n")} - {""}
