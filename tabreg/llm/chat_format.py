@@ -10,10 +10,11 @@ sees later. Two more renderings, with one-letter texts in the turn's place, show
 how much of the piece stands before and after the text itself: that leaves the
 span which the loss covers.
 
-The history given to the template is the whole conversation up to ``HISTORY``
-turns, and the latest ``HISTORY`` turns beyond that, so that time and memory stay
-in proportion to a conversation's length however long it is. Turns stream
-through a task in order; no conversation is ever held whole.
+The template is given the whole conversation up to each turn, since it may use or
+rewrite any of it; time then grows with the square of a conversation's length. A
+template declared to be ``append_only`` gets the latest ``HISTORY`` turns at most,
+so that time stays in proportion to the length and no conversation is held whole.
+Turns stream through a task in order.
 
 Turns are ordered by turn, then role and text (nulls first), which settles ties;
 repeated rows stay separate turns. Null roles and texts are empty. Rows without
@@ -39,11 +40,16 @@ Turn = tuple[str, str]
 
 @dataclass(frozen=True)
 class Template:
-    """How conversations are written, and how one turn's piece is read back."""
+    """How conversations are written, and how one turn's piece is read back.
+
+    ``append_only`` declares that each turn's piece is added at the end and is the
+    same whatever stands more than ``HISTORY`` turns before it.
+    """
 
     render: Callable[[list[Turn]], str]
     parse: Callable[[str], Turn]
     unescape: Callable[[str], str]
+    append_only: bool = False
 
 
 # Control strings have the form <|name|>. In texts and roles, "<|" gets a
@@ -70,7 +76,7 @@ def parse_marked(piece: str) -> Turn:
     return unescape(role), unescape(text)
 
 
-MARKED = Template(render_marked, parse_marked, unescape)
+MARKED = Template(render_marked, parse_marked, unescape, append_only=True)
 
 
 @dataclass(frozen=True)
@@ -126,7 +132,7 @@ def format_turns(conversations: DataFrame, template: Template = MARKED, learned_
                 rows.append((conv, number, turn[0], found.piece, at, found.start, found.end, turn[0] == learned_role, found.rewritten))
                 number, at, before = number + 1, at + len(found.piece), after
                 history.append(turn)
-                if len(history) > HISTORY:
+                if template.append_only and len(history) > HISTORY:
                     history = history[1:]
                     before = template.render(history)
                 if len(rows) == ROWS_OUT:

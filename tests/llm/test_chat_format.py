@@ -40,3 +40,22 @@ def test_a_template_that_rewrites_history_is_flagged(spark):
     rows = spark.createDataFrame([(1, 0, "user", "question"), (1, 1, "assistant", "answer")], KIND)
     got = c.format_turns(rows, template).orderBy("turn_no").collect()
     assert got[0]["rewritten"] == 0 and got[1]["rewritten"] > 0
+
+
+def test_templates_see_long_conversations_whole(spark):
+    def system_in_latest(turns):
+        """The system text goes into the latest user turn; a conversation must begin with it."""
+        if not turns:
+            return ""
+        assert turns[0][0] == "system"
+        latest = max((i for i, (role, _) in enumerate(turns) if role == "user"), default=None)
+        return "".join(f"[{turns[0][1] if i == latest else ''}|{t}]" for i, (_, t) in enumerate(turns) if i)
+
+    turns = [("system", "rules")] + [(("user", "assistant")[t % 2], f"text {t}") for t in range(2 * c.HISTORY)]
+    rows = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], KIND)
+    output = ""
+    for r in c.format_turns(rows, c.Template(system_in_latest, c.parse_marked, lambda t: t)).orderBy("turn_no").collect():
+        assert (r["rewritten"] > 0) == (r["role"] == "user" and r["turn_no"] > 1)
+        output = output[: len(output) - r["rewritten"]] + r["piece"]
+        assert r["at"] + len(r["piece"]) == len(output)
+        assert output == system_in_latest(turns[: r["turn_no"] + 1])
