@@ -11,7 +11,9 @@ context words stands within ``NEARBY`` characters. Spans scoring below
 ``ACCEPTED`` are dropped.
 
 Spans are code-point positions, end exclusive; those of one kind never overlap,
-and a candidate that fails its validator uses up its text. Null text is empty.
+and a candidate that fails its validator uses up its text, except that another
+IBAN may begin inside a failed one. An IBAN is as long as its country has them,
+whatever words follow. Null text is empty.
 Texts are searched whole, in time proportional to their length: each pattern is
 anchored so that a long run of letters or digits is read once. Repeated rows give
 equal results; an empty table gives an empty result.
@@ -50,6 +52,36 @@ CONTEXT = {
 }
 _CONTEXT = {kind: re.compile(rf"\b(?:{words})", re.IGNORECASE) for kind, words in CONTEXT.items()}
 
+# Characters in the account numbers of each country, spaces aside.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of their country's length; those of other countries end with the run of capitals and digits."""
+    known = [rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items()]
+    other = rf"(?!{'|'.join(' '.join(IBAN_LENGTHS.values()).split())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 # A match of these never ends inside a run of digits, so none can begin inside one.
@@ -57,9 +89,9 @@ _PATTERNS = {
     "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
-    "iban": re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"),
     "secret": re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])"),
 }
+_IBAN = re.compile(_iban_pattern())
 _DIGIT = re.compile("[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]+")
 
@@ -79,8 +111,6 @@ def mod97(iban: str) -> bool:
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
-    if kind == "iban":
-        return mod97(found)
     if kind == "secret":
         return True
     digits = _NOT_DIGIT.sub("", found)
@@ -102,10 +132,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost account numbers that pass their test; after one that fails, the search goes on inside it."""
+    found = _IBAN.search(text)
+    while found:
+        valid = mod97(found[0])
+        if valid:
+            yield found.span()
+        found = _IBAN.search(text, found.end() if valid else found.start() + 1)
+
+
 def personal_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of all accepted spans, by start, then kind."""
     found = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
+        found += [("iban", *span) for span in _ibans(text)]
         for kind, pattern in _PATTERNS.items():
             found += [(kind, *m.span()) for m in pattern.finditer(text) if _valid(kind, m[0])]
     scored = []

@@ -49,8 +49,22 @@ def test_validators_and_context(text, kinds):
     assert [s[0] for s in p.personal_spans(text)] == kinds
 
 
+@pytest.mark.parametrize(
+    "before, iban, after",
+    [
+        ("", "DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"),
+        ("pay to ", "DE89370400440532013000", " 250 EUR"),
+        ("REF DE12 3456 ", "GB82 WEST 1234 5698 7654 32", " AND 7 MORE"),
+        ("", "NO93 8601 1117 947", " NO93 8601 1117 948"),
+    ],
+)
+def test_account_numbers_end_where_their_country_says(before, iban, after):
+    spans = [s[1:3] for s in p.personal_spans(before + iban + after) if s[0] == "iban"]
+    assert spans == [(len(before), len(before + iban))]
+
+
 def test_long_runs_take_linear_time():
-    for text in ("a" * 2_000_000, "1" * 2_000_000, "@" * 500_000, "+1" * 500_000):
+    for text in ("a" * 2_000_000, "1" * 2_000_000, "@" * 500_000, "+1" * 500_000, "DE12 " * 200_000):
         p.personal_spans(text)
 
 
