@@ -52,12 +52,15 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, in training order, with the words taken and all positions.
+    """The documents that the mix takes, in training order: a row each time one is read, with the words taken then.
 
     Documents without a doc_id cannot be referred to and are left out.
     """
     mixed = mixing.mixed_documents(docs).filter("taken > 0")
-    places = mixed.select(F.col("doc_id").alias("id"), F.struct("size", "taken", "position", "positions").alias("mix"))
+    reads = mixed.select("doc_id", "size", F.col("taken").alias("total"), F.posexplode("positions").alias("earlier", "position"))
+    # Only a document's last read can be cut.
+    taken = F.least("size", F.col("total") - F.col("earlier") * F.col("size")).alias("taken")
+    places = reads.select(F.col("doc_id").alias("id"), F.struct("size", taken, "position").alias("mix"))
     rows = docs.select(F.struct("doc_id", "text", "lang", "source").alias("row"))
     return (
         rows.join(places, F.col("row.doc_id") == F.col("id"))

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tabreg.llm import mixing
 from tests.llm.conftest import frame, sentence
 
 
@@ -44,3 +45,16 @@ def test_a_copy_with_some_text_added_goes(spark, data_dir):
     docs = frame(spark, [base, f"{base} {sentence(4, 30)}", f"{base} {sentence(5, 80)}"])
     left = corpus_pipeline.one_of_each(spark, docs, f"{data_dir}/sf0.001")
     assert {r["doc_id"] for r in left.collect()} == {0, 2}
+
+
+def test_mix_has_a_row_for_each_read(spark, data_dir):
+    # The first source has the largest weight and few words, so it is read again.
+    texts = [sentence(i, 50) for i in range(40)]
+    docs = frame(spark, texts, sources={i: "b" for i in range(4, 40)})
+    rows = corpus_pipeline.training_mix(spark, docs, f"{data_dir}/sf0.001").collect()
+    mixed = {r["doc_id"]: r for r in mixing.mixed_documents(docs).filter("taken > 0").collect()}
+    assert max(len(m["positions"]) for m in mixed.values()) > 1
+    assert [r["position"] for r in rows] == sorted(p for m in mixed.values() for p in m["positions"])
+    for i, m in mixed.items():
+        assert sum(r["taken"] for r in rows if r["doc_id"] == i) == m["taken"]
+        assert all(0 < r["taken"] <= r["size"] and r["text"] == texts[i] for r in rows if r["doc_id"] == i)
