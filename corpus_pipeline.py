@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept and returns those it
 keeps; ``run`` writes every stage's result as Parquet in the session's shared
 checkpoint folder and reads it back, so a lost executor costs no earlier stage.
+
+A doc_id must stand for one text: the stages refer to documents by it. Rows that
+repeat both are copies, of which one stays.
 """
 
 from __future__ import annotations
@@ -19,6 +22,15 @@ COPY_SIMILAR = 80
 COPY_WORDS = 5
 
 
+def require_one_text_per_id(docs: DataFrame) -> None:
+    """Raise ValueError if documents with different texts share a doc_id."""
+    text = F.xxhash64("text")
+    texts = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    shared = [r["doc_id"] for r in texts.filter("low < high").select("doc_id").take(5)]
+    if shared:
+        raise ValueError(f"documents with different texts share a doc_id, such as {shared}")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages; gibberish, other languages and texts without letters go."""
     filters = language_id.learn_filters(docs)
@@ -82,6 +94,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents under ``sf_dir``; returns the training mix."""
     docs = read_table(spark, sf_dir, "documents")
+    require_one_text_per_id(docs)
     for name, stage in STAGES:
         out = f"{new_run_dir(spark, 'corpus')}/{name}"
         stage(spark, docs, sf_dir).write.parquet(out)

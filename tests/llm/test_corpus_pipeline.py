@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tabreg.llm import mixing
 from tests.llm.conftest import frame, sentence
@@ -58,3 +61,11 @@ def test_mix_has_a_row_for_each_read(spark, data_dir):
     for i, m in mixed.items():
         assert sum(r["taken"] for r in rows if r["doc_id"] == i) == m["taken"]
         assert all(0 < r["taken"] <= r["size"] and r["text"] == texts[i] for r in rows if r["doc_id"] == i)
+
+
+def test_different_texts_under_one_id_are_refused(spark, tmp_path):
+    docs = frame(spark, [sentence(1, 80), sentence(2, 80)])
+    corpus_pipeline.require_one_text_per_id(docs.union(docs))
+    docs.withColumn("doc_id", F.lit(7).cast("long")).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="7"):
+        corpus_pipeline.run(spark, str(tmp_path))
