@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.text import WHITE, add_columns, mixed, texts, words
+from tabreg.llm.text import add_columns, mixed, texts, word_numbers, words
 
 LEAST = 6
 TIMES = 4
@@ -195,10 +195,7 @@ def with_runs(docs: DataFrame, keep: list[str]) -> DataFrame:
     def compute(block: pa.RecordBatch) -> list[pa.Array]:
         data, offsets = texts(pc.fill_null(block.column("text"), ""))
         start, end, row = words(data, offsets)
-        solid = ~WHITE[data]
-        edges = np.concatenate([[0], np.cumsum(end - start)])
-        letters = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(edges), pa.py_buffer(data[solid])])
-        symbols = letters.dictionary_encode().indices.to_numpy().astype(np.int64)
+        _, symbols = word_numbers(data, start, end)
         first, last, period = runs(symbols, np.r_[True, row[1:] != row[:-1]][: len(row)])
         order = np.lexsort((period, first))
         first, last, period = first[order], last[order], period[order]

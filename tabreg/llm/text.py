@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 BLOCK_BYTES = 1 << 20
 
@@ -105,8 +106,21 @@ class PrefixHash:
         return (self.sums[end] - self.sums[start]) * self.back[start]
 
 
+def word_numbers(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and for each word its place among them."""
+    change = np.zeros(len(data) + 1, dtype=np.int8)
+    change[start] += 1
+    change[end] -= 1
+    letters = data[np.cumsum(change[:-1], dtype=np.int8).view(bool)]
+    edges = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64)
+    found = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(edges), pa.py_buffer(letters)]).dictionary_encode()
+    return found.dictionary, found.indices.to_numpy().astype(np.int64)
+
+
 def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return mixed(PrefixHash.of_bytes(data).spans(start, end))
+    """A 64-bit hash of every word; no pattern of letters makes different words agree, as it can with polynomials."""
+    distinct, number = word_numbers(data, start, end)
+    return np.fromiter(map(xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))[number]
 
 
 def shingles(hashes: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
