@@ -9,16 +9,15 @@ edge of its band also takes part in the band below, where its smaller partners a
 
 What a document must be indexed under is allocated by cost:
 
-* In most bands there are twice the segments needed. Of these, a document may
-  leave out all but the H + 1 it shares with the fewest others. Segments
-  that nobody shares cost nothing and come first, so most documents are done
-  without meeting anyone, and a document that differs from its group in more than
-  H segments never meets the group.
+* In most bands there are more segments than the H + 1 needed, by the part ``SPARE``.
+  Of all, a document may leave out those it shares with the most others, down to
+  H + 1. Segments that nobody shares cost nothing and come first, so most documents
+  are done without meeting anyone.
 * Small sets would have segments of a few shingles, which many documents share by
   chance. They have few large segments instead, indexed whole and with each one
   shingle left out; then a pair need only agree on a segment up to one shingle.
 
-Candidates are verified on their texts. Equal sets are joined first and then
+Candidates are verified on the words of their texts. Equal sets are joined first and then
 stand as one document. In each index entry, all documents are compared with the
 most typical one; what is connected by that needs no further comparison, so a
 large group of near copies costs one comparison each and not one per pair. Only
@@ -42,8 +41,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.components import components
-from tabreg.llm.shared import kept
-from tabreg.llm.text import PrefixHash, add_columns, mixed, shingles, texts, word_hashes, words
+from tabreg.llm.shared import broadcast_if_few, kept
+from tabreg.llm.text import PrefixHash, add_columns, mixed, shingles, texts, word_hashes, word_numbers, words
 from tabreg.sources.tables import read_table
 
 WORDS = 3
@@ -51,6 +50,8 @@ SIMILAR = 90  # percent
 BAND_RATIO = 1.5
 # Up to this many differences, sets have large segments with one shingle left out.
 FEW_DIFFERENCES = 3
+# Segments beyond those needed. More of them leave more to choose from and to index.
+SPARE = 0.25
 
 # Bits of the sketch that rules out pairs before their texts are compared.
 SKETCH = 512
@@ -71,12 +72,33 @@ def shingle_sets(column: pa.Array, n: int = WORDS) -> tuple[np.ndarray, np.ndarr
         begin = np.searchsorted(row, short)
         whole = mixed(PrefixHash(hashes).spans(begin, begin + count[short]) + count[short].astype(np.uint64))
         found, owner = np.concatenate([found, whole]), np.concatenate([owner, short])
+    return _distinct(found, owner, len(column))
+
+
+def _distinct(found: np.ndarray, owner: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each row, sorted, and where each row's begin."""
     order = np.lexsort((found, owner))
     found, owner = found[order], owner[order]
     new = np.ones(len(found), dtype=bool)
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
     found, owner = found[new], owner[new]
-    return found, np.searchsorted(owner, np.arange(len(column) + 1))
+    return found, np.searchsorted(owner, np.arange(rows + 1))
+
+
+def numbered_sets(column: pa.Array, n: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``shingle_sets``, with numbers that stand for the very words; they hold for this column only."""
+    data, offsets = texts(pc.ascii_lower(pc.fill_null(column, "")))
+    start, end, row = words(data, offsets)
+    distinct, number = word_numbers(data, start, end)
+    begin = np.searchsorted(row, np.arange(len(column) + 1))
+    left = begin[1:][row] - np.arange(len(row))  # words from here to the end of the text
+    first = np.flatnonzero((left >= n) | ((left < n) & (np.arange(len(row)) == begin[row])))
+    code = number[first]
+    for i in range(1, n):
+        inside = i < left[first]
+        following = np.where(inside, number[np.where(inside, first + i, first)], len(distinct))
+        code = pa.array(code * (len(distinct) + 1) + following).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return _distinct(code, row[first], len(column))
 
 
 class Bands:
@@ -90,7 +112,9 @@ class Bands:
         self.edges = np.array(edges)
         self.differences = (self.edges[1:] - 1) * (100 - similar) // similar
         self.few = self.differences <= FEW_DIFFERENCES
-        self.segments = np.where(self.few, (self.differences + 2) // 2, 2 * (self.differences + 1))
+        self.segments = np.where(
+            self.few, (self.differences + 2) // 2, np.ceil((1 + SPARE) * (self.differences + 1)).astype(np.int64)
+        )
 
     def of(self, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """(rows, band) of the band that each size lies in, then of the band below where it has partners."""
@@ -164,24 +188,27 @@ def index_entries(docs: DataFrame, bands: Bands, width: int = WORDS) -> DataFram
 
 
 def shared_entries(docs: DataFrame, sets: DataFrame, bands: Bands, width: int = WORDS) -> DataFrame:
-    """The entries under which documents must meet: key, doc_id, n, sketch and ``typical`` (lower is more typical)."""
-    entries = index_entries(docs, bands, width)
-    met = entries.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    # Of equal sets one document stays; entries left alone by that are dropped again.
-    firsts = sets.filter("doc_id = first").select("doc_id", "n", "sketch").distinct()
-    shared = kept(entries.join(met.select("key"), "key").join(firsts.select("doc_id"), "doc_id").distinct())
-    popular = shared.groupBy("key").agg(F.count("*").alias("sharers")).filter("sharers > 1")
+    """The entries under which documents must meet: key, doc_id and ``typical`` (lower is more typical)."""
+    # Windows count and select in a single shuffle of all entries; a join would take two.
+    alike = Window.partitionBy("key")
+    shared = (
+        index_entries(docs, bands, width)
+        .select("key", "doc_id", *[f("doc_id").over(alike).alias(n) for f, n in ((F.count, "sharers"), (F.min, "low"), (F.max, "high"))])
+        .filter("low < high")
+        .drop("low", "high")
+    )
+    # Of equal sets one document stays.
+    firsts = sets.filter("doc_id = first").select("doc_id").distinct()
     band = F.col("key").bitwiseAND(63).cast("int") + 1
     look = lambda values: F.element_at(F.array(*[F.lit(int(v)) for v in values[:64]]), band)
     mine = Window.partitionBy("doc_id", "band")
     return (
-        shared.join(popular, "key")
+        shared.join(firsts, "doc_id")
         .withColumn("band", band)
         .withColumn("alone", look(bands.segments) - F.count("*").over(mine))
         .withColumn("rank", F.row_number().over(mine.orderBy("sharers", "key")))
         .filter(look(bands.few).cast("boolean") | (F.col("rank") <= look(bands.differences) + 1 - F.col("alone")))
         .select("key", "doc_id", F.col("alone").alias("typical"))
-        .join(firsts, "doc_id")
     )
 
 
@@ -192,19 +219,21 @@ def may_be_similar(similar: int) -> Column:
     return sizes_fit & ((100 + similar) * bits <= (100 - similar) * (F.col("n") + F.col("other_n")))
 
 
-def verified(pairs: DataFrame, candidates: DataFrame, similar: int = SIMILAR, width: int = WORDS) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, similar: int = SIMILAR, width: int = WORDS) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
+    ids = kept(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    candidates = kept(docs.select("doc_id", "text").join(broadcast_if_few(ids), "doc_id", "left_semi"))
     text = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
 
     def compare(block: pa.RecordBatch) -> list[pa.Array]:
-        sides = [shingle_sets(block.column(c), width) for c in ("text_a", "text_b")]
-        sizes = [np.diff(offsets) for _, offsets in sides]
-        rows = np.concatenate([np.repeat(np.arange(block.num_rows), size) for size in sizes])
-        both = np.concatenate([found for found, _ in sides])
-        order = np.lexsort((both, rows))
-        both, rows = both[order], rows[order]
-        same = np.bincount(rows[1:][(both[1:] == both[:-1]) & (rows[1:] == rows[:-1])], minlength=block.num_rows)
-        return [pa.array(100 * same >= similar * (sizes[0] + sizes[1] - same))]
+        rows = block.num_rows
+        found, offsets = numbered_sets(pa.concat_arrays([block.column("text_a"), block.column("text_b")]), width)
+        size = np.diff(offsets)
+        pair = np.repeat(np.arange(2 * rows) % rows, size)
+        order = np.lexsort((found, pair))
+        found, pair = found[order], pair[order]
+        same = np.bincount(pair[1:][(found[1:] == found[:-1]) & (pair[1:] == pair[:-1])], minlength=rows)
+        return [pa.array(100 * same >= similar * (size[:rows] + size[rows:] - same))]
 
     joined = pairs.join(text("a"), "a").join(text("b"), "b")
     return add_columns(joined, "similar boolean", compare, keep=["a", "b", "text_b"], text="text_a").filter("similar").select("a", "b")
@@ -213,22 +242,23 @@ def verified(pairs: DataFrame, candidates: DataFrame, similar: int = SIMILAR, wi
 def similar_links(docs: DataFrame, sets: DataFrame, similar: int = SIMILAR, width: int = WORDS) -> DataFrame:
     """Links (a, b) that connect all documents with similar but different sets."""
     entries = kept(shared_entries(docs, sets, Bands(similar), width))
-    best = F.min_by(F.struct("doc_id", "n", "sketch"), F.struct("typical", "doc_id"))
-    hubs = entries.groupBy("key").agg(best.alias("hub")).select("key", "hub.*").toDF("key", "b", "other_n", "other_sketch")
-    to_hub = (
-        entries.join(hubs, "key")
-        .filter((F.col("doc_id") != F.col("b")) & may_be_similar(similar))
-        .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
+    sketches = sets.filter("doc_id = first").select("doc_id", "n", "sketch").distinct()
+    hubs = entries.groupBy("key").agg(F.min_by("doc_id", F.struct("typical", "doc_id")).alias("hub"))
+    met = entries.join(hubs, "key").filter("doc_id <> hub").select("doc_id", "hub").distinct()
+    to_hub = kept(
+        met.join(sketches, "doc_id")
+        .join(sketches.toDF("hub", "other_n", "other_sketch"), "hub")
+        .filter(may_be_similar(similar))
+        .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
         .distinct()
     )
-    candidates = kept(docs.select("doc_id", "text").join(entries.select("doc_id").distinct(), "doc_id", "left_semi"))
-    to_hub = kept(to_hub)
-    links = kept(verified(to_hub, candidates, similar, width))
+    links = kept(verified(to_hub, docs, similar, width))
 
     groups = components(links).select(F.col("node").alias("doc_id"), "component")
     apart = entries.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = kept(apart.join(split.select("key"), "key").select("key", "doc_id", "n", "sketch", "component"))
+    apart = apart.join(split.select("key"), "key").select("key", "doc_id", "component")
+    apart = kept(apart.join(sketches, "doc_id").select("key", "doc_id", "n", "sketch", "component"))
     others = apart.toDF("other_key", "b", "other_n", "other_sketch", "other_component")
     unlinked = (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other_component"))
     rest = (
@@ -237,7 +267,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, similar: int = SIMILAR, widt
         .distinct()
         .join(to_hub, ["a", "b"], "left_anti")
     )
-    return links.union(verified(rest, candidates, similar, width))
+    return links.union(verified(kept(rest), docs, similar, width))
 
 
 def similarity_groups(docs: DataFrame, similar: int = SIMILAR, width: int = WORDS) -> DataFrame:

@@ -21,6 +21,15 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Rows of an id or two that may be sent to every task, some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(ids: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``ids``, marked for broadcast if there are at most ``limit``; otherwise Spark joins them by shuffle."""
+    return F.broadcast(ids) if ids.count() <= limit else ids
+
+
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -59,3 +59,10 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100 + i, 200) for i in range(20)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {i: 1 for i in range(1, 41)} | {i: 100 for i in [*range(100, 120), 200]}
+
+
+@pytest.mark.parametrize("letters", [1024, 4096])
+def test_words_that_polynomial_hashes_confuse_stay_apart(spark, letters):
+    word = "".join("ab"[i.bit_count() % 2] for i in range(letters))
+    texts = [word, word.translate(str.maketrans("ab", "ba")), f"{word} c d", f"{word} c d"]
+    check(frame(spark, texts), texts)
