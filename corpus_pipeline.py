@@ -32,8 +32,14 @@ def require_one_text_per_id(docs: DataFrame) -> None:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; gibberish, other languages and texts without letters go."""
+    """Documents in one of the corpus's languages; gibberish, other languages and texts without letters go.
+
+    The languages are learned from the documents that name theirs. If none does, nothing
+    is known to judge by, and all documents stay.
+    """
     filters = language_id.learn_filters(docs)
+    if not filters.languages:
+        return docs
     rows = docs.select(F.struct("*").alias("row"), "text")
     return language_id.identify(rows, filters, keep=["row"]).filter(F.col("known") >= language_id.LEAST_KNOWN).select("row.*")
 

@@ -43,6 +43,17 @@ def test_language_stage_rejects_what_is_in_no_known_language(spark, data_dir):
     assert left.filter("doc_id < 0").count() == 0
 
 
+def test_documents_stay_if_none_names_its_language(spark, data_dir, no_docs):
+    docs = frame(spark, [sentence(i, 30) for i in range(20)], dict.fromkeys(range(20)))
+    assert corpus_pipeline.known_language(spark, docs, f"{data_dir}/sf0.001").count() == 20
+
+
+def test_no_documents_pass_all_stages(spark, data_dir, tmp_path, no_docs):
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_a_copy_with_some_text_added_goes(spark, data_dir):
     base = sentence(3, 200)
     docs = frame(spark, [base, f"{base} {sentence(4, 30)}", f"{base} {sentence(5, 80)}"])
