@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -48,6 +49,8 @@ SHARD_TOKENS = 1 << 22
 TEXT_BYTES = 4 << 20
 # Pieces of text whose ids a task remembers, at most; twice as many for a moment.
 REMEMBERED = 400_000
+# Pieces encoded as one text.
+JOINED = 50
 # Shards whose first positions are sent to every task rather than joined by shuffle, at most.
 FEW_SHARDS = 100_000
 
@@ -55,6 +58,8 @@ _SOLID = np.zeros(256, dtype=bool)
 _SOLID[0x21:0x7F] = True
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+# Pieces that begin with a space before a solid character and end with a solid one.
+_INNER = re.compile(r" [!-~](.*[!-~])?", re.DOTALL).fullmatch
 
 
 def _separable(definition: str) -> bool:
@@ -81,6 +86,10 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.separable = _separable(definition)
+        # A byte-level token has a character for each of its bytes.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.sizes[i] = len(token)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -94,15 +103,33 @@ class Encoder:
         starts[offsets] = True
         return np.flatnonzero(starts)
 
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
+        tokens = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(t.ids, dtype="<u4").tobytes() for t in tokens]
+
+    def _joined(self, pieces: list[str]) -> list[bytes]:
+        """The same for pieces that may follow each other in a text, which saves most of the time for short ones."""
+        ids = b"".join(self._encoded(["".join(pieces[i : i + JOINED]) for i in range(0, len(pieces), JOINED)]))
+        reached = np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
+        ends = np.cumsum([len(p.encode()) for p in pieces])
+        last = np.searchsorted(reached, ends)
+        if len(pieces) and (last[-1] != len(reached) - 1 or not np.array_equal(reached[last], ends)):
+            return self._encoded(pieces)  # the vocabulary lacks some of the bytes
+        edges = [0, *(4 * (last + 1)).tolist()]
+        return [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]
+
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each piece."""
+        """Little-endian 32-bit ids of each piece, remembered or new."""
         if len(self.recent) > REMEMBERED:
             self.older, self.recent = self.recent, {}
         found = [self.recent.get(p) or self.older.get(p) for p in pieces]
         new = [i for i, ids in enumerate(found) if ids is None]
-        encoded = self.tokenizer.encode_batch_fast([pieces[i] for i in new], add_special_tokens=False)
-        for i, tokens in zip(new, encoded):
-            found[i] = np.array(tokens.ids, dtype="<u4").tobytes()
+        inner = [i for i in new if self.separable and _INNER(pieces[i])]
+        outer = set(new).difference(inner)
+        for some, encode in ((inner, self._joined), (sorted(outer), self._encoded)):
+            for i, ids in zip(some, encode([pieces[i] for i in some])):
+                found[i] = ids
         self.recent.update((p, ids) for p, ids in zip(pieces, found) if len(p) < 64)
         return found
 
