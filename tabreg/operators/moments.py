@@ -184,8 +184,16 @@ def _partition_sums(group_cols: list[str], value_cols: list[str], shift: np.ndar
 
 
 def _aggregate_batches(df, group_cols, value_cols, shift, max_groups) -> list[dict]:
+    grouped = grouped_sums(df, group_cols, value_cols, shift)
+    return _collect_groups(grouped.withColumn("sums", array_to_vector("sums")), group_cols, len(value_cols), max_groups)
+
+
+def grouped_sums(df: DataFrame, group_cols: list[str], value_cols: list[str], shift: list[float]) -> DataFrame:
     """Sums per group from Arrow batches: one matrix product per batch and group in each task.
 
+    A row per group: its columns, ``n``, ``sums`` (of the values less ``shift``, then of their
+    products, upper triangle by rows), and vectors of the smallest and largest values, ``lo`` and ``hi``.
+
     Every task reduces its rows to one row per group (count, sums of values and
     of their products, min and max); only those partial rows are shuffled and
     added up, with ``Summarizer``, per group.
@@ -205,15 +213,14 @@ def _aggregate_batches(df, group_cols, value_cols, shift, max_groups) -> list[di
     )
     low = Summarizer.metrics("min").summary(array_to_vector(F.col("lo")))
     high = Summarizer.metrics("max").summary(array_to_vector(F.col("hi")))
-    grouped = partial.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(
+    return partial.groupBy(*[F.col(f"`{g}`") for g in group_cols]).agg(
         added.alias("a"), low.alias("l"), high.alias("h")
     ).select(
         *[F.col(f"`{g}`") for g in group_cols],
-        F.get(vector_to_array(F.col("a.sum")), 0).alias("n"),
-        array_to_vector(F.slice(vector_to_array(F.col("a.sum")), 2, q + q * (q + 1) // 2)).alias("sums"),
+        F.round(F.get(vector_to_array(F.col("a.sum")), 0)).alias("n"),
+        F.slice(vector_to_array(F.col("a.sum")), 2, q + q * (q + 1) // 2).alias("sums"),
         F.col("l.min").alias("lo"), F.col("h.max").alias("hi"),
     )
-    return _collect_groups(grouped, group_cols, q, max_groups)
 
 
 ENGINES = {"batches": _aggregate_batches, "rows": _aggregate_rows}
