@@ -7,11 +7,12 @@ optional ``e``/``E`` exponent. Anything else -- ``NaN``, ``Infinity``, ``1,5``,
 Everything here is a JVM column expression, so it stays inside whole-stage code
 generation.
 
-The test is "only the characters ``0-9 . e E + -`` and Spark's cast succeeds":
-the cast follows Java's double grammar, which restricted to those characters
-is exactly the literal above (``NaN``, ``Infinity``, hex and type suffixes all
-need other letters), and a character translation is much cheaper per row than
-a regular expression. ``NUMBER_LITERAL`` states the same rule as a pattern.
+The test is "only the characters ``0-9 . e E + -`` and white space, and Spark's cast
+succeeds": the cast follows Java's double grammar and ignores white space around the
+number, which restricted to those characters is exactly the literal above (``NaN``,
+``Infinity``, hex and type suffixes all need other letters), and a character
+translation is much cheaper per row than a regular expression. ``NUMBER_LITERAL``
+states the same rule as a pattern.
 """
 
 from __future__ import annotations
@@ -38,14 +39,9 @@ def trimmed(c: Column) -> Column:
 LITERAL_CHARS = "0123456789.eE+-"
 
 
-def _literal_chars_only(t: Column) -> Column:
-    return F.translate(t, LITERAL_CHARS, "") == ""
-
-
 def parse_number(c: Column) -> Column:
     """The value of a decimal or exponent literal, else null; null too if no double can hold it (``1e400``)."""
-    t = trimmed(c)
-    value = F.when(_literal_chars_only(t), t.try_cast("double"))
+    value = F.when(F.translate(c, LITERAL_CHARS + WHITE_SPACE, "") == "", c.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
@@ -69,35 +65,27 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
-# SQL-text forms of the same rules. A whole expression is sent to Spark in one
-# call, which keeps building wide projections (one parse per field) cheap.
+# SQL-text forms for tables with many fields. A whole expression is sent to Spark in one
+# call, which keeps building wide projections cheap. ``text_value_sql`` does all the
+# parsing; the others take its column, so that no field is parsed twice.
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _trimmed_sql(name: str) -> str:
-    return f"trim(BOTH '{_WHITE_SPACE_SQL}' FROM {_ident(name)})"
-
-
-def parse_number_sql(name: str) -> str:
-    t = _trimmed_sql(name)
-    value = f"CASE WHEN translate({t}, '{LITERAL_CHARS}', '') = '' THEN try_cast({t} AS DOUBLE) END"
-    return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
-
-
-def is_bad_sql(name: str) -> str:
-    t = _trimmed_sql(name)
-    return f"({_ident(name)} IS NOT NULL AND {t} <> '' AND ({parse_number_sql(name)}) IS NULL)"
+def text_value_sql(name: str) -> str:
+    """The number that the text column ``name`` holds, infinite if it is too large for a double; else null."""
+    text = _ident(name)
+    return f"CASE WHEN translate({text}, '{LITERAL_CHARS}{_WHITE_SPACE_SQL}', '') = '' THEN try_cast({text} AS DOUBLE) END"
 
 
-def parse_number_by_name(name: str) -> Column:
-    """``parse_number`` of the column ``name``, built in one call."""
-    return F.expr(parse_number_sql(name))
+def finite_sql(value: str) -> str:
+    """The parsed column ``value`` without infinities."""
+    v = _ident(value)
+    return f"CASE WHEN abs({v}) < double('Infinity') THEN {v} END"
 
 
-def bad_count_by_names(names: list[str]) -> Column:
-    """Number of present-but-unparseable fields among the named columns, as an int."""
-    if not names:
-        return F.lit(0)
-    terms = " + ".join(f"CAST({is_bad_sql(n)} AS INT)" for n in names)
-    return F.expr(f"CAST({terms} AS INT)")
+def bad_count_sql(fields: dict[str, str]) -> str:
+    """Number of fields that hold text but no number, as an int; ``fields`` maps text columns to parsed ones."""
+    blank = lambda c: f"trim(BOTH '{_WHITE_SPACE_SQL}' FROM {_ident(c)}) = ''"
+    terms = [f"CAST(({finite_sql(v)}) IS NULL AND {_ident(c)} IS NOT NULL AND NOT {blank(c)} AS INT)" for c, v in fields.items()]
+    return f"CAST({' + '.join(terms) or 0} AS INT)"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabreg.functions.parsing import bad_count_by_names, is_bad, parse_number, parse_number_by_name
+from tabreg.functions.parsing import bad_count_sql, finite_sql, is_bad, parse_number, text_value_sql
 
 
 class SchemaError(ValueError):
@@ -56,18 +56,19 @@ def type_record(raw: DataFrame, schema: T.StructType) -> DataFrame:
     names = resolve_names(raw.columns, schema.fieldNames())
     spelling = {v: k for k, v in names.items()}
     numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.NumericType)}
+    # Every field is parsed here, once; what follows looks at the parsed values.
+    parsed = {c: f"_value of {c}" for c in raw.columns if spelling.get(c, c) in numeric}
+    values = raw.select("*", *[F.expr(text_value_sql(c)).alias(v) for c, v in parsed.items()])
     out = []
-    bad = []
     for c in raw.columns:
         name = spelling.get(c, c)
-        if name in numeric:
-            out.append(parse_number_by_name(c).cast(schema[name].dataType).alias(name))
-            bad.append(c)
+        if c in parsed:
+            out.append(F.expr(finite_sql(parsed[c])).cast(schema[name].dataType).alias(name))
         elif c in spelling:
             out.append(F.col(f"`{c}`").cast(schema[name].dataType).alias(name))
         else:
             out.append(F.col(f"`{c}`"))
-    return raw.select(*out, bad_count_by_names(bad).alias("bad_fields"))
+    return values.select(*out, F.expr(bad_count_sql(parsed)).alias("bad_fields"))
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

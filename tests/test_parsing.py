@@ -1,16 +1,11 @@
 import hashlib
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabreg.functions.hashing import split_bucket, split_side
-from tabreg.functions.parsing import (
-    bad_count_by_names,
-    is_bad,
-    is_missing,
-    is_padded,
-    parse_number,
-    parse_number_by_name,
-)
+from tabreg.functions.parsing import is_bad, is_missing, is_padded, parse_number
+from tabreg.operators.schema import type_record
 
 # Raw numeric fields as they occur in dirty hourly files.
 CASES = [
@@ -18,7 +13,7 @@ CASES = [
     (".5", 0.5, "good"), ("+2", 2.0, "good"), ("-3", -3.0, "good"), ("\t7\n", 7.0, "padded"),
     ("abc", None, "bad"), ("n/a", None, "bad"), ("NaN", None, "bad"), ("Infinity", None, "bad"),
     ("?", None, "bad"), ("1,5", None, "bad"), ("null", None, "bad"), ("-", None, "bad"),
-    ("#REF!", None, "bad"), ("1d", None, "bad"), ("0x10", None, "bad"), ("1e", None, "bad"),
+    ("#REF!", None, "bad"), ("1 5", None, "bad"), ("1e400", None, "bad"), ("-1e400", None, "bad"), ("1d", None, "bad"), ("0x10", None, "bad"), ("1e", None, "bad"),
     ("", None, "missing"), ("   ", None, "missing"), (None, None, "missing"),
 ]
 
@@ -26,9 +21,10 @@ CASES = [
 def test_number_rule(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "x string")
     x = F.col("x")
-    rows = df.select(
-        parse_number(x).alias("a"), parse_number_by_name("x").alias("b"), is_bad(x).alias("bad"),
-        is_missing(x).alias("missing"), is_padded(x).alias("padded"), bad_count_by_names(["x"]).alias("n"),
+    record = T.StructType([T.StructField("b", T.DoubleType())])
+    rows = type_record(df.withColumn("B", x), record).select(
+        parse_number(x).alias("a"), "b", is_bad(x).alias("bad"),
+        is_missing(x).alias("missing"), is_padded(x).alias("padded"), F.col("bad_fields").alias("n"),
     ).collect()
     for (text, value, kind), r in zip(CASES, rows):
         assert r["a"] == value and r["b"] == value, text
