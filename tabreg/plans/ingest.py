@@ -67,12 +67,14 @@ def ingest_hours_job(spark: SparkSession, root: str) -> DataFrame:
     return res.typed.select(*cols, "bad_fields")
 
 
-def ingest_csv(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Typed hourly rows of CSV files, with or without the date column (one folder per layout).
+def ingest_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Typed hourly rows of the CSV files under ``path``, each with or without the date column.
 
-    The typed table, quarantined rows and counts are written as for other raw rows.
+    ``line_breaks`` tells that quoted fields may hold some (see ``csv_scan_layouts``). The typed table, quarantined rows and counts are written as for other raw rows.
     """
-    raw = csv_scan_layouts(spark, folders, RECORD_NAMES)
+    raw = csv_scan_layouts(spark, path, RECORD_NAMES, line_breaks)
+    if EXTRA_DATE not in raw.columns:
+        raw = raw.withColumn(EXTRA_DATE, F.lit(None).cast("string"))
     return ingest_hours(spark, raw, new_run_dir(spark, "ingest-csv")).typed.select(*TYPED_COLUMNS, "bad_fields")
 
 
