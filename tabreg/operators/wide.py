@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions import targets
 from tabreg.functions.parsing import is_finite
-from tabreg.operators.linear import min_norm_solve, usable_rows
+from tabreg.operators.linear import UNKNOWN, min_norm_solve, usable_rows
 from tabreg.operators.moments import grouped_sums
 from tabreg.sources.runs import work_root
 
@@ -48,6 +48,8 @@ class WideModel:
     category: str
     numeric: list[str]
     slopes: np.ndarray  # per unit of each numeric column
+    means: np.ndarray  # of the numeric columns over training rows
+    deviations: np.ndarray  # their sample deviations
     intercept: float  # of a category without a level
     unknown: float  # level of null and unseen values
     n: int
@@ -67,21 +69,54 @@ class WideModel:
         return df.join(known, F.col(f"`{self.category}`") == F.col("_value"), "left").withColumn(output, prediction).drop("_value", "_level")
 
     def index(self) -> DataFrame:
-        """value, ``slot`` and n: categories by descending count, ties in code-point order, then null."""
+        """value, ``slot`` and n: categories by descending count, ties in code-point order, then null for all others."""
         order = Window.orderBy(F.col("value").isNull(), F.desc("n"), "value")
-        return self.levels.select("value", (F.row_number().over(order) - 1).cast("long").alias("slot"), "n")
+        return self._with_null().select("value", (F.row_number().over(order) - 1).cast("int").alias("slot"), "n")
+
+    def _with_null(self) -> DataFrame:
+        null = self.levels.sparkSession.createDataFrame([(None, 0, 0.0)], self.levels.schema)
+        return self.levels.union(null).groupBy("value").agg(F.sum("n").alias("n"), F.sum("level").alias("level"))
+
+    def slots(self) -> DataFrame:
+        """Every feature slot, categories by index and then numeric columns, as in a matrix of all slots.
+
+        slot, name, mean, variance, ``weight`` on the standardized slot, and slope (numeric columns only).
+        """
+        n, share = float(self.n), F.col("n") / float(self.n)
+        variance = share * (1 - share) * (n / (n - 1) if n > 1 else float("nan"))
+        categories = self.index().join(self._with_null().select(F.col("value").alias("of"), "level"), F.col("value").eqNullSafe(F.col("of")))
+        first = categories.select(
+            "slot",
+            F.coalesce("value", F.lit(UNKNOWN)).alias("name"),
+            share.alias("mean"),
+            variance.alias("variance"),
+            (F.col("level") * F.sqrt(variance)).alias("weight"),
+            F.lit(None).cast("double").alias("slope"),
+        )
+        width = categories.count()
+        rows = [
+            (width + i, name, float(m), float(d) ** 2, float(b * d), float(b) if d else None)
+            for i, (name, m, d, b) in enumerate(zip(self.numeric, self.means, self.deviations, self.slopes))
+        ]
+        return first.union(self.levels.sparkSession.createDataFrame(rows, first.schema))
+
+    def mean_fit(self) -> float:
+        """What the model fits, before the target is transformed back, where every slot has its training mean."""
+        level = self.levels.agg(F.sum(F.col("level") * F.col("n")) / self.n).first()[0]
+        return self.intercept + float(self.slopes @ self.means) + level
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         meta = {k: getattr(self, k) for k in ("category", "numeric", "intercept", "unknown", "n", "target")}
-        text = json.dumps(meta | {"slopes": self.slopes.tolist()})
+        text = json.dumps(meta | {k: getattr(self, k).tolist() for k in ("slopes", "means", "deviations")})
         self.levels.write.mode("errorifexists").parquet(f"{path}/levels")
         self.levels.sparkSession.createDataFrame([(text,)], "value string").write.mode("errorifexists").text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WideModel:
         meta = json.loads(spark.read.text(f"{path}/meta", wholetext=True).first()["value"])
-        return cls(levels=spark.read.parquet(f"{path}/levels"), slopes=np.array(meta.pop("slopes"), dtype=float), **meta)
+        arrays = {k: np.array(meta.pop(k), dtype=float) for k in ("slopes", "means", "deviations")}
+        return cls(levels=spark.read.parquet(f"{path}/levels"), **arrays, **meta)
 
 
 def within_scatter(groups: DataFrame, q: int) -> np.ndarray:
@@ -146,4 +181,5 @@ def fit_wide(df: DataFrame, category: str, numeric: list[str], label: str, targe
     levels = levels.select("value", "n", (F.col("free") - F.lit(centre)).alias("level"))
     null = levels.where("value is null").first()
     intercept = float(mean[-1] + centre - slopes @ mean[:-1])
-    return WideModel(levels, category, list(numeric), slopes, intercept, null["level"] if null else 0.0, n, target)
+    deviations = scale * np.sqrt(n / max(n - 1, 1))
+    return WideModel(levels, category, list(numeric), slopes, mean[:-1], deviations, intercept, null["level"] if null else 0.0, n, target)

@@ -27,8 +27,9 @@ from tabreg.functions.parsing import trimmed
 from tabreg.operators import linear
 from tabreg.operators.linear import LinearModel, fit_least_squares, usable_rows
 from tabreg.operators.metrics import error_metrics
-from tabreg.operators.moments import group_moments, merge_keys, select_values, subset
+from tabreg.operators.moments import CategoryLimitError, group_moments, merge_keys, select_values, subset
 from tabreg.operators.schema import resolve_names, type_record
+from tabreg.operators.wide import WideModel, fit_wide
 from tabreg.record import CATEGORICAL, KEY, LABEL, LEAKY, MODEL_NUMERICS, record_schema
 from tabreg.sources.runs import new_run_dir, report_counts
 from tabreg.sources.tables import read_table, spread
@@ -75,8 +76,8 @@ def model_rows(typed: DataFrame, numeric: list[str] = MODEL_NUMERICS, target: st
 
 @dataclass
 class HourlyFit:
-    model: LinearModel
-    design: linear.Design
+    model: LinearModel | WideModel
+    design: linear.Design | None  # None for a model of more categories than one matrix takes
     rows: DataFrame  # usable rows, both sides, with ``split``
 
 
@@ -96,7 +97,10 @@ def fit_hourly(
     typed = staged_hours(spark, root) if stage else hours(spark, root)
     # The fit leaves unusable rows out by itself; filtering here would parse every field twice.
     train = typed if all_rows else typed.where(F.col("split") == "train")
-    model, design = fit_least_squares(train, [CATEGORICAL], numeric, LABEL, target=target)
+    try:
+        model, design = fit_least_squares(train, [CATEGORICAL], numeric, LABEL, target=target)
+    except CategoryLimitError:
+        model, design = fit_wide(train, CATEGORICAL, numeric, LABEL, target), None
     return HourlyFit(model, design, model_rows(typed, numeric, target))
 
 
@@ -130,7 +134,8 @@ def run_hourly_model(spark: SparkSession, root: str) -> HourlyRun:
     per-side counts are a small aggregation run only when they are read.
     """
     fit = fit_hourly(spark, root)
-    log.info("hourly model fitted on %d training rows, %d slots", fit.design.n, fit.design.width)
+    if fit.design:
+        log.info("hourly model fitted on %d training rows, %d slots", fit.design.n, fit.design.width)
     scored = fit.model.transform(fit.rows)
     predictions = one_per_instant(scored.select(KEY, "split", F.col(LABEL).alias("label"), "prediction"))
     return HourlyRun(fit, predictions, fit.rows.groupBy("split").count())
@@ -148,7 +153,10 @@ def hourly_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 def string_index(spark: SparkSession, root: str) -> DataFrame:
     """Index of each training color by descending count; null and unseen share index k."""
-    blk = fit_hourly(spark, root, stage=False).model.blocks[0]
+    model = fit_hourly(spark, root, stage=False).model
+    if isinstance(model, WideModel):
+        return model.index().select(F.col("value").alias("color"), F.col("slot").cast("double").alias("color_ind"), F.col("n").alias("train_rows"))
+    blk = model.blocks[0]
     rows = [(v, float(i), int(c)) for i, (v, c) in enumerate(zip(blk.values, blk.counts))]
     rows.append((None, float(len(blk.values)), int(blk.unknown_count)))
     return spark.createDataFrame(rows, "color string, color_ind double, train_rows bigint")
@@ -190,7 +198,10 @@ def _slot_names(design: linear.Design) -> list:
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Training mean and sample variance of every unscaled slot, from the fit's moments."""
-    d = fit_hourly(spark, root, stage=False).design
+    fit = fit_hourly(spark, root, stage=False)
+    if isinstance(fit.model, WideModel):
+        return fit.model.slots().select("slot", "name", "mean", "variance")
+    d = fit.design
     var = d.variance()
     rows = [(j, name, float(d.mean[j]), float(var[j])) for j, name in enumerate(_slot_names(d))]
     return spark.createDataFrame(rows, "slot int, name string, mean double, variance double")
@@ -215,7 +226,7 @@ def scaled_feature_summary(spark: SparkSession, root: str) -> DataFrame:
 def feature_width(spark: SparkSession, root: str) -> DataFrame:
     """Width of the assembled vector from the fitted index: k colors + unknown + 15 numerics."""
     m = fit_hourly(spark, root, stage=False).model
-    k = len(m.blocks[0].values)
+    k = m.levels.where("value is not null").count() if isinstance(m, WideModel) else len(m.blocks[0].values)
     p = len(m.numeric)
     return spark.createDataFrame([(k, p, k + 1 + p)], "categories bigint, numeric bigint, width bigint")
 
@@ -223,6 +234,9 @@ def feature_width(spark: SparkSession, root: str) -> DataFrame:
 def hourly_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Intercept and one named weight per slot; slopes on the original scale for numerics."""
     m = fit_hourly(spark, root, stage=False).model
+    if isinstance(m, WideModel):
+        intercept = spark.createDataFrame([("intercept", m.mean_fit(), None)], "term string, weight double, slope double")
+        return intercept.union(m.slots().select("name", "weight", "slope"))
     rows = [(None if t is None else str(t), w, s) for t, w, s in m.terms()]
     return spark.createDataFrame(rows, "term string, weight double, slope double")
 

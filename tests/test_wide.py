@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabreg.operators import linear
 from tabreg.operators.linear import fit_least_squares
 from tabreg.operators.wide import WideModel, fit_wide
+from tabreg.plans import hourly
 
 SCHEMA = "c string, x double, z double, k double, y double"
 
@@ -64,3 +66,18 @@ def test_saved_model_predicts_alike(spark, tmp_path):
     loaded = WideModel.load(spark, str(tmp_path / "model"))
     rows = loaded.transform(model.transform(df, "before"), "after").collect()
     assert all(r["before"] == r["after"] for r in rows)
+
+
+def test_hourly_reports_are_the_same_for_either_solver(spark, sf0001, monkeypatch):
+    jobs = [hourly.hourly_model_job, hourly.string_index, hourly.feature_summary, hourly.feature_width, hourly.hourly_model_coefficients]
+    expected = [job(spark, sf0001).collect() for job in jobs]
+    monkeypatch.setattr(linear.fit_design, "__defaults__", (*linear.fit_design.__defaults__[:-1], 3))
+    monkeypatch.setattr(linear.fit_least_squares, "__defaults__", (*linear.fit_least_squares.__defaults__[:-1], 3))
+    assert isinstance(hourly.fit_hourly(spark, sf0001).model, WideModel)
+    name = lambda r: tuple(str(v) for v in r if not isinstance(v, float))
+    for job, rows in zip(jobs, expected):
+        got = job(spark, sf0001)
+        assert got.columns == list(rows[0].asDict())
+        for a, b in zip(sorted(got.collect(), key=name), sorted(rows, key=name), strict=True):
+            for x, y in zip(a, b):
+                assert x == (pytest.approx(y, abs=1e-5, rel=1e-6) if isinstance(y, float) else y), (job.__name__, a, b)
