@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.hashing import split_bucket
 from tabreg.operators import linear
+from tabreg.operators.effects import item_effects
 from tabreg.operators.encoding import dictionary_values, distinct_values
 from tabreg.operators.linear import CategoryBlock, LinearModel
 from tabreg.operators.moments import GroupMoments, group_moments, merge_keys, select_values, subset
 from tabreg.plans.hourly import hours, model_rows, one_per_instant, staged_hours
-from tabreg.record import CATEGORICAL, KEY, LABEL, MODEL_NUMERICS, REQUEST_NUMERICS
+from tabreg.record import CATEGORICAL, EXTRA_DATE, KEY, LABEL, MODEL_NUMERICS, REQUEST_NUMERICS
 from tabreg.sources.runs import work_root
 
 CODES = ["season", "mnth", "hr", "weekday", "weathersit"]
@@ -202,3 +203,13 @@ def category_limits(df: DataFrame, columns: list[str], limits: tuple[int, ...] =
         "column", "category_limit", "distinct_values", "approx_distinct",
         (F.col("distinct_values") > F.col("category_limit")).alias("over_limit"), "rare_rows",
     )
+
+
+def color_effects_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each color adds to the count, compared only within the same calendar hour.
+
+    Season, weather and time of day are the same for all rows of an hour, so they can't
+    distort the comparison. Copies of a row count once.
+    """
+    rows = one_per_instant(hours(spark, root).select(KEY, EXTRA_DATE, "hr", CATEGORICAL, LABEL))
+    return item_effects(rows, [EXTRA_DATE, "hr"], CATEGORICAL, LABEL).withColumnRenamed("shared_groups", "shared_hours")
