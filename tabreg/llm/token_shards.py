@@ -46,7 +46,7 @@ from tabreg.sources.tables import read_table
 MAGIC = b"TOKENS01"
 SHARD_TOKENS = 1 << 22
 # Bytes of text encoded in one go.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 8 << 20
 # Pieces of text whose ids a task remembers, at most; twice as many for a moment.
 REMEMBERED = 400_000
 # Pieces encoded as one text.
@@ -123,14 +123,17 @@ class Encoder:
         """Little-endian 32-bit ids of each piece, remembered or new."""
         if len(self.recent) > REMEMBERED:
             self.older, self.recent = self.recent, {}
-        found = [self.recent.get(p) or self.older.get(p) for p in pieces]
-        new = [i for i, ids in enumerate(found) if ids is None]
+        found = list(map(self.recent.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i in missing:
+            found[i] = self.older.get(pieces[i])
+        new = [i for i in missing if found[i] is None]
         inner = [i for i in new if self.separable and _INNER(pieces[i])]
         outer = set(new).difference(inner)
         for some, encode in ((inner, self._joined), (sorted(outer), self._encoded)):
             for i, ids in zip(some, encode([pieces[i] for i in some])):
                 found[i] = ids
-        self.recent.update((p, ids) for p, ids in zip(pieces, found) if len(p) < 64)
+        self.recent.update((pieces[i], found[i]) for i in missing if len(pieces[i]) < 64)
         return found
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,15 +142,11 @@ class Encoder:
         edges = self._pieces(data, offsets)
         whole = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
         distinct = whole.cast(pa.large_string()).dictionary_encode()
-        ids = self._ids(distinct.dictionary.to_pylist())
-        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        piece = distinct.indices.to_numpy()
-        count = length[piece]
-        ends = np.cumsum(count)
-        tokens = flat[np.repeat((np.cumsum(length) - length)[piece] - ends + count, count) + np.arange(count.sum())]
+        ids = pa.array(self._ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1) // 4
+        tokens = np.frombuffer(ids.buffers()[2] or b"", "<u4", ends[-1])
         # Texts begin where pieces do; an empty text begins and ends at the same one.
-        before = np.concatenate([[0], ends])[np.searchsorted(edges, offsets)]
+        before = ends[np.searchsorted(edges, offsets)]
         return tokens, np.diff(before)
 
 
