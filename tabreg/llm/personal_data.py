@@ -4,7 +4,9 @@ Patterns find candidates of six kinds. E-mail addresses, IPv4 addresses, card
 numbers and phone numbers have a shape or a checksum that proves them, and count
 wherever they stand: an address part is at most 255, a card number passes the
 Luhn test. IBANs must pass the mod-97 test. Secrets such as tokens are mere
-strings of hexadecimal digits and count only with a word nearby that says so.
+strings of letters and digits: 32 or more hexadecimal digits in either case, or 20
+or more of any kind with a digit between letters. They count only with a word
+nearby that says so.
 
 Every span has a score: a start value per kind, raised when one of the kind's
 context words stands within ``NEARBY`` characters. Spans scoring below
@@ -89,8 +91,9 @@ _PATTERNS = {
     "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
-    "secret": re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])"),
+    "secret": re.compile(r"(?<![0-9A-Za-z])[0-9A-Za-z]{20,128}(?![0-9A-Za-z])"),
 }
+_KEY = re.compile(r"[0-9a-f]{32,}|[0-9A-F]{32,}|[0-9A-Za-z]*[A-Za-z][0-9]+[A-Za-z][0-9A-Za-z]*")
 _IBAN = re.compile(_iban_pattern())
 _DIGIT = re.compile("[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]+")
@@ -112,7 +115,7 @@ def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
     if kind == "secret":
-        return True
+        return _KEY.fullmatch(found) is not None
     digits = _NOT_DIGIT.sub("", found)
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 

@@ -42,6 +42,11 @@ def test_anchored_patterns_find_what_the_plain_ones_find():
         ("0" * 5000 + ".0.0.1", ["ip"]),
         ("token = 0123456789abcdef0123456789abcdef", ["secret"]),
         ("commit 0123456789abcdef0123456789abcdef", []),
+        ('TOKEN = "0123456789ABCDEF0123456789ABCDEF"', ["secret"]),
+        ("api key: q7Rt2LmXw9ZpK4vNc8Yb", ["secret"]),
+        ("build q7Rt2LmXw9ZpK4vNc8Yb", []),
+        ("password internationalisation2024", []),
+        ("secret 20240131235959202401", []),
         ("", []),
     ],
 )
@@ -64,7 +69,7 @@ def test_account_numbers_end_where_their_country_says(before, iban, after):
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 2_000_000, "1" * 2_000_000, "@" * 500_000, "+1" * 500_000, "DE12 " * 200_000):
+    for text in ("a" * 2_000_000, "1" * 2_000_000, "@" * 500_000, "+1" * 500_000, "DE12 " * 200_000, "a1" * 1_000_000, "token a1b " * 200_000):
         p.personal_spans(text)
 
 
