@@ -7,14 +7,19 @@ but learned from documents labelled good or bad:
 
 * Documents fall into strata by length, since a long text repeats words that a
   short one does not.
-* In each stratum, every rule tries its cutoffs from the loosest to the
-  strictest. A cutoff is safe while the exact binomial test says that, at the
-  chosen confidence, it rejects at most ``FALSE_REJECTION / rules`` of the good
-  documents of the stratum. Rejections only grow along the way, so stopping at
-  the first unsafe cutoff needs no further correction; the confidence is
-  divided by the number of rules and strata (Bonferroni).
-* Of the safe cutoffs the rule takes the one that separates bad from good best,
-  or none if no cutoff rejects more of the bad than of the good.
+* In each stratum, all rules tighten together along one path. A rule's cutoff comes
+  the earlier, the more frequent the documents that it rejects are among the bad ones
+  than among the rest. Documents labelled good have no part in laying the path, so
+  they can test it.
+* Each point of the path rejects the documents that reach any rule's cutoff there. It
+  is safe while the exact binomial test says that, at the chosen confidence, it
+  rejects at most ``FALSE_REJECTION`` of the good documents of the stratum.
+  Rejections only grow along the path, so stopping at the first unsafe point needs no
+  correction for the number of rules or cutoffs; the confidence is divided by the
+  number of strata (Bonferroni). With the defaults, 86 good documents can prove a
+  point that rejects none of them.
+* Of the safe points, the one that separates bad from good best is taken, or none if
+  no point rejects more of the bad than of the good.
 
 A stratum with too few labelled documents to prove anything rejects nothing.
 
@@ -39,6 +44,7 @@ MAX_REPEATED_SHARE = 50  # percent of the words
 FALSE_REJECTION = 0.05
 CONFIDENCE = 0.95
 CUTOFFS = 100  # a rule's cutoffs are 1/100, 2/100, ... 1
+EXPECTED = 10  # weight, in documents, of the assumption that shares are spread evenly
 BANDS = (150, 500, 1500)  # word counts that separate the strata
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -135,35 +141,74 @@ def most_rejections(n: Column, rate: float, doubt: float) -> Column:
     return F.aggregate(steps, begin, add)["k"]
 
 
-def safe_cutoffs(
-    counts: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, confidence: float = CONFIDENCE
-) -> DataFrame:
-    """The cutoff of each rule in each stratum that has one: stratum, rule, cutoff (1 to ``CUTOFFS``)."""
-    known = labels.filter("quality in (0, 1)").select(F.col("doc_id").alias("_id"), "quality")
+def _path(judgeable: DataFrame) -> DataFrame:
+    """Where on the path each share is rejected, higher is earlier: stratum, levels.
+
+    ``levels`` maps a rule to an array with an entry for each step from 0 to ``CUTOFFS``.
+    """
     steps = F.array(*[F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in RULES])
     reached = (
-        counts.filter("not base_failed")
-        .join(known, F.col("doc_id") == F.col("_id"))
+        judgeable.filter("not quality <=> 1")
         .select("stratum", "quality", F.explode(steps).alias("s"))
         .groupBy("stratum", "s.rule", "s.step")
-        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
+        .agg(F.count("*").alias("rest"), F.count("quality").alias("bad"))
     )
-    every = Window.partitionBy("stratum", "rule")
-    from_loosest = every.orderBy(F.desc("step"))
-    tests = len(RULES) * (len(BANDS) + 1)
+    # At most CUTOFFS + 1 entries for each stratum and rule.
+    counts = reached.groupBy("stratum", "rule").agg(F.collect_list(F.struct("step", "rest", "bad")).alias("at"))
+
+    def beyond(cutoff: Column, what: str) -> Column:
+        return F.aggregate("at", F.lit(0).cast("long"), lambda n, e: n + F.when(e["step"] >= cutoff, e[what]).otherwise(0))
+
+    def lift(cutoff: Column) -> Column:
+        evenly = EXPECTED * (1 - cutoff / (CUTOFFS + 1))
+        rest = (beyond(cutoff, "rest") + evenly) / (beyond(F.lit(0), "rest") + EXPECTED)
+        # Less one standard deviation, so that a few chance hits don't come first.
+        bad = beyond(cutoff, "bad") - F.sqrt(beyond(cutoff, "bad"))
+        return bad / F.greatest(beyond(F.lit(0), "bad"), F.lit(1)) / rest
+
+    cutoffs = F.sequence(F.lit(1), F.lit(CUTOFFS))
+    lifts = counts.select("stratum", "rule", F.transform(cutoffs, lift).alias("lifts"))
+    # A share that reaches a cutoff reaches all lower ones. Among shares that this puts level, higher ones
+    # come first, so that the path never skips a rule's stricter cutoffs.
+    best = lambda step: F.array_max(F.slice("lifts", 1, step)) + step * 1e-9
+    highest = F.transform(F.sequence(F.lit(0), F.lit(CUTOFFS)), lambda step: F.coalesce(best(step), F.lit(0.0)))
+    return lifts.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", highest))).alias("levels"))
+
+
+def safe_cutoffs(
+    counts: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, confidence: float = CONFIDENCE
+) -> DataFrame:
+    """The cutoff of each rule in each stratum that has one: stratum, rule, cutoff (1 to ``CUTOFFS``)."""
+    known = labels.filter("quality in (0, 1)").select(F.col("doc_id").alias("_id"), "quality")
+    judgeable = counts.filter("not base_failed").join(known, F.col("doc_id") == F.col("_id"), "left")
+    # One row per length band, so it can go to every task.
+    path = kept(_path(judgeable))
+    level = F.greatest(*[F.col("levels")[rule][_step(rule)] for rule in RULES])
+    every = Window.partitionBy("stratum")
+    from_first = every.orderBy(F.desc("level"))
     totals = (
-        reached.withColumn("n_good", F.sum("good").over(every))
+        judgeable.filter("quality is not null")
+        .join(F.broadcast(path), "stratum")
+        .groupBy("stratum", level.alias("level"))
+        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
+        .withColumn("n_good", F.sum("good").over(every))
         .withColumn("n_bad", F.sum("bad").over(every))
-        .withColumn("good_out", F.sum("good").over(from_loosest))
-        .withColumn("bad_out", F.sum("bad").over(from_loosest))
-        .filter("step > 0 and n_good > 0 and n_bad > 0")
-        .withColumn("limit", most_rejections(F.col("n_good"), false_rejection / len(RULES), (1 - confidence) / tests))
+        .withColumn("good_out", F.sum("good").over(from_first))
+        .withColumn("bad_out", F.sum("bad").over(from_first))
+        .filter("level > 0 and n_good > 0 and n_bad > 0")
+        .withColumn("limit", most_rejections(F.col("n_good"), false_rejection, (1 - confidence) / (len(BANDS) + 1)))
         .withColumn("gain", F.expr("bad_out / n_bad - good_out / n_good"))
     )
-    return (
+    chosen = (
         totals.filter("good_out <= limit and gain > 0")
-        .groupBy("stratum", "rule")
-        .agg(F.max_by("step", F.struct("gain", "step")).alias("cutoff"))
+        .groupBy("stratum")
+        .agg(F.max_by("level", F.struct("gain", "level")).alias("level"))
+    )
+    return (
+        path.join(chosen, "stratum")
+        .select("stratum", "level", F.explode("levels").alias("rule", "levels"))
+        .select("stratum", "rule", F.size(F.filter("levels", lambda x: x < F.col("level"))).alias("cutoff"))
+        .filter(F.col("cutoff") <= CUTOFFS)
     )
 
 
