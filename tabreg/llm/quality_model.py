@@ -13,10 +13,11 @@ positives are left. The final model minimises the non-negative unbiased risk
 with the logistic loss, so its output estimates the probability of being good.
 
 The model sees only measures of the text itself (shares of kinds of characters,
-word lengths, repetition), never ids, sources or languages. It is fitted on the
+word lengths, repetition), never ids, sources or languages. Their mean and spread and
+the class prior are statistics over all documents. The weights are fitted on the
 driver from the measures of at most about ``SAMPLE_DOCS`` positives and as many
-unlabelled documents, chosen by a hash of their id; measuring and scoring cover
-every document, whole texts each.
+unlabelled documents, chosen by a hash of their id. Scoring covers every document,
+whole texts each.
 
 Null and empty texts are measured as zeros and scored like any other. Without
 positives every score is 0.5. Repeated rows get equal scores.
@@ -24,6 +25,7 @@ positives every score is 0.5. Repeated rows get equal scores.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.llm.shared import kept
 from tabreg.llm.text import WHITE, add_columns, shingles, texts, word_hashes, words
 from tabreg.sources.tables import read_table
 
@@ -131,25 +134,34 @@ def _descend(gradient, size: int) -> np.ndarray:
     return w
 
 
-def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, least: float = 0.2) -> float:
-    """Share of positives in the mixture, from ranks by a positive-against-unlabelled classifier."""
+# Given weights and cuts, the share of the mixture that the weights rank at or above each cut.
+Ranked = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def _above(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return 1 - np.searchsorted(np.sort(x), cuts, "left") / len(x)
+
+
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, least: float = 0.2, ranked: Ranked | None = None) -> float:
+    """Share of positives in the mixture, from ranks by a positive-against-unlabelled classifier.
+
+    The mixture is ``unlabelled``, or whatever ``ranked`` counts if that is only a sample.
+    """
     rank = _descend(
         lambda w: -positive.T @ _sigmoid(-positive @ w) / len(positive) + unlabelled.T @ _sigmoid(unlabelled @ w) / len(unlabelled),
         positive.shape[1],
     )
-    p, u = np.sort(positive @ rank), np.sort(unlabelled @ rank)
+    p = positive @ rank
     cuts = np.quantile(p, np.linspace(0, 1 - least, 50))
-    above = lambda x: 1 - np.searchsorted(x, cuts, "left") / len(x)
-    return float(np.clip((above(u) / above(p)).min(), 0.01, 0.99))
+    mixture = ranked(rank, cuts) if ranked else _above(unlabelled @ rank, cuts)
+    return float(np.clip((mixture / _above(p, cuts)).min(), 0.01, 0.99))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-    """Minimise the non-negative risk; the prior is estimated unless given."""
-    mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0)
-    model = QualityModel(mean, np.where(scale > 1e-9, scale, 1.0), np.zeros(len(mean)), 0.0, 0.5)
+def fit(positive: np.ndarray, unlabelled: np.ndarray, model: QualityModel, ranked: Ranked | None = None) -> QualityModel:
+    """Minimise the non-negative risk; sets the prior, weights and bias of ``model``, which knows mean and scale."""
     ones = lambda x: np.column_stack([model.inputs(x), np.ones(len(x))])
     p, u = ones(positive), ones(unlabelled)
-    model.prior = estimated_prior(p, u) if prior is None else prior
+    model.prior = estimated_prior(p, u, ranked=ranked)
 
     def gradient(w: np.ndarray) -> np.ndarray:
         good, mixture = p @ w, u @ w
@@ -164,21 +176,49 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
     return model
 
 
-def _measured(docs: DataFrame, sample_docs: int) -> np.ndarray:
+def _sample(measured: DataFrame, sample_docs: int) -> np.ndarray:
     """Measures of about ``sample_docs`` documents at most."""
-    part = min(1.0, sample_docs / max(1, docs.count()))
+    part = min(1.0, sample_docs / max(1, measured.count()))
     draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    measure = lambda block: [pa.array(list(measures(block.column("text"))), pa.list_(pa.float64()))]
-    rows = add_columns(docs.filter(draw < part), "x array<double>", measure, keep=[]).toArrow()
-    width = len(measures(pa.array([""]))[0])
-    return np.array(rows.column("x").combine_chunks().flatten(), dtype=float).reshape(-1, width)
+    rows = measured.filter(draw < part).select("x").toArrow()
+    return np.array(rows.column("x").combine_chunks().flatten(), dtype=float).reshape(-1, _width())
+
+
+def _width() -> int:
+    return measures(pa.array([""])).shape[1]
+
+
+def _standard(measured: DataFrame) -> QualityModel:
+    """A model without weights that knows the mean and spread of all documents' measures."""
+    x = [F.col("x")[i] for i in range(_width())]
+    found = np.array(measured.agg(*[F.avg(v) for v in x], *[F.stddev_pop(v) for v in x]).first(), dtype=float)
+    mean, scale = found[: len(x)], found[len(x) :]
+    return QualityModel(mean, np.where(scale > 1e-9, scale, 1.0), np.zeros(len(x)), 0.0, 0.5)
+
+
+def _ranked(measured: DataFrame, model: QualityModel) -> Ranked:
+    """Ranks all documents, in one aggregation."""
+
+    def shares(weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        rank = F.lit(float(weights[-1]))
+        for i, (mean, scale, weight) in enumerate(zip(model.mean.tolist(), model.scale.tolist(), weights.tolist())):
+            rank = rank + F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (F.col("x")[i] - mean) / scale)) * weight
+        counts = [F.count_if(F.col("rank") >= cut) for cut in cuts.tolist()]
+        *above, every = measured.select(rank.alias("rank")).agg(*counts, F.count("*")).first()
+        return np.array(above) / every
+
+    return shares
 
 
 def learn(docs: DataFrame, good: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel | None:
     """Fit on the documents listed in ``good`` (doc_id) against all of ``docs``; None without any."""
-    docs = docs.select("doc_id", "text")
-    positive = _measured(docs.join(good.select("doc_id"), "doc_id", "left_semi"), sample_docs)
-    return fit(positive, _measured(docs, sample_docs)) if len(positive) else None
+    measure = lambda block: [pa.array(list(measures(block.column("text"))), pa.list_(pa.float64()))]
+    measured = kept(add_columns(docs.select("doc_id", "text"), "x array<double>", measure, keep=["doc_id"]))
+    positive = _sample(measured.join(good.select("doc_id"), "doc_id", "left_semi"), sample_docs)
+    if not len(positive):
+        return None
+    model = _standard(measured)
+    return fit(positive, _sample(measured, sample_docs), model, _ranked(measured, model))
 
 
 def score(docs: DataFrame, model: QualityModel | None, keep: list[str] | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
 """Language and quality models on documents held out from learning."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabreg.llm import language_id, quality_model
+from tests.llm.conftest import frame, sentence
 
 
 def test_languages_of_held_out_documents(spark, data_dir):
@@ -49,3 +51,19 @@ def test_estimated_prior_is_near_the_true_share(prior):
     draw = lambda n, at: np.column_stack([r.normal(at, 1, n), np.ones(n)])
     mixture = np.concatenate([draw(int(20_000 * prior), 2), draw(int(20_000 * (1 - prior)), -2)])
     assert quality_model.estimated_prior(draw(10_000, 2), mixture) == pytest.approx(prior, abs=0.08)
+
+
+def test_statistics_cover_all_documents_whatever_the_sample(spark):
+    texts = [sentence(i, 60) if i % 4 else "!!! " * (i % 50 + 3) for i in range(1200)]
+    docs = frame(spark, texts)
+    good = docs.filter("doc_id % 4 > 0 and doc_id % 3 = 0")
+    whole, part = (quality_model.learn(docs, good, n) for n in (10_000, 200))
+    x = quality_model.measures(pa.array(texts))
+    for model in (whole, part):
+        np.testing.assert_allclose(model.mean, x.mean(axis=0), atol=1e-9)
+        np.testing.assert_allclose(model.scale, np.where(x.std(axis=0) > 1e-9, x.std(axis=0), 1), atol=1e-9)
+        weights, cuts = np.linspace(-1, 1, x.shape[1] + 1), np.linspace(-9, 9, 30) + 0.01
+        ranks = model.inputs(x) @ weights[:-1] + weights[-1]
+        measured = spark.createDataFrame([(row,) for row in x.tolist()], "x array<double>")
+        got = quality_model._ranked(measured, model)(weights, cuts)
+        np.testing.assert_allclose(got, [(ranks >= cut).mean() for cut in cuts], atol=1e-12)
