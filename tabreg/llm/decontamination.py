@@ -15,28 +15,34 @@ Items with fewer than ``LEAST`` words have no seed and never leak, nor do null
 texts. Repeated items are reported each. Repeated documents get equal results.
 Empty tables give empty results.
 
-Documents stream through once per block of items; a block holds about
-``BLOCK_WORDS`` words of items and is sent to every task, which bounds its size
-whatever the number of items.
+Seeds meet by joins, so benchmarks may be of any size. Documents first drop the word
+runs that no item has, by a table of ``TABLE_BITS`` bits that every task gets. The
+rest are joined with the items' seeds, each spread over ``SPREAD`` parts in case very
+many documents share it. Texts are fetched only for pairs with enough seeds, and equal
+texts are compared once. Pairs of longest runs that tie are marked in the order of
+their place in the item, then in the document. Very long texts are compared whole.
+A column of the documents called ``leaks`` is replaced, all others stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabreg.llm.shared import BROADCAST_ROWS, broadcast_if_few, kept
 from tabreg.llm.text import PrefixHash, add_columns, shingles, texts, word_hashes, words
 from tabreg.sources.tables import read_table
 
 LEAST = 5
 COVERAGE = 0.5
-BLOCK_WORDS = 2_000_000
+# Bits of the table of seeds, as a power of two: 16 MB.
+TABLE_BITS = 27
+SPREAD = 16
+# Items compared with a document in one go.
+ITEMS_AT_ONCE = 100
 
 # ASCII bytes other than digits and small letters separate words.
 _BREAKS = np.ones(256, dtype=bool)
@@ -93,98 +99,131 @@ def tiles(item: np.ndarray, doc: np.ndarray, least: int = LEAST) -> list[tuple[i
     return found
 
 
-@dataclass
-class Items:
-    """A block of benchmark items and the word runs that lead to them."""
+def _lists(values: pa.Array, owner: np.ndarray, rows: int) -> pa.ListArray:
+    """``values``, sorted by the row that owns them, as one list per row."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(rows + 1)), pa.int32()), values)
 
-    ids: list
-    words: list[np.ndarray]
-    seeds: np.ndarray  # sorted hashes
-    owner: np.ndarray  # the item of each seed
-    place: np.ndarray  # the seed's first word in the item
 
-    @classmethod
-    def of(cls, ids: list, item_texts: list[str]) -> Items:
-        hashes, row = plain_words(pa.array(item_texts, pa.string()))
-        ends = np.searchsorted(row, np.arange(len(ids) + 1))
-        seeds, first = shingles(hashes, row, LEAST)
-        order = np.argsort(seeds, kind="stable")
-        owner = row[first]
-        return cls(
-            ids,
-            [hashes[a:b] for a, b in zip(ends[:-1], ends[1:])],
-            seeds[order],
-            owner[order],
-            (first - ends[owner])[order],
-        )
-
-    def leaks(self, column: pa.Array, coverage: float) -> list[list[dict]]:
-        """The items that leak into each text."""
-        found: list[list[dict]] = [[] for _ in range(len(column))]
-        hashes, row = plain_words(column)
-        seen, first = shingles(hashes, row, LEAST)
-        left = np.searchsorted(self.seeds, seen, "left")
-        hit = np.flatnonzero(self.seeds[np.minimum(left, len(self.seeds) - 1)] == seen) if len(self.seeds) else left[:0]
-        if not len(hit):
-            return found
-        # Which words of which item the seeds of each text can cover at most.
-        hit = hit[np.unique(np.column_stack([row[first[hit]], left[hit]]), axis=0, return_index=True)[1]]
-        times = np.searchsorted(self.seeds, seen[hit], "right") - left[hit]
-        posting = np.repeat(left[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        text = np.repeat(row[first[hit]], times)
-        owner, place = self.owner[posting], self.place[posting]
-        order = np.lexsort((place, owner, text))
-        text, owner, place = text[order], owner[order], place[order]
-        edges = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (owner[1:] != owner[:-1]), True])
-        ends = np.searchsorted(row, np.arange(len(column) + 1))
-        for a, b in zip(edges[:-1], edges[1:]):
-            item = self.words[owner[a]]
-            needed = coverage * len(item)
-            if np.minimum(np.diff(place[a:b]), LEAST).sum() + LEAST < needed:
-                continue
-            t = int(text[a])
-            tiling = tiles(item, hashes[ends[t] : ends[t + 1]])
-            covered = sum(length for _, _, length in tiling)
-            if covered >= needed:
-                found[t].append({"item_id": self.ids[owner[a]], "coverage": covered / len(item), "tiles": len(tiling)})
-        return found
+def same_text(text: Column | str) -> Column:
+    """A 16-byte digest that stands for the text; null for null."""
+    return F.unhex(F.md5(text))
+
 
+def item_seeds(items: DataFrame) -> DataFrame:
+    """item, n_words, seed and place (its first word) of all word runs of the items."""
 
-def item_blocks(benchmark: DataFrame, limit: int = BLOCK_WORDS) -> Iterator[Items]:
-    """The items in blocks of about ``limit`` words, read one partition at a time."""
-    ids, held, size = [], [], 0
-    for item in benchmark.filter("text is not null").select("item_id", "text").toLocalIterator():
-        ids.append(item["item_id"])
-        held.append(item["text"])
-        size += len(item["text"].split())
-        if size >= limit:
-            yield Items.of(ids, held)
-            ids, held, size = [], [], 0
-    if ids:
-        yield Items.of(ids, held)
+    def compute(block: pa.RecordBatch) -> list[pa.Array]:
+        hashes, row = plain_words(block.column("text"))
+        ends = np.searchsorted(row, np.arange(block.num_rows + 1))
+        seeds, first = shingles(hashes, row, LEAST)
+        places = pa.array(first - ends[row[first]], pa.int32())
+        found = pa.StructArray.from_arrays([pa.array(seeds.view(np.int64)), places], ["seed", "place"])
+        return [pa.array(np.diff(ends), pa.int32()), _lists(found, row[first], block.num_rows)]
+
+    kind = "n_words int, seeds array<struct<seed:bigint,place:int>>"
+    return add_columns(items, kind, compute, keep=["item"]).select("item", "n_words", F.inline("seeds"))
+
+
+def seed_table(seeds: DataFrame) -> np.ndarray:
+    """A bit for the leading bits of every seed; its size does not depend on their number."""
+    place = F.shiftrightunsigned("seed", 64 - TABLE_BITS)
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    filled = seeds.select(place.alias("place")).groupBy(F.expr("place div 64").alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    table[filled.column("slot").to_numpy()] = filled.column("bits").to_numpy()
+    return table.view(np.uint64)
+
+
+def shared_seeds(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The word runs of each text (key, seed) that may be seeds."""
+    table = docs.sparkSession.sparkContext.broadcast(seed_table(seeds))
+
+    def compute(block: pa.RecordBatch) -> list[pa.Array]:
+        hashes, row = plain_words(block.column("text"))
+        runs, first = shingles(hashes, row, LEAST)
+        place = runs >> np.uint64(64 - TABLE_BITS)
+        hit = (table.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return [_lists(pa.array(runs[hit].view(np.int64)), row[first[hit]], block.num_rows)]
+
+    return add_columns(docs, "seeds array<bigint>", compute, keep=["key"]).select("key", F.explode("seeds").alias("seed")).distinct()
+
+
+def candidates(docs: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
+    """Pairs of texts (key, item) whose common seeds could cover enough of the item."""
+    seeds = kept(item_seeds(items))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    met = (
+        shared_seeds(docs, seeds)
+        .withColumn("part", F.pmod(F.xxhash64("key"), F.lit(SPREAD)).cast("int"))
+        .join(seeds.select("*", parts), ["seed", "part"])
+        .groupBy("key", "item", "n_words")
+        .agg(F.array_sort(F.collect_set("place")).alias("places"))
+    )
+    covered = F.aggregate(
+        "places",
+        F.struct(F.lit(-LEAST).alias("last"), F.lit(0).alias("n")),
+        lambda s, at: F.struct(at.alias("last"), (s["n"] + F.least(F.lit(LEAST), at - s["last"])).alias("n")),
+    )["n"]
+    return met.filter(covered >= coverage * F.col("n_words")).select("key", "item")
+
+
+def _tiled(pairs: DataFrame, coverage: float) -> DataFrame:
+    """key, item, coverage and tiles of the leaks among texts given with ``items`` (item, item_text)."""
+    kind = pa.list_(pa.struct([("item", pa.binary()), ("coverage", pa.float64()), ("tiles", pa.int32())]))
+
+    def compute(block: pa.RecordBatch) -> list[pa.Array]:
+        doc_words, doc_row = plain_words(block.column("text"))
+        lists = block.column("items")
+        listed = lists.flatten()
+        item_words, item_row = plain_words(listed.field("item_text"))
+        doc_ends = np.searchsorted(doc_row, np.arange(block.num_rows + 1))
+        item_ends = np.searchsorted(item_row, np.arange(len(listed) + 1))
+        names = listed.field("item").to_pylist()
+        found: list[list[dict]] = [[] for _ in range(block.num_rows)]
+        for i, row in enumerate(np.repeat(np.arange(block.num_rows), lists.value_lengths().to_numpy()).tolist()):
+            item = item_words[item_ends[i] : item_ends[i + 1]]
+            tiling = tiles(item, doc_words[doc_ends[row] : doc_ends[row + 1]])
+            covered = sum(length for _, _, length in tiling)
+            if covered >= coverage * len(item):
+                found[row].append({"item": names[i], "coverage": covered / len(item), "tiles": len(tiling)})
+        return [pa.array(found, kind)]
+
+    declared = "found array<struct<item:binary,coverage:double,tiles:int>>"
+    return add_columns(pairs, declared, compute, keep=["key", "items"]).select("key", F.inline("found"))
+
+
+def text_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """Every leak, once for equal texts: key (see ``same_text``), item_id, coverage and number of tiles."""
+    docs = docs.filter("text is not null").select(same_text("text").alias("key"), "text")
+    named = benchmark.filter("text is not null").select("item_id", same_text("text").alias("item"), "text")
+    items = named.select("item", "text").dropDuplicates(["item"])
+    pairs = kept(candidates(docs, items, coverage))
+    numbered = F.row_number().over(Window.partitionBy("key").orderBy("item"))
+    lists = (
+        pairs.withColumn("portion", F.floor((numbered - 1) / ITEMS_AT_ONCE))
+        .join(items.withColumnRenamed("text", "item_text"), "item")
+        .groupBy("key", "portion")
+        .agg(F.collect_list(F.struct("item", "item_text")).alias("items"))
+    )
+    wanted = docs.join(broadcast_if_few(pairs.select("key").distinct()), "key", "left_semi").dropDuplicates(["key"])
+    found = _tiled(wanted.join(lists, "key").select("key", "text", "items"), coverage)
+    return kept(found.join(named.select("item", "item_id"), "item").select("key", "item_id", "coverage", "tiles"))
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``leaks``: item_id, coverage and number of tiles of every item that leaks into the text."""
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    declared = f"array<struct<item_id:{id_type},coverage:double,tiles:int>>"
-    empty = F.array().cast(declared)
-    passed = None if keep is None else [*keep, "text", "leaks"]
-    docs = (docs if keep is None else docs.select(*dict.fromkeys([*keep, "text"]))).withColumn("leaks", empty)
-    context = docs.sparkSession.sparkContext
-    for block in item_blocks(benchmark):
-        items = context.broadcast(block)
-        arrow_id = pa.array(block.ids).type
-        kind = pa.list_(pa.struct([("item_id", arrow_id), ("coverage", pa.float64()), ("tiles", pa.int32())]))
-
-        def search(rows: pa.RecordBatch, items=items, kind=kind) -> list[pa.Array]:
-            return [pa.array(items.value.leaks(rows.column("text"), coverage), kind)]
-
-        docs = add_columns(docs, f"more {declared}", search, passed).withColumn("leaks", F.concat("leaks", "more")).drop("more")
-    return docs if keep is None else docs.select(*keep, "leaks")
+    found = text_leaks(docs, benchmark, coverage)
+    leaks = F.array_sort(F.collect_list(F.struct("item_id", "coverage", "tiles"))).alias("leaks")
+    lists = found.groupBy("key").agg(leaks)
+    few = found.count() <= BROADCAST_ROWS
+    passed = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep) if c != "leaks"]
+    rows = docs.select(F.struct(*passed).alias("row"), same_text("text").alias("key"))
+    joined = rows.join(F.broadcast(lists) if few else lists, "key", "left")
+    return joined.select("row.*", F.coalesce("leaks", F.array().cast(lists.schema["leaks"].dataType)).alias("leaks"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that leaks into it."""
-    found = with_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), keep=["doc_id"])
+    docs = read_table(spark, sf_dir, "documents")
+    found = with_leaks(docs, read_table(spark, sf_dir, "benchmark"), keep=["doc_id"])
     return found.select("doc_id", F.inline("leaks"))
