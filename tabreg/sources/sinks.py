@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows of one file of labeled points: a compressed file is read by one task.
+POINTS_PER_FILE = 1_000_000
+
 
 def labeled_point_text(label: Column, features: Column) -> Column:
     """``(label,[f0,f1,...])``."""
@@ -27,10 +30,14 @@ def pair_text(*values: Column) -> Column:
 
 
 def write_labeled_points(df: DataFrame, path: str, label: str = "label", features: str = "features") -> None:
-    """One text line per row; fails if ``path`` exists."""
-    df.select(labeled_point_text(F.col(label), F.col(features)).alias("value")).write.mode(
-        "errorifexists"
-    ).text(path)
+    """One text line per row, in gzip files; fails if ``path`` exists.
+
+    A line spells out every slot, most of which repeat from row to row: plain text would
+    take many times the disk of the table that the rows come from. Spark and Hadoop
+    unpack the files when they read them.
+    """
+    lines = df.select(labeled_point_text(F.col(label), F.col(features)).alias("value"))
+    lines.write.mode("errorifexists").options(compression="gzip", maxRecordsPerFile=POINTS_PER_FILE).text(path)
 
 
 def write_predictions(df: DataFrame, path: str, cols: list[str]) -> None:
