@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from tabreg.plans.descent_path import run_descent_job
 from tabreg.sources.sinks import labeled_point_text, write_labeled_points
 
 
@@ -18,3 +20,10 @@ def test_labeled_points_take_little_room_and_read_back(spark, tmp_path):
     want = [r[0] for r in rows.select(labeled_point_text(F.col("label"), F.col("features"))).collect()]
     assert sorted(r[0] for r in spark.read.text(str(tmp_path / "points")).collect()) == sorted(want)
     assert room(str(tmp_path / "points")) < sum(map(len, want)) / 5
+
+
+@pytest.mark.parametrize("target", ["log"])
+def test_a_descent_job_keeps_its_points_small(spark, sf0001, target):
+    out = run_descent_job(spark, sf0001, target)[1]
+    text = spark.read.text(f"{out}/labeled_points").agg(F.sum(F.length("value"))).first()[0]
+    assert 0 < room(f"{out}/labeled_points") < text / 5
