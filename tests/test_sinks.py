@@ -22,7 +22,7 @@ def test_labeled_points_take_little_room_and_read_back(spark, tmp_path):
     assert room(str(tmp_path / "points")) < sum(map(len, want)) / 5
 
 
-@pytest.mark.parametrize("target", ["log"])
+@pytest.mark.parametrize("target", ["log", "sqrt"])
 def test_a_descent_job_keeps_its_points_small(spark, sf0001, target):
     out = run_descent_job(spark, sf0001, target)[1]
     text = spark.read.text(f"{out}/labeled_points").agg(F.sum(F.length("value"))).first()[0]
