@@ -31,14 +31,17 @@ def run_to_end(query) -> None:
 def _batch_writer(out: str, prepare, split: dict):
     """A ``foreachBatch`` function writing each named part under ``<out>/<name>/batch=<id>``.
 
-    ``prepare`` runs once per batch, whatever the number of parts. Overwriting
-    the batch's own folder makes a replayed batch idempotent.
+    ``prepare`` runs once per batch, whatever the number of parts: its rows are written
+    to ``<out>/staged`` and every part is cut from there, reading only the columns it
+    needs. Overwriting the batch's own folders makes a replayed batch idempotent.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = prepare(batch).persist()
+        rows = prepare(batch)
+        staged = f"{out}/staged/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(staged)
+        rows = batch.sparkSession.read.schema(rows.schema).parquet(staged)
         for name, select in split.items():
-            select(batch).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
-        batch.unpersist()
+            select(rows).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
 
     return write
 
@@ -82,8 +85,10 @@ def stream_scoring_job(
 
 # -- ingesting raw rows ----------------------------------------------------------------
 def _typed_with_raw(batch: DataFrame) -> DataFrame:
+    """Typed rows; those with bad fields keep their raw text."""
     with_raw = batch.withColumn("raw", F.struct(*[F.col(f"`{c}`") for c in batch.columns]))
-    return type_record(with_raw, record_schema())
+    typed = type_record(with_raw, record_schema())
+    return typed.withColumn("raw", F.when(F.col("bad_fields") > 0, F.col("raw")))
 
 
 def stream_ingest_hours(source: DataFrame, out: str) -> None:

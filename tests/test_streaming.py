@@ -123,3 +123,12 @@ def test_csv_stream_equals_batch(spark, sf0001, tmp_path):
     batch = ingest.ingest_hours_job(spark, sf0001).fillna("", ["color", "dteday"])
     got = jobs.read_batches(spark, str(tmp_path / "out/typed")).fillna("", ["color", "dteday"])
     assert as_multiset(got.select(*batch.columns).collect()) == as_multiset(batch.collect())
+
+
+def test_a_batch_is_staged_with_raw_text_of_bad_rows_only(spark, sf0001, tmp_path):
+    jobs.stream_ingest_hours_job(spark, sf0001, str(tmp_path))
+    staged = jobs.read_batches(spark, f"{tmp_path}/staged")
+    assert staged.where("bad_fields > 0").count() > 0
+    assert staged.where("(bad_fields > 0) != (raw is not null)").count() == 0
+    kept = jobs.read_batches(spark, f"{tmp_path}/quarantine").drop("bad_fields")
+    assert as_multiset(kept.collect()) == as_multiset(staged.where("bad_fields > 0").select("raw.*").collect())
