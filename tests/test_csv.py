@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabreg.operators.schema import SchemaError
 from tabreg.plans.ingest import TYPED_COLUMNS, ingest_csv, ingest_hours_job
 from tabreg.record import RAW_HEADER
+from tabreg.sources import csv
 from tabreg.sources.csv import csv_scan_layouts
 from tests.conftest import as_multiset
 
@@ -63,3 +65,11 @@ def test_a_large_file_is_read_by_many_tasks_unless_fields_hold_line_breaks(spark
         assert whole.count() == 2000 and whole.where("y = 'two\nlines'").count() == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_written_files_have_a_limited_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 300)
+    csv.write_csv(spark.range(1000).selectExpr("id", "'two\nlines' AS text").coalesce(1), str(tmp_path / "files"))
+    whole = csv_scan_layouts(spark, str(tmp_path / "files"), ["id"], line_breaks=True)
+    rows = whole.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in rows) == [100, 300, 300, 300]
