@@ -27,7 +27,7 @@ from tabreg.operators.encoding import (
 from tabreg.operators.linear import LinearModel, fit_gradient_descent
 from tabreg.operators.metrics import error_metrics
 from tabreg.operators.moments import group_moments
-from tabreg.plans.hourly import TABLE, hours, staged_hours
+from tabreg.plans.hourly import TABLE, hours, one_per_key, staged_hours
 from tabreg.record import CATEGORICAL, DENSE_NUMERICS, KEY, LABEL
 from tabreg.sources.runs import new_run_dir
 from tabreg.sources.sinks import write_labeled_points, write_predictions
@@ -172,8 +172,8 @@ def dense_encode(spark: SparkSession, root: str) -> DataFrame:
     rows = linear.usable_rows(staged_hours(spark, root), DENSE_NUMERICS, None, nan_possible=False)
     indexed = rows.join(slots, F.col(CATEGORICAL).eqNullSafe(F.col("value")))
     key = F.col(KEY).cast("long").alias(KEY)
-    # Copies go while all columns have a fixed width, which keeps Spark on hash aggregation.
-    one_each = indexed.select(key, "slot", "width", *DENSE_NUMERICS).dropDuplicates([KEY])
+    # Copies go before the vectors are built, while rows are short.
+    one_each = one_per_key(indexed.select(key, "slot", "width", *DENSE_NUMERICS), KEY)
     features = F.concat(linear.one_hot_vector(F.col("slot"), F.col("width")), F.array(*DENSE_NUMERICS))
     return one_each.select(KEY, features.alias("features"))
 

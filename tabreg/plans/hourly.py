@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions import targets
@@ -120,6 +120,18 @@ def one_per_instant(df: DataFrame) -> DataFrame:
     ).select(*cols)
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for wide rows with few copies.
+
+    ``dropDuplicates`` would first gather each task's rows by key, before the shuffle.
+    Where most keys are distinct that removes next to nothing, yet holds all of a task's
+    rows in memory or spills them. Here rows are shuffled first and sorted once.
+    """
+    same_key = Window.partitionBy(key).orderBy(key)
+    numbered = df.repartition(key).withColumn("_copy", F.row_number().over(same_key))
+    return numbered.where("_copy = 1").drop("_copy")
+
+
 @dataclass
 class HourlyRun:
     fit: HourlyFit

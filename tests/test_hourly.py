@@ -170,3 +170,11 @@ def test_random_split_sizes_within_four_deviations_and_repeatable(spark, sf001):
     assert first["total"] == raw_rows
     assert abs(first["test_rows"] - 0.1 * raw_rows) <= 4 * np.sqrt(0.09 * raw_rows)
     assert first == again
+
+
+def test_one_row_per_key_without_gathering_rows_before_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 2.0), (1, 2.0), (2, 3.0), (None, 4.0), (None, 4.0)], "k long, x double")
+    kept = hourly.one_per_key(rows, "k")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, 2.0), (2, 3.0), (None, 4.0)]
