@@ -177,7 +177,7 @@ def string_index(spark: SparkSession, root: str) -> DataFrame:
 def _encoded_per_instant(fit: HourlyFit) -> DataFrame:
     """Slot index and numerics of every usable instant; vectors are built after removing copies."""
     key = F.col(KEY).cast("long").alias("row_number")
-    return fit.model.encoded(fit.rows.withColumn("row_number", key), ["row_number"]).dropDuplicates(["row_number"])
+    return one_per_key(fit.model.encoded(fit.rows.withColumn("row_number", key), ["row_number"]), "row_number")
 
 
 def one_hot(spark: SparkSession, root: str) -> DataFrame:

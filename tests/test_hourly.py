@@ -178,3 +178,12 @@ def test_one_row_per_key_without_gathering_rows_before_the_shuffle(spark):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan and plan.count("Exchange") == 1
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, 2.0), (2, 3.0), (None, 4.0)]
+
+
+@pytest.mark.parametrize("query", [hourly.standardize])
+def test_vectors_come_once_per_instant_after_one_shuffle(spark, sf0001, query):
+    got = query(spark, sf0001)
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+    instants = [r["instant"] for r in got.select("instant").collect()]
+    usable = hourly.model_rows(hourly.hours(spark, sf0001))
+    assert sorted(instants) == sorted(int(r[0]) for r in usable.select("instant").distinct().collect())
