@@ -180,7 +180,7 @@ def test_one_row_per_key_without_gathering_rows_before_the_shuffle(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, 2.0), (2, 3.0), (None, 4.0)]
 
 
-@pytest.mark.parametrize("query", [hourly.standardize])
+@pytest.mark.parametrize("query", [hourly.standardize, hourly.assemble_features])
 def test_vectors_come_once_per_instant_after_one_shuffle(spark, sf0001, query):
     got = query(spark, sf0001)
     assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
