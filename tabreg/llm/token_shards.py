@@ -54,12 +54,18 @@ JOINED = 50
 # Shards whose first positions are sent to every task rather than joined by shuffle, at most.
 FEW_SHARDS = 100_000
 
+# In UTF-8, white space beyond ASCII begins with one of these bytes.
+_BLANK_2, _BLANK_3 = 0xC2, (0xE1, 0xE2, 0xE3)
+# Last bytes of solid characters, unless one of those bytes begins the character; then their first bytes.
 _SOLID = np.zeros(256, dtype=bool)
-_SOLID[0x21:0x7F] = True
+_SOLID[0x21:0x7F] = _SOLID[0x80:] = True
+_SOLID_FIRST = _SOLID & ~np.isin(np.arange(256), [_BLANK_2, *_BLANK_3])
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
-_STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+# After a letter or digit, each of these starts a token.
+STOPS = '.,;:!?)"$%&*#'
+_STOPS = np.isin(np.arange(256), list(STOPS.encode()))
 # Pieces that begin with a space before a solid character and end with a solid one.
-_INNER = re.compile(r" [!-~](.*[!-~])?", re.DOTALL).fullmatch
+_INNER = re.compile(r" \S(.*\S)?", re.DOTALL).fullmatch
 
 
 def _separable(definition: str) -> bool:
@@ -71,7 +77,7 @@ def _separable(definition: str) -> bool:
     parts = json.loads(definition)
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     split = parts.get("pre_tokenizer") or {}
-    added = [t for t in parts["added_tokens"] if t["single_word"] or t["lstrip"] or t["rstrip"] or set(t["content"]) & set(" .,;:!?")]
+    added = [t for t in parts["added_tokens"] if t["single_word"] or t["lstrip"] or t["rstrip"] or set(t["content"]) & set(" " + STOPS)]
     return (
         all(split.get(k) == v for k, v in plain.items())
         and not added
@@ -97,8 +103,10 @@ class Encoder:
         """Where pieces begin that can be encoded on their own, and the end."""
         starts = np.zeros(len(data) + 1, dtype=bool)
         if self.separable and len(data) > 2:
-            solid = _SOLID[data]
-            starts[1:-2] = (data[1:-1] == 0x20) & solid[:-2] & solid[2:]
+            spaces = np.flatnonzero(data[1:-1] == 0x20) + 1
+            before = lambda n: data[np.maximum(spaces - n, 0)]
+            blank = (before(2) == _BLANK_2) | np.isin(before(3), _BLANK_3)
+            starts[spaces] = _SOLID[before(1)] & ~blank & _SOLID_FIRST[data[spaces + 1]]
             starts[1:-1] |= _STOPS[data[1:]] & _ALNUM[data[:-1]]
         starts[offsets] = True
         return np.flatnonzero(starts)
@@ -142,7 +150,8 @@ class Encoder:
         edges = self._pieces(data, offsets)
         whole = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
         distinct = whole.cast(pa.large_string()).dictionary_encode()
-        ids = pa.array(self._ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        pieces = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()  # quicker than to_pylist
+        ids = pa.array(self._ids(pieces), pa.large_binary()).take(distinct.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1) // 4
         tokens = np.frombuffer(ids.buffers()[2] or b"", "<u4", ends[-1])
         # Texts begin where pieces do; an empty text begins and ends at the same one.

@@ -51,9 +51,10 @@ class WaveletMatrix:
             ones = (codes & kind(1 << (levels - 1 - level))) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[level, : len(packed)] = packed
-            front = codes[~ones]
+            # Positions are several times quicker than masks here.
+            front = codes.take(np.flatnonzero(~ones))
             zeros[level] = len(front)
-            codes = np.concatenate([front, codes[ones]])
+            codes = np.concatenate([front, codes.take(np.flatnonzero(ones))])
         planes = planes.view(np.uint64)
         inside = np.bitwise_count(planes).reshape(levels, blocks, _WORDS).sum(axis=2, dtype=np.int64)
         counts = (np.cumsum(inside, axis=1) - inside).astype(np.uint32)
@@ -115,8 +116,8 @@ class WaveletMatrix:
         for level in range(len(self.zeros) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").view(bool)
             above = np.empty_like(codes)
-            above[~ones] = codes[: self.zeros[level]]
-            above[ones] = codes[self.zeros[level] :] | kind(1 << (len(self.zeros) - 1 - level))
+            above[np.flatnonzero(~ones)] = codes[: self.zeros[level]]
+            above[np.flatnonzero(ones)] = codes[self.zeros[level] :] | kind(1 << (len(self.zeros) - 1 - level))
             codes = above
         return self.symbols[codes] if len(self.symbols) else codes.astype(np.uint32)
 

@@ -67,6 +67,17 @@ def test_pieces_change_no_ids():
         assert got == plain_ids(texts)
 
 
+def test_words_of_any_script_are_pieces():
+    encoder = token_shards.Encoder(open(FILE, encoding="utf-8").read())
+    data = token_shards.texts(pa.array(["señor está aquí (sí) и это да 한국 사람"]))
+    assert len(encoder._pieces(*data)) - 1 == 9  # one per word
+    # Random text made up for the test: letters, marks and white space of several scripts.
+    parts = [*"aé\u0301Ωж한中🙂'$)*1_<|>", " ", " ", " ", "\n", "\u0085", "\u00a0", "\u2003", "\u2028", "\u3000", "\u1680", "<|endoftext|>", "it's", "—"]
+    texts = ["".join(np.random.default_rng(i).choice(parts, 60)) for i in range(1500)]
+    tokens, counts = encoder.encode(pa.array(texts))
+    assert [[*ids.tolist(), 0] for ids in np.split(tokens, np.cumsum(counts))[:-1]] == plain_ids(texts)
+
+
 def test_many_shards_and_repeated_ids(spark, tmp_path, monkeypatch):
     texts = [sentence(i % 40, 50) for i in range(120)]
     docs = frame(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") > 3, F.floor(F.col("doc_id") / 2).cast("string")))
