@@ -41,5 +41,17 @@ def test_quoted_passages(spark, group_runs):
     check(frame(spark, texts), texts, 40, gram=8, group_runs=group_runs)
 
 
+@pytest.mark.parametrize("group_runs", [1, 20_000])
+def test_different_texts_with_equal_polynomial_hashes(spark, group_runs):
+    # Made up: the texts swap two letters in a pattern that a polynomial modulo 2**64 can't see.
+    signs = [1]
+    for step in (1, 2, 4, 8, 16, 32, 64, 96, 256):
+        signs = [a - b for a, b in zip([0] * step + signs, signs + [0] * step)]
+    r = random.Random(568)
+    same = [r.choice("abcdefgh") for _ in signs]
+    texts = ["".join({0: c, 1: one, -1: two}[sign] for c, sign in zip(same, signs)) for one, two in (")J", "J)")]
+    check(frame(spark, texts), texts, 400, group_runs=group_runs)
+
+
 def test_no_documents(no_docs):
     assert without_repeated_strings(no_docs).count() == 0
