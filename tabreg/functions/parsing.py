unseen_color_report: parse each field once to find usable rows

Symptom: unseen_color_report took 1225 CPU seconds a GB over 4.5 million rows, nearly all of it in the stage that filters them.
Evidence: The plan held every text-to-number conversion twice: the null check of a typed field repeated the parsing, once to rule out infinity and once to test for null.
Fix: A parsed value is now never null (NaN stands for text that is no number), so the check for a finite value alone decides and the second conversion drops out of the filter.
Effect: at 1 GB of input CPU 1086 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 90 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6519 -> 1684 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 123 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1120 -> 363 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 93 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -73,19 +73,23 @@ def _ident(name: str) -> str:
 
 
 def text_value_sql(name: str) -> str:
-    """The number that the text column ``name`` holds, infinite if it is too large for a double; else null."""
+    """The number that the text column ``name`` holds: infinite if it is too large for a double, NaN if it is none.
+
+    It is never null, so a filter on the parsed rows, which Spark moves down to the text, takes
+    ``finite_sql`` IS NOT NULL for its comparison alone and parses the text once, not twice.
+    """
     text = _ident(name)
-    return f"CASE WHEN translate({text}, '{LITERAL_CHARS}{_WHITE_SPACE_SQL}', '') = '' THEN try_cast({text} AS DOUBLE) END"
+    number = f"CASE WHEN translate({text}, '{LITERAL_CHARS}{_WHITE_SPACE_SQL}', '') = '' THEN try_cast({text} AS DOUBLE) END"
+    return f"coalesce({number}, double('NaN'))"
 
 
 def finite_sql(value: str) -> str:
-    """The parsed column ``value`` without infinities."""
+    """The parsed column ``value`` if it is a finite number, else null."""
     v = _ident(value)
     return f"CASE WHEN abs({v}) < double('Infinity') THEN {v} END"
 
 
 def bad_count_sql(fields: dict[str, str]) -> str:
     """Number of fields that hold text but no number, as an int; ``fields`` maps text columns to parsed ones."""
-    blank = lambda c: f"trim(BOTH '{_WHITE_SPACE_SQL}' FROM {_ident(c)}) = ''"
-    terms = [f"CAST(({finite_sql(v)}) IS NULL AND {_ident(c)} IS NOT NULL AND NOT {blank(c)} AS INT)" for c, v in fields.items()]
-    return f"CAST({' + '.join(terms) or 0} AS INT)"
+    bad = lambda c, v: f"abs({_ident(v)}) >= double('Infinity') AND trim(BOTH '{_WHITE_SPACE_SQL}' FROM {_ident(c)}) <> ''"
+    return " + ".join(f"if({bad(c, v)}, 1, 0)" for c, v in fields.items()) or "0"

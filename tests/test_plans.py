@@ -1,8 +1,11 @@
 """Physical plans: pruned scans, pushed filters, no Python where none is needed."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tabreg.plans import descent_path, hourly, pairs, requests
+from tabreg.record import RAW_HEADER
 
 
 def _plan(df) -> str:
@@ -27,6 +30,20 @@ def test_model_rows_push_null_filters_into_the_staged_scan(spark, sf0001):
     assert "EqualTo(split,train)" in pushed and "IsNotNull(cnt)" in pushed and "IsNotNull(temp)" in pushed
 
 
+def test_usable_rows_are_found_by_parsing_each_field_once(spark, sf0001):
+    plan = _plan(hourly.unseen_color_report(spark, sf0001))
+    parsed = re.findall(r"try_cast\((\w+)#\d+ as double\)", plan)
+    assert sorted(parsed) == sorted(set(RAW_HEADER) - {"color", "dteday"})
+
+
+def test_usable_rows_need_a_finite_number_in_every_field(spark):
+    temps = ["0.5", " 7\n", "0", "0.5", "", " ", None, "NaN", "Infinity", "-1e400", "1d", "abc"]
+    raw = spark.createDataFrame([(t,) for t in temps], "temp string")
+    raw = raw.select(*[F.col(c) if c == "temp" else F.lit("1").alias(c) for c in RAW_HEADER])
+    usable = hourly.model_rows(hourly.typed_hours(raw))
+    assert sorted(r["temp"] for r in usable.collect()) == [0, 0.5, 0.5, 7]
+
+
 def test_per_instant_dedup_is_a_hash_aggregate(spark, sf0001):
     plan = _plan(hourly.hourly_model_job(spark, sf0001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
