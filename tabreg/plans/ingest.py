@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.parsing import is_bad, is_missing, is_padded
@@ -51,12 +51,16 @@ def ingest_hours(spark: SparkSession, raw: DataFrame, out: str) -> IngestResult:
     with_raw = raw.withColumn("raw", F.struct(*[F.col(f"`{c}`") for c in raw.columns]))
     typed = type_record(with_raw, record_schema())
     staged = typed.withColumn("raw", F.when(F.col("bad_fields") > 0, F.col("raw")))
-    staged.write.mode("errorifexists").parquet(f"{out}/typed")
+    written = Observation()  # counts rows while they are written
+    staged.observe(
+        written, F.count_if(F.col("bad_fields") == 0).alias("good"), F.count_if(F.col("bad_fields") > 0).alias("bad")
+    ).write.mode("errorifexists").parquet(f"{out}/typed")
     back = spark.read.parquet(f"{out}/typed")
     back.where(F.col("bad_fields") > 0).select("raw.*", "bad_fields").write.mode(
         "errorifexists"
     ).parquet(f"{out}/quarantine")
-    counts = report_counts(spark, back.groupBy((F.col("bad_fields") > 0).alias("quarantined")).count(), out)
+    kinds = [(quarantined, n) for quarantined, n in ((False, written.get["good"]), (True, written.get["bad"])) if n]
+    counts = report_counts(spark, spark.createDataFrame(kinds, "quarantined boolean, count bigint"), out)
     return IngestResult(back.drop("raw"), spark.read.parquet(f"{out}/quarantine"), counts, out)
 
 

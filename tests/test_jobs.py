@@ -4,10 +4,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabreg.functions.parsing import is_bad, parse_number
 from tabreg.operators.linear import min_norm_solve
 from tabreg.plans import hourly, ingest, pairs, points, requests
+from tabreg.record import RAW_HEADER
 from tabreg.sources.runs import report_counts
 from tabreg.streaming import jobs
 from tests.conftest import as_multiset
@@ -79,3 +81,20 @@ def test_no_exported_models_give_no_scores(spark, sf0001):
     stored = spark.read.parquet(os.path.join(sf0001, "labeled_points.parquet"))
     none = points.exported_models(spark, sf0001).where("false")
     assert points.score_points(stored, none).count() == 0
+
+
+def test_ingest_counts_rows_while_writing_them(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def report(session, counts, out):
+        plans.append(counts._jdf.queryExecution().executedPlan().toString())
+        return report_counts(session, counts, out)
+
+    monkeypatch.setattr(ingest, "report_counts", report)
+    raw = spark.createDataFrame([("1",), ("1",), ("",), (None,), ("x",)], "temp string")
+    raw = raw.select(*[F.col(c) if c == "temp" else F.lit("1").alias(c) for c in RAW_HEADER])
+    res = ingest.ingest_hours(spark, raw, str(tmp_path / "some"))
+    assert {tuple(r) for r in res.counts.collect()} == {(False, 4), (True, 1)}
+    assert res.typed.count() == 5 and [r["temp"] for r in res.quarantine.collect()] == ["x"]
+    assert ingest.ingest_hours(spark, raw.where("false"), str(tmp_path / "none")).counts.count() == 0
+    assert not any("Scan parquet" in p for p in plans)
