@@ -31,9 +31,9 @@ def test_model_rows_push_null_filters_into_the_staged_scan(spark, sf0001):
 
 
 def test_usable_rows_are_found_by_parsing_each_field_once(spark, sf0001):
-    plan = _plan(hourly.unseen_color_report(spark, sf0001))
-    parsed = re.findall(r"try_cast\((\w+)#\d+ as double\)", plan)
-    assert sorted(parsed) == sorted(set(RAW_HEADER) - {"color", "dteday"})
+    for report in (hourly.unseen_color_report, requests.request_quality_report):
+        parsed = re.findall(r"try_cast\((\w+)#\d+ as double\)", _plan(report(spark, sf0001)))
+        assert sorted(parsed) == sorted(set(RAW_HEADER) - {"color", "dteday"})
 
 
 def test_usable_rows_need_a_finite_number_in_every_field(spark):
